@@ -59,7 +59,7 @@ def month_of(c: str | Column) -> Column:
     pat = r"\A([0-9]{4})-([0-9]{1,2})(?:[^0-9]|\z)"
     year = F.regexp_extract(t, pat, 1)
     month = F.regexp_extract(t, pat, 2)
-    ok = t.rlike(pat) & month.cast("int").between(1, 12)
+    ok = t.rlike(pat) & month.try_cast("int").between(1, 12)
     return F.when(ok, F.concat(year, F.lit("-"), F.lpad(month, 2, "0")))
 
 
