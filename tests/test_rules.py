@@ -176,3 +176,36 @@ def test_channel_map_never_multiplies_rows(spark):
     d = detail(spark, [{"channel": "堂食　"}, {"channel": None}, {"channel": "美团"}, {"channel": "自提"}])
     out = [r.channel for r in with_mapping(d, "channel", m).collect()]
     assert sorted(out, key=str) == sorted(["dine_in", "dine_in", "美团", "自提"], key=str)
+
+
+def test_decode_fallback_order():
+    from reckon.sources.delimited import decode
+
+    # Made-up bytes: a UTF-8 BOM file, a GBK file and a cp1252 file.
+    assert decode("﻿堂食,dine_in".encode("utf-8")) == ("堂食,dine_in", "utf-8-sig")
+    assert decode("堂食,dine_in".encode("gbk"), ("utf-8-sig", "gbk")) == ("堂食,dine_in", "gbk")
+    assert decode("Café,1".encode("cp1252"), ("utf-8-sig", "cp1252")) == ("Café,1", "cp1252")
+
+
+def test_workbook_parser_reads_shared_strings_numbers_and_dates():
+    import io
+    import zipfile
+
+    from reckon.sources.workbooks import parse_workbook
+
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {ns} xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/'
+                   'relationships"><sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/'
+                   'relationships"><Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml", f"<sst {ns}><si><t>营业日期</t></si></sst>")
+        z.writestr("xl/styles.xml", f'<styleSheet {ns}><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {ns}><sheetData><row r="1"><c r="A1" t="s"><v>0</v></c>'
+                   '<c r="C1"><v>12.5</v></c></row><row r="3"><c r="B3" s="1"><v>45000</v></c>'
+                   '<c r="C3" t="b"><v>1</v></c></row></sheetData></worksheet>')
+    rows = list(parse_workbook("made_up.xlsx", buf.getvalue()))
+    assert rows == [("made_up.xlsx", "S", 1, ["营业日期", None, "12.5"], None),
+                    ("made_up.xlsx", "S", 2, [], None),
+                    ("made_up.xlsx", "S", 3, [None, "2023-03-15 00:00:00", "TRUE"], None)]
