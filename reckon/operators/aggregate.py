@@ -88,12 +88,11 @@ def control_totals(detail: DataFrame) -> DataFrame:
     bucket = (F.when(F.col("period").isNotNull(), F.col("period"))
               .when(~is_blank("date_raw"), F.lit("unparsed")).otherwise(F.lit("blank")))
     measures = ["qty", "gross", "net", "discount"]
-    per = detail.groupBy(bucket.alias("bucket")).agg(
-        F.count(F.lit(1)).alias("rows"), *[sum0(m).alias(m) for m in measures])
-    per = per.persist()
-    total = per.agg(F.lit("total").alias("bucket"), F.sum("rows").alias("rows"),
-                    *[F.sum(m).alias(m) for m in measures])
-    return per.unionByName(total)
+    # One pass: the rollup adds the grand total as the group with no bucket.
+    per = detail.select(bucket.alias("bucket"), *measures).rollup("bucket").agg(
+        F.count(F.lit(1)).alias("rows"), *[sum0(m).alias(m) for m in measures], F.grouping("bucket").alias("_g"))
+    return per.select(F.when(F.col("_g") == 1, F.lit("total")).otherwise(F.col("bucket")).alias("bucket"),
+                      "rows", *measures)
 
 
 def date_dimension(detail: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from reckon.functions.names import is_junk
 from reckon.functions.parse import month_of, month_status
 from reckon.functions.text import clean, is_blank, remove_all_ws, strip
 from reckon.operators.aggregate import MEASURES, month_list
-from reckon.operators.frames import net0, share, sum0, zero_if_null
+from reckon.operators.frames import attach_totals, share, sum0, zero_if_null
 
 # Merchandise categories wanted in the review (codes 11-18), as labelled.
 WANTED_MERCH = ["11餐盒", "12周边-杯具", "13周边-服饰", "15周边-文具", "16周边-咖啡器具", "17周边-家居", "18周边-其他"]
@@ -109,10 +109,12 @@ def value_counts(df: DataFrame, col: str, label: str | None = None, k: int = 10)
     """Commonest values of ``col`` (blank as '(blank)'), top ``k`` with their share of all rows."""
     v = F.when(is_blank(col), F.lit("(blank)")).otherwise(F.col(col))
     per = df.groupBy(v.alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-    ranked = per.select("value", "rows",
-                        F.row_number().over(Window.orderBy(F.desc("rows"), F.asc("value"))).alias("rank"),
-                        F.sum("rows").over(Window.partitionBy()).alias("_all"))
-    return ranked.where(F.col("rank") <= k).select(
+    # The rank filter is pushed below the window, so each task keeps only its
+    # top k values before the single ranking task sees them.
+    top = (per.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("rows"), F.asc("value"))))
+           .where(F.col("rank") <= k))
+    ranked = attach_totals(top, df.agg(F.count(F.lit(1)).alias("_all")))
+    return ranked.select(
         F.lit(label or col).alias("column"), "value", "rows", F.col("rank").cast("int"),
         share("rows", "_all").alias("share"))
 

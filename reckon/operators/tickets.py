@@ -236,9 +236,9 @@ def carrier_mix(tickets: DataFrame) -> DataFrame:
     off = t.rlike(r"\A[0-9]+\z") & (F.char_length(t) != 13)
     c = F.coalesce(clean("flight_carrier"), F.lit("(blank)"))
     g = tickets.groupBy(c.alias("carrier")).agg(F.count(F.lit(1)).alias("rows"), F.count_if(off).alias("offwidth_rows"))
-    w = Window.partitionBy()
-    return g.select("carrier", "rows", "offwidth_rows", share(F.col("rows"), F.sum("rows").over(w)).alias("share_all"),
-                    share(F.col("offwidth_rows"), F.sum("offwidth_rows").over(w)).alias("share_offwidth"))
+    tot = tickets.agg(F.count(F.lit(1)).alias("_all"), F.count_if(off).alias("_off"))
+    return attach_totals(g, tot).select("carrier", "rows", "offwidth_rows", share("rows", "_all").alias("share_all"),
+                                        share("offwidth_rows", "_off").alias("share_offwidth"))
 
 
 # ------------------------------------------------------------ structure

@@ -46,3 +46,13 @@ def extract_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blank_row_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.blank_row_layout(_raw(spark, data_dir))
+
+
+def unmapped_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per detail sheet with a header: expected headers missing and header cells left unmapped."""
+    return sheets.unmapped_headers(_raw(spark, data_dir))
+
+
+def skipped_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail sheets without a header row, with a preview of their first rows."""
+    return sheets.skipped_sheets(_raw(spark, data_dir))

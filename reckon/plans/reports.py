@@ -1,13 +1,13 @@
 """One-report jobs: several analyses of one subject gathered into a single table.
 
-A report has one row per result row of each section: (section, item, record),
+A report has one row per result row of each section: (section, record),
 where ``record`` is the section's row as JSON.  Sections are independent
 jobs; each reads only the columns it needs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckon.plans import ingest as ingest_jobs
@@ -15,13 +15,11 @@ from reckon.plans import sales, tickets
 
 
 def gather(sections: dict[str, DataFrame]) -> DataFrame:
-    """Union of sections as (section, item, record); item numbers rows within a section in a stable order."""
+    """Union of sections as (section, record), ``record`` being the section's row as JSON."""
     out = None
     for name, df in sections.items():
         rec = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
         part = df.select(F.lit(name).alias("section"), rec.alias("record"))
-        part = part.withColumn("item", F.row_number().over(Window.partitionBy("section").orderBy("record")))
-        part = part.select("section", F.col("item").cast("bigint"), "record")
         out = part if out is None else out.unionByName(part)
     return out
 

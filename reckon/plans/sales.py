@@ -285,3 +285,20 @@ def top_names_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.collapse_impact(_wide(spark, data_dir))
+
+
+# ------------------------------------------------------- job side reports
+
+def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product codes whose aggregate rows disagree on name or category (NULL as empty text)."""
+    return agg.dimension_conflicts(build_monthly_aggregate(spark, data_dir))
+
+
+def dedup_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and measures that removing exact repeats would take away."""
+    return agg.dedup_removed(_detail(spark, data_dir))
+
+
+def name_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes and net per naming status of the review queue."""
+    return names.status_totals(names.name_review(_detail(spark, data_dir)))

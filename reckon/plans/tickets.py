@@ -6,6 +6,7 @@ Each function takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reckon.operators import detector, headers as hdr, tickets as tk
 from reckon.sources.tables import read_table
@@ -165,3 +166,31 @@ def flagged_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return detector.sample_groups(read_table(spark, data_dir, "dup_details"))
+
+
+# ------------------------------------------------------- job side reports
+
+def header_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket-file headers that rename to the same column as another header of the file."""
+    r = hdr.renamed_headers(hdr.readable(_h(spark, data_dir)), _a(spark, data_dir))
+    counts = r.groupBy("source_file", "renamed").agg(F.count(F.lit(1)).alias("n"),
+                                                     F.array_sort(F.collect_list("header")).alias("headers"))
+    return counts.where(F.col("n") > 1).select("source_file", "renamed", "n",
+                                               F.array_join("headers", "|").alias("headers"))
+
+
+def carrier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier shares of off-width ticket ids against all rows."""
+    return tk.carrier_mix(_t(spark, data_dir))
+
+
+def common_due_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five commonest due amounts among collected-tax outliers."""
+    return tk.common_due_amounts(_t(spark, data_dir))
+
+
+def files_without_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket files whose header row has no ticket-stock column."""
+    r = hdr.renamed_headers(hdr.readable(_h(spark, data_dir)), _a(spark, data_dir))
+    has = r.groupBy("source_file").agg(F.bool_or(F.upper(F.col("renamed")) == "TKT STK").alias("has_stock"))
+    return has.where(~F.col("has_stock")).select("source_file")
