@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ JUNK_TOKENS = ["-", "--", "null", "NULL", "N/A", "#N/A"]
 # Marker for test items ("测试" means "test").
 TEST_MARK_ZH = "测试"
 TEST_MARK_EN = "test"
+# The whole rule as one regular expression over the stripped text: at most one
+# character, digits with an optional fraction, or a token (whole text); or a
+# test marker anywhere, the English one in any case.
+JUNK_RE = (r"(?s)\A(?:.?|[0-9]+(?:\.[0-9]+)?|" + "|".join(re.escape(t) for t in JUNK_TOKENS) + r")\z"
+           + "|" + TEST_MARK_ZH + "|(?i:" + TEST_MARK_EN + ")")
 
 
 def is_junk(c: str | Column) -> Column:
@@ -21,14 +28,7 @@ def is_junk(c: str | Column) -> Column:
     token, or a test item (``测试`` or ``test`` in any case).  Only NULL input
     gives NULL; callers decide how to treat it.
     """
-    t = strip(col_of(c))
-    return (
-        (F.char_length(t) <= 1)
-        | t.rlike(r"\A[0-9]+(\.[0-9]+)?\z")
-        | t.isin(JUNK_TOKENS)
-        | t.contains(TEST_MARK_ZH)
-        | F.lower(t).contains(TEST_MARK_EN)
-    )
+    return strip(col_of(c)).rlike(JUNK_RE)
 
 
 def is_good_name(c: str | Column) -> Column:

@@ -22,9 +22,13 @@ SERIAL_EPOCH = "1899-12-30"
 
 
 def finite_number(text: Column) -> Column:
-    """Parse text that is already cleaned of noise; NULL unless finite."""
+    """Parse text that is already cleaned of noise; NULL unless finite.
+
+    The pattern admits no 'nan' or 'inf' spellings, so only an overflowing
+    exponent can give an infinite value, and that is dropped.
+    """
     v = F.when(text.rlike(NUMBER_RE), text.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+    return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
 def amount(c: str | Column) -> Column:
@@ -73,8 +77,8 @@ def month_status(c: str | Column) -> Column:
 
 def is_serial(c: str | Column) -> Column:
     """True when the stripped text is a number strictly inside (20000, 60000)."""
-    v = finite_number(strip(c))
-    return F.coalesce((v > 20000) & (v < 60000), F.lit(False))
+    s = strip(c)
+    return F.coalesce(F.abs(F.when(s.rlike(NUMBER_RE), s.try_cast("double")) - 40000) < 20000, F.lit(False))
 
 
 def day_of(c: str | Column, blank_as: str | None = None) -> Column:
@@ -83,15 +87,20 @@ def day_of(c: str | Column, blank_as: str | None = None) -> Column:
     A number strictly between 20000 and 60000 is a spreadsheet serial counted
     from 1899-12-30 with the fraction dropped; other text keeps its first ten
     characters.  Blank gives NULL, or ``blank_as`` when given.
+
+    The stripped text is referenced as few times as possible (the range test
+    is one comparison), since every reference is evaluated again per row.
     """
-    t = clean(c)
-    v = finite_number(t)
+    s = strip(c)
+    v = F.when(s.rlike(NUMBER_RE), s.try_cast("double"))
     serial = F.date_format(
         F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(v).cast("int")),
         "yyyy-MM-dd",
     )
-    day = F.when(is_serial(t), serial).otherwise(F.substring(t, 1, 10))
-    return day if blank_as is None else F.coalesce(day, F.lit(blank_as))
+    day = F.when(F.abs(v - 40000) < 20000, serial).otherwise(F.substring(s, 1, 10))
+    if blank_as is None:
+        return F.when(s != "", day)
+    return F.when(s != "", day).otherwise(F.lit(blank_as))
 
 
 def ticket_key(c: str | Column) -> Column:
@@ -101,11 +110,10 @@ def ticket_key(c: str | Column) -> Column:
     zeros ('0' when all zeros); other text is kept as stripped; blank is NULL.
     Working on text keeps every digit, even beyond 2^53.
     """
-    t = clean(c)
-    int_part = F.regexp_extract(t, r"\A([0-9]+)", 1)
-    no_zeros = F.regexp_replace(int_part, r"\A0+", "")
-    digits = F.when(no_zeros == "", F.lit("0")).otherwise(no_zeros)
-    return F.when(t.rlike(DIGITS_FRACTION_RE), digits).otherwise(t)
+    s = strip(c)
+    no_zeros = F.ltrim(F.substring_index(s, ".", 1), F.lit("0"))
+    digits = F.coalesce(F.nullif(no_zeros, F.lit("")), F.lit("0"))
+    return F.when(s == "", F.lit(None).cast("string")).when(s.rlike(DIGITS_FRACTION_RE), digits).otherwise(s)
 
 
 def ticket_kind(c: str | Column) -> Column:

@@ -19,7 +19,9 @@ WS = (
     r"[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_EDGES = rf"\A{WS}+|{WS}+\z"
+# The same characters as one string, for Spark's character-set trim.
+WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+            + "\u2028\u2029\u202f\u205f\u3000")
 _ALL_WS = rf"{WS}+"
 
 
@@ -28,19 +30,22 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip(c: str | Column) -> Column:
-    """Remove Unicode whitespace at both ends; NULL stays NULL."""
-    return F.regexp_replace(col_of(c), _EDGES, "")
+    """Remove Unicode whitespace at both ends; NULL stays NULL.
+
+    A character-set trim, not a regular expression: it runs in generated
+    code at memory speed.
+    """
+    return F.trim(col_of(c), F.lit(WS_CHARS))
 
 
 def clean(c: str | Column) -> Column:
     """Strip Unicode whitespace and turn empty text into NULL."""
-    s = strip(c)
-    return F.when(s == "", F.lit(None).cast("string")).otherwise(s)
+    return F.nullif(strip(c), F.lit(""))
 
 
 def is_blank(c: str | Column) -> Column:
     """True for NULL or text that is empty after stripping whitespace."""
-    return clean(c).isNull()
+    return F.coalesce(strip(c) == "", F.lit(True))
 
 
 def remove_all_ws(c: str | Column) -> Column:

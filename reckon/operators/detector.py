@@ -84,10 +84,14 @@ def group_provenance(details: DataFrame) -> DataFrame:
 
 
 def flagged_by_month(tickets: DataFrame, details: DataFrame) -> DataFrame:
-    """Source ticket rows against flagged rows per month, with a mark for each month."""
-    sm = F.substring(day_of("flight_date"), 1, 7)
-    src = (tickets.select(F.when(sm.rlike(r"\A[0-9]{4}-[0-9]{2}\z"), sm).alias("month"))
-           .where(F.col("month").isNotNull()).groupBy("month").agg(F.count(F.lit(1)).alias("source_rows")))
+    """Source ticket rows against flagged rows per month, with a mark for each month.
+
+    Rows are counted per raw date text first, so each distinct text is parsed once.
+    """
+    per_text = tickets.groupBy("flight_date").agg(F.count(F.lit(1)).alias("n"))
+    sm = per_text.select(F.substring(day_of("flight_date"), 1, 7).alias("month"), "n")
+    src = (sm.where(F.col("month").rlike(r"\A[0-9]{4}-[0-9]{2}\z"))
+           .groupBy("month").agg(F.sum("n").alias("source_rows")))
     t = clean("month")
     fm = F.when(t.isNull(), F.lit("(blank)")).when(F.char_length(t) >= 7, F.substring(t, 1, 7)).otherwise(t)
     flg = details.groupBy(fm.alias("month")).agg(F.count(F.lit(1)).alias("flagged_rows"))
