@@ -57,27 +57,30 @@ def cells_long(raw: DataFrame) -> DataFrame:
 
 
 def header_match(cell: Column) -> Column:
-    """Best expected header for a cell: struct(tier, rank, target) or NULL.
+    """Best expected header for a cell: struct(tier_no, tier, target) or NULL.
 
     Whitespace is removed; exact beats prefix beats contains, and within a
-    tier the longer header wins (list order breaks ties).
+    tier the longer header wins (list order breaks ties).  Apply it to a
+    column that already holds the whitespace-free text (see ``matched_cells``)
+    so the text is computed once, not once per candidate.
     """
-    t = remove_all_ws(cell)
+    t = cell
     ordered = sorted(enumerate(DETAIL_HEADERS), key=lambda x: -len(x[1][0]))
     expr = None
     for tier_no, (tier, test) in enumerate([("exact", lambda h: t == h), ("prefix", lambda h: t.startswith(h)),
                                             ("contains", lambda h: t.contains(h))]):
         for _, (h, _col) in ordered:
             v = F.struct(F.lit(tier_no).alias("tier_no"), F.lit(tier).alias("tier"), F.lit(h).alias("target"))
-            cond = (t != "") & test(h)
+            cond = test(h)
             expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-    return expr
+    return F.when(t != "", expr)
 
 
 def matched_cells(raw: DataFrame, max_row: int | None = HEADER_PROBE_ROWS) -> DataFrame:
     """Cells of the probe rows with their matched header; a header goes to its leftmost cell only."""
     rows = raw if max_row is None else raw.where(F.col("row_no") <= max_row)
-    c = cells_long(rows).withColumn("m", header_match(F.col("cell")))
+    c = cells_long(rows).withColumn("_t", remove_all_ws(F.col("cell")))
+    c = c.withColumn("m", header_match(F.col("_t")))
     w = Window.partitionBy("source_file", "sheet", "row_no", "m.target")
     first = F.min("position").over(w)
     taken = F.col("m").isNotNull() & (F.col("position") == first)
@@ -85,45 +88,49 @@ def matched_cells(raw: DataFrame, max_row: int | None = HEADER_PROBE_ROWS) -> Da
                     F.when(taken, F.col("m.target")).alias("target"), F.when(taken, F.col("m.tier")).alias("tier"))
 
 
+def _header_table(books: DataFrame) -> DataFrame:
+    """Per sheet of the probe rows: header_row, hits, max_hits and each column's position, in one pass."""
+    m = matched_cells(books)
+    hits = m.groupBy("source_file", "sheet", "row_no").agg(
+        F.count_distinct("target").cast("int").alias("hits"),
+        *[F.min(F.when(F.col("target") == h, F.col("position"))).alias(f"pos_{c}") for h, c in DETAIL_HEADERS])
+    best = hits.groupBy("source_file", "sheet").agg(
+        F.min(F.when(F.col("hits") >= MIN_HEADER_HITS, F.struct("row_no", *[f"pos_{c}" for _, c in DETAIL_HEADERS],
+                                                                   "hits"))).alias("h"),
+        F.max("hits").alias("max_hits"))
+    return best.select("source_file", "sheet", F.col("h.row_no").alias("header_row"),
+                       F.coalesce(F.col("h.hits"), F.col("max_hits")).alias("hits"),
+                       *[F.col(f"h.pos_{c}").alias(f"pos_{c}") for _, c in DETAIL_HEADERS])
+
+
 def detect_headers(raw: DataFrame) -> DataFrame:
     """Header row of every sheet of the detail workbooks, or status 'none'."""
     books = workbooks_named(raw, DETAIL_PREFIX)
-    hits = (matched_cells(books).groupBy("source_file", "sheet", "row_no")
-            .agg(F.count_distinct("target").cast("int").alias("hits")))
-    per_sheet = hits.groupBy("source_file", "sheet").agg(
-        F.min(F.when(F.col("hits") >= MIN_HEADER_HITS, F.col("row_no"))).alias("header_row"),
-        F.max("hits").alias("max_hits"))
-    found_hits = hits.join(per_sheet.select("source_file", "sheet", F.col("header_row").alias("row_no")),
-                           ["source_file", "sheet", "row_no"]).select("source_file", "sheet",
-                                                                      F.col("hits").alias("found_hits"))
+    table = _header_table(books)
     sheets = books.select("source_file", "sheet").distinct()
-    j = sheets.join(per_sheet, ["source_file", "sheet"], "left").join(found_hits, ["source_file", "sheet"], "left")
-    return j.select("source_file", "sheet", "header_row",
-                    F.coalesce("found_hits", "max_hits", F.lit(0)).cast("int").alias("hits"),
+    j = sheets.join(table, ["source_file", "sheet"], "left")
+    return j.select("source_file", "sheet", "header_row", F.coalesce("hits", F.lit(0)).cast("int").alias("hits"),
                     F.when(F.col("header_row").isNotNull(), "found").otherwise("none").alias("status"))
 
 
 def _header_rows(raw: DataFrame) -> DataFrame:
-    return detect_headers(raw).where(F.col("status") == "found").select("source_file", "sheet", "header_row")
+    return (_header_table(workbooks_named(raw, DETAIL_PREFIX)).where(F.col("header_row").isNotNull())
+            .select("source_file", "sheet", "header_row"))
 
 
 def match_headers(raw: DataFrame) -> DataFrame:
     """Every cell of each found header row with its target and tier; unmapped cells have NULL."""
     books = workbooks_named(raw, DETAIL_PREFIX)
-    hdr_rows = books.join(_header_rows(books).withColumnRenamed("header_row", "row_no"),
-                          ["source_file", "sheet", "row_no"], "left_semi")
-    m = matched_cells(hdr_rows, None)
-    return m.select("source_file", "sheet", F.col("position").cast("int"), F.col("cell").alias("header"),
-                    "target", "tier")
+    m = matched_cells(books)
+    hdr = _header_rows(books).withColumnRenamed("header_row", "row_no")
+    return m.join(hdr, ["source_file", "sheet", "row_no"], "left_semi").select(
+        "source_file", "sheet", F.col("position").cast("int"), F.col("cell").alias("header"), "target", "tier")
 
 
 def header_positions(raw: DataFrame) -> DataFrame:
     """Per sheet with a header: header_row and the 0-based position of each detail column (NULL if absent)."""
-    m = match_headers(raw).where(F.col("target").isNotNull())
-    hdr = _header_rows(workbooks_named(raw, DETAIL_PREFIX))
-    pos = m.groupBy("source_file", "sheet").agg(*[
-        F.min(F.when(F.col("target") == h, F.col("position"))).alias(f"pos_{c}") for h, c in DETAIL_HEADERS])
-    return hdr.join(pos, ["source_file", "sheet"], "left")
+    t = _header_table(workbooks_named(raw, DETAIL_PREFIX))
+    return t.where(F.col("header_row").isNotNull()).drop("hits")
 
 
 def _data_rows(raw: DataFrame) -> DataFrame:

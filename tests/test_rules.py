@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reckon.functions import parse
 from reckon.functions.names import is_junk
-from reckon.functions.text import clean
+from reckon.functions.text import clean, remove_all_ws
 from reckon.operators import aggregate as agg
 from reckon.operators import keys, names, reconcile, tickets
 from reckon.operators.mapping import load_mapping, with_mapping
@@ -71,7 +71,7 @@ def test_bands(spark):
 
 def test_header_match(spark):
     got = one_col(spark, ["营业日期 (月)", "实收金额（含税）", "原系统商品名称", "商品 名称", "备注"],
-                  lambda c: sheets.header_match(c)["target"])
+                  lambda c: sheets.header_match(remove_all_ws(c))["target"])
     assert got == ["营业日期", "实收金额", "系统商品名称", "商品名称", None]
 
 
