@@ -1,9 +1,11 @@
 """Product and store naming: resolution, history and quality review.
 
-Every operator is a grouped aggregate keyed by product code.  Distinct
-counts and latest-value picks run as partial aggregates, so a catch-all code
-holding a large share of all rows is combined map-side before the shuffle
-and never gathers its rows in one task.
+Every operator is a grouped aggregate keyed by product code.  The detail is
+first reduced by hash aggregates over keys (naming combinations per month,
+rows and net per month), which combine map-side before the shuffle, so a
+catch-all code holding a large share of all rows never gathers its rows in
+one task; latest-value picks, whose state holds text, then run on the
+reduced table.
 """
 
 from __future__ import annotations
@@ -35,6 +37,17 @@ def _name_columns() -> list[Column]:
     ]
 
 
+def _name_combinations(detail: DataFrame) -> DataFrame:
+    """Distinct (product_code, period, product_name, system_name) of coded rows.
+
+    A hash aggregate over keys only: it shrinks the detail to its naming
+    combinations before any aggregate that keeps text in its state (which
+    Spark must run as a sort-based aggregate).
+    """
+    return (detail.where(F.col("product_code").isNotNull())
+            .select("product_code", "period", "product_name", "system_name").distinct())
+
+
 def resolve_names(detail: DataFrame) -> DataFrame:
     """One name per non-NULL product_code: (product_code, name, source, name_period).
 
@@ -42,26 +55,32 @@ def resolve_names(detail: DataFrame) -> DataFrame:
     latest good system_name, else NULL with source 'none'.  Rows without a
     period never name a code.
     """
-    coded = detail.where(F.col("product_code").isNotNull())
-    return coded.groupBy("product_code").agg(*_name_picks(coded)).select("product_code", *_name_columns())
+    combos = _name_combinations(detail)
+    return combos.groupBy("product_code").agg(*_name_picks(combos)).select("product_code", *_name_columns())
 
 
 def latest_attributes(detail: DataFrame, key: str = "store_code",
                       attrs: tuple[str, ...] = ("store_name", "city", "company")) -> DataFrame:
     """Per non-NULL key, the latest non-NULL value of each attribute on its own."""
     p = F.col("period")
-    return (detail.where(F.col(key).isNotNull()).groupBy(key)
+    return (detail.where(F.col(key).isNotNull() & p.isNotNull()).select(key, "period", *attrs).distinct()
+            .groupBy(key)
             .agg(*[latest(F.col(a), p).alias(a) for a in attrs])
             .select(key, *[F.col(f"{a}.v").alias(a) for a in attrs]))
 
 
 def name_history(detail: DataFrame) -> DataFrame:
-    """Each (code, product_name, system_name) with its first/last month, months, rows, net."""
-    return (detail.where(F.col("product_code").isNotNull())
-            .groupBy("product_code", "product_name", "system_name")
-            .agg(F.min("period").alias("first_period"), F.max("period").alias("last_period"),
-                 F.count_distinct("period").alias("months"), F.count(F.lit(1)).alias("rows"),
-                 F.sum(net0()).alias("net")))
+    """Each (code, product_name, system_name) with its first/last month, months, rows, net.
+
+    Rows are first summed per month with a hash aggregate; month ranges are
+    then taken over that much smaller table.
+    """
+    keys = ["product_code", "product_name", "system_name"]
+    per_month = (detail.where(F.col("product_code").isNotNull()).groupBy(*keys, "period")
+                 .agg(F.count(F.lit(1)).alias("rows"), F.sum(net0()).alias("net")))
+    return per_month.groupBy(*keys).agg(
+        F.min("period").alias("first_period"), F.max("period").alias("last_period"),
+        F.count("period").alias("months"), F.sum("rows").alias("rows"), F.sum("net").alias("net"))
 
 
 def _per_code_flags(detail: DataFrame) -> DataFrame:
@@ -161,7 +180,7 @@ def junk_report(detail: DataFrame, k: int = 20) -> DataFrame:
             .withColumn("rank", F.row_number().over(
                 Window.partitionBy().orderBy(F.desc("rows"), F.asc("product_name"))))
             .where(F.col("rank") <= k))
-    latest_names = (detail.where(F.col("product_code").isNotNull()).groupBy("product_code")
+    latest_names = (_name_combinations(detail).groupBy("product_code")
                     .agg(latest(F.col("product_name"), F.col("period")).alias("l")))
     count = latest_names.agg(F.count_if(is_junk("l.v")).alias("latest_junk_codes"))
     return attach_totals(junk, count).select(
@@ -178,19 +197,26 @@ def column_agreement(detail: DataFrame, a: str = "product_name", b: str = "syste
 
 
 def name_review(detail: DataFrame) -> DataFrame:
-    """Per code the naming status and review facts, in one grouped pass."""
-    coded = detail.where(F.col("product_code").isNotNull())
+    """Per code the naming status and review facts.
+
+    The detail is first reduced by a hash aggregate to one row per (code,
+    period, names, category) with rows and net; every per-code figure is
+    then computed from that reduced table in one grouped pass.
+    """
+    combos = (detail.where(F.col("product_code").isNotNull())
+              .groupBy("product_code", "period", "product_name", "system_name", "category")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(net0()).alias("net_part")))
     pn = F.col("product_name")
-    g = coded.groupBy("product_code").agg(
-        *_name_picks(coded),
+    g = combos.groupBy("product_code").agg(
+        *_name_picks(combos),
         F.count_distinct(F.when(is_good_name(pn), pn)).alias("good_names"),
         F.count_distinct(F.when(pn.isNotNull() & is_junk(pn), pn)).alias("junk_names"),
         F.max("category").alias("category"),
-        F.count_if(pn.isNull()).alias("blank_rows"),
-        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.when(pn.isNull(), F.col("n"))), F.lit(0)).alias("blank_rows"),
+        F.sum("n").alias("rows"),
         F.count_distinct("period").alias("months"),
         F.min("period").alias("first_period"), F.max("period").alias("last_period"),
-        F.sum(net0()).alias("net"))
+        F.sum("net_part").alias("net"))
     g = g.select("*", *_name_columns())
     status = (F.when(F.col("source") == "none", "no_name")
               .when(F.col("source") == "system_name", "system_fallback")

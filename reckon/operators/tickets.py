@@ -283,15 +283,15 @@ GROUP_CLASSES = ["same_flight_day", "same_day", "different_days"]
 def classify_groups(tickets: DataFrame) -> DataFrame:
     """Multi-row ticket sets per folder: same flight and day, same day only, or different days.
 
-    min == max tests keep constant state per set however many rows it has.
+    Rows are first counted per (set, flight, day) with a hash aggregate, so a
+    set with many rows is reduced map-side to its few distinct flights.
     """
     sk = ticket_key("tkt_set_num")
-    rows = tickets.where(sk.isNotNull()).select("folder", sk.alias("sk"), F.struct(fno(), day()).alias("fd"),
-                                                day().alias("d"))
-    sets = rows.groupBy("folder", "sk").agg(
-        F.count(F.lit(1)).alias("n"), F.min("fd").alias("fd0"), F.max("fd").alias("fd1"),
-        F.min("d").alias("d0"), F.max("d").alias("d1"))
-    cls = (F.when(F.col("fd0") == F.col("fd1"), "same_flight_day").when(F.col("d0") == F.col("d1"), "same_day")
+    per_flight = (tickets.select("folder", sk.alias("sk"), fno().alias("f"), day().alias("d"))
+                  .where(F.col("sk").isNotNull()).groupBy("folder", "sk", "f", "d").agg(F.count(F.lit(1)).alias("c")))
+    sets = per_flight.groupBy("folder", "sk").agg(
+        F.sum("c").alias("n"), F.count(F.lit(1)).alias("flights"), F.count_distinct("d").alias("days"))
+    cls = (F.when(F.col("flights") == 1, "same_flight_day").when(F.col("days") == 1, "same_day")
            .otherwise("different_days"))
     counts = sets.where(F.col("n") > 1).groupBy("folder", cls.alias("class")).agg(F.count(F.lit(1)).alias("sets"))
     folders = tickets.select("folder").distinct().select(
@@ -424,10 +424,12 @@ def month_coverage(tickets: DataFrame, headers: DataFrame, aliases: DataFrame) -
     scopes = F.array(F.struct(F.lit("overall").alias("level"), F.lit("all").alias("scope")),
                      F.struct(F.lit("folder").alias("level"), F.col("folder").alias("scope")),
                      F.struct(F.lit("file").alias("level"), F.col("source_file").alias("scope")))
-    scoped = rows.select("*", F.explode(scopes).alias("s")).select("s.level", "s.scope", "m", "bad", "blank")
+    per = rows.groupBy("folder", "source_file", "m").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("bad").alias("nbad"), F.count_if("blank").alias("nblank"))
+    scoped = per.select("*", F.explode(scopes).alias("s")).select("s.level", "s.scope", "m", "n", "nbad", "nblank")
     g = scoped.groupBy("level", "scope").agg(
-        F.count(F.lit(1)).alias("rows"), F.min("m").alias("first_month"), F.max("m").alias("last_month"),
-        F.collect_set("m").alias("ms"), F.count_if("bad").alias("malformed"), F.count_if("blank").alias("blank"))
+        F.sum("n").alias("rows"), F.min("m").alias("first_month"), F.max("m").alias("last_month"),
+        F.collect_set("m").alias("ms"), F.sum("nbad").alias("malformed"), F.sum("nblank").alias("blank"))
     span = F.transform(F.sequence(F.to_date(F.concat("first_month", F.lit("-01"))),
                                   F.to_date(F.concat("last_month", F.lit("-01"))), F.expr("INTERVAL 1 MONTH")),
                        lambda d: F.date_format(d, "yyyy-MM"))

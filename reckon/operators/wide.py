@@ -53,11 +53,12 @@ def category_inventory(wide: DataFrame) -> DataFrame:
 def long_summary(wide: DataFrame) -> DataFrame:
     """Per category of the long form: rows, stores, names, month span, active months, unnamed rows."""
     long = unpivot_periods(wide)
-    return long.groupBy("category").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("store_code").alias("stores"),
+    per = long.groupBy("category", "period", "store_code", "product_name").agg(F.count(F.lit(1)).alias("n"))
+    return per.groupBy("category").agg(
+        F.sum("n").alias("rows"), F.count_distinct("store_code").alias("stores"),
         F.count_distinct("product_name").alias("names"), F.min("period").alias("first_period"),
         F.max("period").alias("last_period"), F.count_distinct("period").alias("active_months"),
-        F.count_if(F.col("product_name").isNull()).alias("blank_name_rows"))
+        F.coalesce(F.sum(F.when(F.col("product_name").isNull(), F.col("n"))), F.lit(0)).alias("blank_name_rows"))
 
 
 def capacity_report(wide: DataFrame, cap: int = SHEET_ROW_CAP,
