@@ -274,7 +274,10 @@ def key_ambiguity(tickets: DataFrame, headers: DataFrame, aliases: DataFrame) ->
         F.struct(strip("flight_no").alias("f"), strip("flight_date").alias("d")).alias("witness"))
     per = fl.unionByName(st).groupBy("preset", "key").agg(F.count_distinct("witness").alias("n"))
     g = per.groupBy("preset").agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("n") > 1).alias("ambiguous"))
-    return g.select("preset", "keys", "ambiguous", share("ambiguous", "keys").alias("share"))
+    presets = tickets.sparkSession.createDataFrame([("ticket_flight",), ("ticket_set",)], "preset string")
+    full = presets.join(g, "preset", "left")
+    keys, amb = F.coalesce("keys", F.lit(0)).cast("bigint"), F.coalesce("ambiguous", F.lit(0)).cast("bigint")
+    return full.select("preset", keys.alias("keys"), amb.alias("ambiguous"), share(amb, keys).alias("share"))
 
 
 GROUP_CLASSES = ["same_flight_day", "same_day", "different_days"]
@@ -362,7 +365,10 @@ def classify_overlap(tickets: DataFrame) -> DataFrame:
     g = j.groupBy("folder_a", "folder_b").agg(
         F.count(F.lit(1)).alias("shared"), F.count_if(e).alias("exact"), F.count_if(s).alias("same_day"),
         F.count_if(~e & ~s).alias("different"))
-    return g.select("*", share("exact", "shared").alias("exact_share"))
+    counts = ["shared", "exact", "same_day", "different"]
+    full = _all_folder_pairs(tickets).join(g, ["folder_a", "folder_b"], "left")
+    return full.select("folder_a", "folder_b", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+                       share("exact", "shared").alias("exact_share"))
 
 
 def route_overlap(tickets: DataFrame) -> DataFrame:
@@ -377,8 +383,11 @@ def route_overlap(tickets: DataFrame) -> DataFrame:
     j = shared.join(flights, ["k", "folder_a", "folder_b"], "left").join(routes, ["k", "folder_a", "folder_b"], "left")
     r = F.coalesce("r", F.lit(False))
     f = F.coalesce("f", F.lit(False))
-    return j.groupBy("folder_a", "folder_b").agg(
+    g = j.groupBy("folder_a", "folder_b").agg(
         F.count(F.lit(1)).alias("shared"), F.count_if(r).alias("route_match"), F.count_if(r & ~f).alias("route_only"))
+    counts = ["shared", "route_match", "route_only"]
+    full = _all_folder_pairs(tickets).join(g, ["folder_a", "folder_b"], "left")
+    return full.select("folder_a", "folder_b", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
 def format_match_loss(tickets: DataFrame) -> DataFrame:
@@ -493,6 +502,7 @@ def profile_columns(tickets: DataFrame, k: int = 6) -> DataFrame:
                  .alias("top_values")))
     j = g.join(tops, ["source_file", "column"], "left")
     sens = F.col("column").isin(SENSITIVE_COLUMNS)
+    j = j.withColumn("top_values", F.coalesce("top_values", F.lit("")))
     return j.select("source_file", "column", "rows", "filled", share("filled", "rows").alias("filled_share"),
                     "numeric", *[F.when(~sens, F.col(c)).alias(c) for c in ("min", "max", "mean", "top_values")],
                     "distinct_text")

@@ -5,8 +5,13 @@ sd AS (SELECT DISTINCT a.k, a.folder AS folder_a, b.folder AS folder_b FROM fd a
 c AS (
   SELECT sh.folder_a, sh.folder_b, CASE WHEN ex.k IS NOT NULL THEN 'exact' WHEN sd.k IS NOT NULL THEN 'same_day' ELSE 'different' END AS cls
   FROM sh LEFT JOIN ex USING (k, folder_a, folder_b) LEFT JOIN sd USING (k, folder_a, folder_b)
-)
-SELECT folder_a, folder_b, count(*)::BIGINT AS shared, count(*) FILTER (WHERE cls = 'exact')::BIGINT AS exact,
-  count(*) FILTER (WHERE cls = 'same_day')::BIGINT AS same_day, count(*) FILTER (WHERE cls = 'different')::BIGINT AS different,
-  count(*) FILTER (WHERE cls = 'exact') / count(*) AS exact_share
-FROM c GROUP BY ALL
+),
+g AS (
+  SELECT folder_a, folder_b, count(*) AS shared, count(*) FILTER (WHERE cls = 'exact') AS exact,
+    count(*) FILTER (WHERE cls = 'same_day') AS same_day, count(*) FILTER (WHERE cls = 'different') AS different
+  FROM c GROUP BY ALL
+), pairs AS (SELECT a.folder AS folder_a, b.folder AS folder_b FROM (SELECT DISTINCT folder FROM tickets) a, (SELECT DISTINCT folder FROM tickets) b WHERE a.folder < b.folder)
+SELECT p.folder_a, p.folder_b, coalesce(shared, 0)::BIGINT AS shared, coalesce(exact, 0)::BIGINT AS exact,
+  coalesce(same_day, 0)::BIGINT AS same_day, coalesce(different, 0)::BIGINT AS different,
+  CASE WHEN coalesce(shared, 0) > 0 THEN exact / shared END AS exact_share
+FROM pairs p LEFT JOIN g USING (folder_a, folder_b)

@@ -16,6 +16,8 @@ a AS (
   WHERE NOT hc AND k IS NOT NULL AND NOT (nullif(regexp_replace(flight_no, '\A[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '', 'g'), '') IS NULL) GROUP BY ALL
   UNION ALL
   SELECT 'ticket_set', (sk, NULL::VARCHAR), count(DISTINCT (regexp_replace(flight_no, '\A[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '', 'g'), regexp_replace(flight_date, '\A[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '', 'g'))) FROM t WHERE k IS NOT NULL AND sk IS NOT NULL GROUP BY ALL
-)
-SELECT preset, count(*)::BIGINT AS keys, count(*) FILTER (WHERE n > 1)::BIGINT AS ambiguous, count(*) FILTER (WHERE n > 1) / count(*) AS share
-FROM a GROUP BY preset
+), g AS (SELECT preset, count(*) AS keys, count(*) FILTER (WHERE n > 1) AS ambiguous FROM a GROUP BY preset),
+p AS (SELECT * FROM (VALUES ('ticket_flight'), ('ticket_set')) v(preset))
+SELECT p.preset, coalesce(keys, 0)::BIGINT AS keys, coalesce(ambiguous, 0)::BIGINT AS ambiguous,
+  CASE WHEN coalesce(keys, 0) > 0 THEN ambiguous / keys END AS share
+FROM p LEFT JOIN g USING (preset)

@@ -209,3 +209,10 @@ def test_workbook_parser_reads_shared_strings_numbers_and_dates():
     assert rows == [("made_up.xlsx", "S", 1, ["营业日期", None, "12.5"], None),
                     ("made_up.xlsx", "S", 2, [], None),
                     ("made_up.xlsx", "S", 3, [None, "2023-03-15 00:00:00", "TRUE"], None)]
+
+
+def test_overlap_lists_pairs_without_shared_tickets(spark):
+    rows = [("A", "1", "F1", "2023-01-01"), ("B", "1", "F1", "2023-01-01"), ("C", "9", "F9", "2023-02-02")]
+    t = spark.createDataFrame(rows, "folder string, tkt_num string, flight_no string, flight_date string")
+    got = {(r.folder_a, r.folder_b): (r.shared, r.exact_share) for r in tickets.classify_overlap(t).collect()}
+    assert got == {("A", "B"): (1, 1.0), ("A", "C"): (0, None), ("B", "C"): (0, None)}
