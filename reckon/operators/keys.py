@@ -141,7 +141,6 @@ def grain_by_period(detail: DataFrame, factor: float = 1.8) -> DataFrame:
         F.count_distinct("system_name").alias("system_names"),
         F.count_distinct("store_name").alias("store_names"))
         .withColumn("rows_per_key", F.col("rows") / F.col("keys")))
-    per = per.persist()
     m = upper_median(per, "rows_per_key")
     return attach_totals(per, m).select(
         "period", "rows", "keys", "rows_per_key", "dates", "specs", "system_names", "store_names",

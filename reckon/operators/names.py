@@ -152,7 +152,6 @@ def variant_leaders(detail: DataFrame, columns: tuple[str, ...] = ("product_name
     """Codes with the most distinct values per name column, with rows, net and top values."""
     per_value = (_code_values(detail, columns).where(F.col("value").isNotNull())
                  .groupBy("column", "product_code", "value").agg(F.count(F.lit(1)).alias("n")))
-    per_value = per_value.persist()
     leaders = (per_value.groupBy("column", "product_code").agg(F.count(F.lit(1)).alias("variants"))
                .where(F.col("variants") > more_than)
                .withColumn("rank", F.row_number().over(

@@ -117,7 +117,6 @@ def outlier_ratios(tickets: DataFrame, k: int = 8) -> DataFrame:
                           F.count(F.lit(1)).alias("_all"))
     ratios = _ratios(tickets).withColumn(
         "rounded", F.when(F.col("ratio") < 100, F.bround("ratio", 1)).otherwise(F.bround("ratio", -1)))
-    ratios = ratios.persist()
     # Upper median (index n // 2 of the ascending list) is the discrete
     # median of the descending order; it is a mergeable aggregate, not a sort.
     stats = ratios.agg(F.min("ratio").alias("min_ratio"), F.max("ratio").alias("max_ratio"),
@@ -341,7 +340,7 @@ def _all_folder_pairs(tickets: DataFrame) -> DataFrame:
 
 
 def source_overlap(tickets: DataFrame) -> DataFrame:
-    kt = _keyed(tickets).select("k", "folder").distinct().persist()
+    kt = _keyed(tickets).select("k", "folder").distinct()
     per_folder = kt.groupBy("folder").agg(F.count(F.lit(1)).alias("n"))
     shared = _pairs_by(kt, ["k"]).groupBy("folder_a", "folder_b").agg(F.count(F.lit(1)).alias("shared"))
     pairs = _all_folder_pairs(tickets)
@@ -354,7 +353,7 @@ def source_overlap(tickets: DataFrame) -> DataFrame:
 
 
 def classify_overlap(tickets: DataFrame) -> DataFrame:
-    kt = _keyed(tickets).select("k", "folder", fno().alias("fno"), day().alias("day")).distinct().persist()
+    kt = _keyed(tickets).select("k", "folder", fno().alias("fno"), day().alias("day")).distinct()
     shared = _pairs_by(kt, ["k"])
     exact = _pairs_by(kt, ["k", "fno", "day"]).withColumn("e", F.lit(True))
     same_day = _pairs_by(kt, ["k", "day"]).withColumn("s", F.lit(True))
@@ -374,7 +373,6 @@ def classify_overlap(tickets: DataFrame) -> DataFrame:
 def route_overlap(tickets: DataFrame) -> DataFrame:
     kt = _keyed(tickets).select("k", "folder", fno().alias("fno"), day().alias("day"),
                                 strip("flight_dep_station").alias("dep"), strip("flight_arr_station").alias("arr"))
-    kt = kt.persist()
     shared = _pairs_by(kt.select("k", "folder").distinct(), ["k"])
     flights = _pairs_by(kt.select("k", "folder", "fno", "day").distinct(), ["k", "fno", "day"]).withColumn(
         "f", F.lit(True))
@@ -396,7 +394,6 @@ def format_match_loss(tickets: DataFrame) -> DataFrame:
         "folder", F.regexp_replace(t, r"\A0+", "").alias("k0"), (F.char_length(t) == 13).alias("is13"))
     d = d.withColumn("k", F.when(F.col("k0") == "", F.lit("0")).otherwise(F.col("k0")))
     per = d.groupBy("folder", "k").agg(F.bool_or("is13").alias("c13"), F.bool_or(~F.col("is13")).alias("co"))
-    per = per.persist()
     mixed = per.groupBy("folder").agg(F.count_if(F.col("c13") & F.col("co")).alias("mixed"))
     arr = per.groupBy("k").agg(F.array_sort(F.collect_list(F.struct("folder", "c13", "co"))).alias("fs"))
     pairs = arr.select(F.explode(F.flatten(F.transform("fs", lambda a: F.transform(
@@ -486,7 +483,7 @@ def profile_columns(tickets: DataFrame, k: int = 6) -> DataFrame:
     filled = F.col("v").isNotNull() & (F.col("is_num") | ~is_blank("v"))
     num = F.when(F.col("is_num"), F.col("v").cast("double")).when(filled, number_in_text("v"))
     vals = per_val.select("source_file", "column", "v", "n", filled.alias("filled"), num.alias("num"))
-    vals = vals.withColumn("txt", F.when(F.col("filled") & F.col("num").isNull(), F.col("v"))).persist()
+    vals = vals.withColumn("txt", F.when(F.col("filled") & F.col("num").isNull(), F.col("v")))
     g = vals.groupBy("source_file", "column").agg(
         F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("filled"), F.col("n"))), F.lit(0)).alias("filled"),
         F.coalesce(F.sum(F.when(F.col("num").isNotNull(), F.col("n"))), F.lit(0)).alias("numeric"),

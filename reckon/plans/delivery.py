@@ -105,7 +105,7 @@ def _delivered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 def verify_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-read the delivered SKU-month output and the wide table; every check and one verdict row."""
     delivered, w = _delivered(spark, data_dir)
-    checks = verify.verify_delivery(delivered, w, agg.BEVERAGE_CATEGORIES).persist()
+    checks = verify.verify_delivery(delivered, w, agg.BEVERAGE_CATEGORIES)
     return verify.failed(checks).unionByName(verify.verdict(checks))
 
 
