@@ -105,7 +105,9 @@ def _delivered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 def verify_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-read the delivered SKU-month output and the wide table; every check and one verdict row."""
     delivered, w = _delivered(spark, data_dir)
-    checks = verify.verify_delivery(delivered, w, agg.BEVERAGE_CATEGORIES)
+    # The check rows feed both the failure list and the verdict: write them once
+    # to the shared checkpoint folder instead of evaluating every check twice.
+    checks = verify.verify_delivery(delivered, w, agg.BEVERAGE_CATEGORIES).checkpoint(eager=True)
     return verify.failed(checks).unionByName(verify.verdict(checks))
 
 
