@@ -156,12 +156,12 @@ def outlier_context(tickets: DataFrame, k: int = 5, concentrated: float = 0.8) -
         F.struct(F.lit(c).alias("column"), F.coalesce(F.col(c), F.lit("(blank)")).alias("value"))
         for c in CONTEXT_COLUMNS])).alias("x")).select("x.*")
     per = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranked = per.withColumn("r", F.row_number().over(
-        Window.partitionBy("column").orderBy(F.desc("n"), F.asc("value"))))
-    g = ranked.groupBy("column").agg(
-        F.sum("n").alias("outliers"), F.count(F.lit(1)).alias("distinct"),
-        F.array_sort(F.collect_list(F.when(F.col("r") <= k, F.struct("r", "value", "n")))).alias("top"),
-        F.max(F.when(F.col("r") == 1, F.col("n"))).alias("top_n"))
+    stats = per.groupBy("column").agg(F.sum("n").alias("outliers"), F.count(F.lit(1)).alias("distinct"),
+                                      F.max("n").alias("top_n"))
+    tops = (per.withColumn("r", F.row_number().over(Window.partitionBy("column").orderBy(F.desc("n"), F.asc("value"))))
+            .where(F.col("r") <= k)
+            .groupBy("column").agg(F.array_sort(F.collect_list(F.struct("r", "value", "n"))).alias("top")))
+    g = stats.join(tops, "column")
     top_values = F.array_join(F.transform("top", lambda s: F.concat(s["value"], F.lit(":"), s["n"].cast("string"))), "|")
     ts = share("top_n", "outliers")
     return g.select("column", "outliers", "distinct", top_values.alias("top_values"), ts.alias("top_share"),
