@@ -302,3 +302,13 @@ def dedup_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes and net per naming status of the review queue."""
     return names.status_totals(names.name_review(_detail(spark, data_dir)))
+
+
+def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension of the star schema: one row per code with its name and category."""
+    return agg.product_dimension(build_monthly_aggregate(spark, data_dir))
+
+
+def sku_delivery_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Part plan of the beverage SKU-month delivery: whole consecutive months, at most the row cap per part."""
+    return agg.plan_parts(wide.build_sku_monthly(_wide(spark, data_dir)))
