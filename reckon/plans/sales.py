@@ -8,7 +8,6 @@ have a ``run_*`` companion that performs them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reckon.operators import aggregate as agg
 from reckon.operators import keys, names, quality, wide
