@@ -31,7 +31,7 @@ def running_totals(rows: DataFrame) -> DataFrame:
 
 
 def stream_control_totals(spark: SparkSession, source_dir: str, state_dir: str, pattern: str = "*.parquet",
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = 256) -> DataFrame:
     """Run the stream over the detail files now in ``source_dir`` matching ``pattern``; return the final totals.
 
     ``state_dir`` must be a shared folder; calling again with the same folder

@@ -114,12 +114,12 @@ def test_stream_resumes_without_double_counting(spark, sf001, scratch):
     for i, p in enumerate(parts[1:]):
         p.coalesce(1).write.mode("overwrite").parquet(f"{scratch}/stage{i}")
     state = f"{scratch}/state"
-    first = stream_control_totals(spark, f"{src}/a", state)
+    first = stream_control_totals(spark, f"{src}/a", state, files_per_batch=1)
     assert diff_tables(first.toPandas(), agg.control_totals(parts[0]).toPandas()) == []
     # More files arrive; the same state folder resumes and only reads the new ones.
     for i in range(2):
         spark.read.parquet(f"{scratch}/stage{i}").write.mode("append").parquet(f"{src}/a")
-    again = stream_control_totals(spark, f"{src}/a", state)
+    again = stream_control_totals(spark, f"{src}/a", state, files_per_batch=1)
     assert diff_tables(again.toPandas(), agg.control_totals(d).toPandas()) == []
 
 
