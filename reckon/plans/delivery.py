@@ -117,3 +117,59 @@ def check_order_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     # Rows are stored sorted with NULL keys as empty text; compare them the same way.
     keyed = delivered.select("label", "row_no", *[F.coalesce(F.col(k), F.lit("")).alias(k) for k in SKU_KEYS])
     return reconcile.check_order_unique(keyed, SKU_KEYS, "label", "row_no")
+
+
+def run_ingest_detail(raw: DataFrame, out_dir: str) -> JobReport:
+    """Typed detail written as one replaceable output per source file, with the ingest reports."""
+    from reckon.sources import sheets
+
+    report = JobReport()
+    report.add("headers", sheets.detect_headers(raw))
+    report.add("skipped_sheets", sheets.skipped_sheets(raw))
+    report.add("unmapped_headers", sheets.unmapped_headers(raw))
+    typed = sheets.ingest_detail(raw)
+    write_table(typed, f"{out_dir}/detail", partition_by=["source_file"])
+    written = raw.sparkSession.read.parquet(f"{out_dir}/detail")
+    report.add("rows_written", written.groupBy("source_file").count().orderBy("source_file"))
+    return report
+
+
+def run_conform_tickets(tickets: DataFrame, headers: DataFrame, aliases: DataFrame, out_path: str) -> JobReport:
+    """Conformed ticket table, written, with headers that collide after renaming reported."""
+    from reckon.operators import headers as hdr
+    from reckon.operators import tickets as tk
+
+    report = JobReport()
+    renamed = hdr.renamed_headers(hdr.readable(headers), aliases)
+    report.add("header_collisions", renamed.groupBy("source_file", "renamed").count().where(F.col("count") > 1))
+    write_table(tk.conform(tickets, headers, aliases), out_path)
+    return report
+
+
+def run_name_review(detail: DataFrame, out_dir: str) -> JobReport:
+    """Review queue (non-normal codes by net descending) written as Parquet and CSV; totals per status."""
+    report = JobReport()
+    review = names.name_review(detail)
+    queue = names.review_queue(review)
+    write_table(queue, f"{out_dir}/review_queue")
+    export_csv(queue, ["status", "product_code"], f"{out_dir}/review_queue_csv")
+    report.add("status_totals", names.status_totals(review))
+    return report
+
+
+def run_issue_list(issues: DataFrame, out_dir: str) -> JobReport:
+    """The detector's full validation log, sorted, and the count per issue type."""
+    from reckon.operators import detector
+
+    report = JobReport()
+    report.add("issue_summary", detector.issue_summary(issues))
+    write_table(detector.issue_list(issues).coalesce(1), f"{out_dir}/issues")
+    return report
+
+
+def run_sample_groups(details: DataFrame, restricted_dir: str) -> int:
+    """Write the review sample to its own output folder (it holds ticket numbers); returns rows written."""
+    from reckon.operators import detector
+
+    write_table(detector.sample_groups(details), restricted_dir)
+    return details.sparkSession.read.parquet(restricted_dir).count()

@@ -209,3 +209,31 @@ def test_reports_have_every_non_empty_section(spark, sf001):
 def test_stateful_jobs_equal_batch(spark, sf001):
     assert diff_tables(stateful.stream_control_totals(spark, sf001).toPandas(),
                        sales.control_totals(spark, sf001).toPandas()) == []
+
+
+def test_run_functions_write_their_outputs(spark, sf001, scratch):
+    raw = spark.read.parquet(f"{sf001}/sheet_rows.parquet")
+    rep = delivery.run_ingest_detail(raw, f"{scratch}/ingest")
+    written = sum(r["count"] for r in rep.tables["rows_written"])
+    assert written == sheets.ingest_detail(raw).count()
+    assert {r["sheet"] for r in rep.tables["skipped_sheets"]} == {"说明"}
+
+    t = spark.read.parquet(f"{sf001}/tickets.parquet")
+    h = spark.read.parquet(f"{sf001}/ticket_headers.parquet")
+    a = spark.read.parquet(f"{sf001}/header_aliases.parquet")
+    delivery.run_conform_tickets(t, h, a, f"{scratch}/tickets")
+    assert spark.read.parquet(f"{scratch}/tickets").count() == t.count()
+
+    d = spark.read.parquet(f"{sf001}/pos_detail.parquet")
+    rep = delivery.run_name_review(d, f"{scratch}/names")
+    queue = spark.read.parquet(f"{scratch}/names/review_queue")
+    assert queue.where(F.col("status") == "normal").count() == 0
+    assert queue.count() == sum(r["codes"] for r in rep.tables["status_totals"] if r["status"] != "normal")
+
+    issues = spark.read.parquet(f"{sf001}/dup_issues.parquet")
+    delivery.run_issue_list(issues, f"{scratch}/issues")
+    assert spark.read.parquet(f"{scratch}/issues/issues").count() == issues.count()
+
+    details = spark.read.parquet(f"{sf001}/dup_details.parquet")
+    n = delivery.run_sample_groups(details, f"{scratch}/restricted/sample")
+    assert n == tickets.sample_groups(spark, sf001).count()
