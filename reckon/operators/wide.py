@@ -152,3 +152,15 @@ def reconcile_wide_long(wide: DataFrame, sku: DataFrame, scope: list[str] = BEVE
     diff = F.col("wide_total") - lt
     return j.select("period", "measure", "wide_total", lt.alias("long_total"), diff.alias("diff"),
                     (F.abs(diff) <= tol).alias("ok"))
+
+
+class EmptyScope(ValueError):
+    """A scope filter left no rows."""
+
+
+def filter_scope(df: DataFrame, values: list[str], col: str = "category") -> DataFrame:
+    """Rows whose ``col`` is one of ``values``, wholly empty rows dropped; refuses an empty result."""
+    kept = df.where(F.col(col).isin(values)).dropna(how="all")
+    if kept.limit(1).count() == 0:
+        raise EmptyScope(f"no rows with {col} in {values}")
+    return kept

@@ -56,3 +56,8 @@ def unmapped_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def skipped_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail sheets without a header row, with a preview of their first rows."""
     return sheets.skipped_sheets(_raw(spark, data_dir))
+
+
+def ingest_wide_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed wide table read from the wide workbooks whose layout is recognised."""
+    return sheets.ingest_wide(_raw(spark, data_dir))

@@ -275,3 +275,49 @@ def source_catalog(sheet_rows: DataFrame, ticket_headers: DataFrame) -> DataFram
     u = a.unionByName(b)
     reason = excluded_reason(F.col("source_file"))
     return u.select("origin", "source_file", "lines", reason.isNotNull().alias("excluded"), reason.alias("reason"))
+
+
+def ingest_wide(raw: DataFrame) -> DataFrame:
+    """Typed wide table from wide workbooks: 5 text keys, then one double per (measure, month).
+
+    Only sheets whose layout is recognised (``ok``) are read.  The layout is
+    schema-sized (one row per column per sheet), so it is collected to build
+    one ``select`` per distinct layout; sheets sharing a layout are read by
+    the same select.  Rows with all five keys blank are dropped, short rows
+    give NULL, and a (measure, month) repeated within a sheet is suffixed
+    ``#2``, ``#3`` ….
+    """
+    layout = infer_wide_layout(raw).where("ok")
+    rows = layout.orderBy("source_file", "sheet", "position").collect()
+    per_sheet: dict[tuple[str, str], list] = {}
+    for r in rows:
+        per_sheet.setdefault((r.source_file, r.sheet), []).append(r)
+    signatures: dict[tuple, list[tuple[str, str, int]]] = {}
+    names_in_order: list[str] = []
+    for (f, sh), cols in per_sheet.items():
+        seen: dict[str, int] = {}
+        sig = []
+        for r in cols:
+            base = f"{r.measure}_{(r.period or '').replace('-', '_')}"
+            seen[base] = seen.get(base, 0) + 1
+            name = base if seen[base] == 1 else f"{base}#{seen[base]}"
+            sig.append((name, r.position))
+            if name not in names_in_order:
+                names_in_order.append(name)
+        signatures.setdefault(tuple(sig), []).append((f, sh, cols[0].header_row))
+    books = workbooks_named(raw, WIDE_PREFIX)
+    keys = [(i, c) for i, c in enumerate(["store_code", "channel", "category", "product_code", "product_name"])]
+    out = None
+    for sig, sheets in signatures.items():
+        which = raw.sparkSession.createDataFrame(sheets, "source_file string, sheet string, header_row long")
+        data = books.join(which, ["source_file", "sheet"]).where(F.col("row_no") > F.col("header_row"))
+        by_name = dict(sig)
+        sel = data.select("source_file", "sheet", "row_no",
+                          *[clean(F.try_element_at("cells", F.lit(i + 1))).alias(c) for i, c in keys],
+                          *[(amount(F.try_element_at("cells", F.lit(by_name[n] + 1))) if n in by_name
+                             else F.lit(None).cast("double")).alias(n) for n in names_in_order])
+        out = sel if out is None else out.unionByName(sel)
+    if out is None:
+        return raw.sparkSession.createDataFrame([], "source_file string, sheet string, row_no long")
+    any_key = F.coalesce(*[F.col(c) for _, c in keys]).isNotNull()
+    return out.where(any_key)

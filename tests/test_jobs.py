@@ -237,3 +237,24 @@ def test_run_functions_write_their_outputs(spark, sf001, scratch):
     details = spark.read.parquet(f"{sf001}/dup_details.parquet")
     n = delivery.run_sample_groups(details, f"{scratch}/restricted/sample")
     assert n == tickets.sample_groups(spark, sf001).count()
+
+
+def test_ingest_wide_matches_raw_cells(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/sheet_rows.parquet")
+    got = sheets.ingest_wide(raw).toPandas()
+    rows = pd.read_parquet(f"{sf001}/sheet_rows.parquet")
+    rows = rows[rows.source_file.str.startswith("宽表_")]
+    data = [list(c) for r, c in zip(rows.row_no, rows.cells) if r > 3]
+    data = [c for c in data if any((x or "").strip() for x in c[:5])]
+    assert len(got) == len(data)
+
+    def num(x):
+        try:
+            return float(x.replace(",", ""))
+        except (AttributeError, ValueError):
+            return 0.0
+
+    want_total = sum(num(x) for c in data for x in c[5:])
+    measure_cols = [c for c in got.columns if c.split("_sum_")[0] in ("qty", "gross", "net")]
+    assert abs(got[measure_cols].fillna(0).to_numpy().sum() - want_total) < 1e-6
+    assert len(measure_cols) == 126

@@ -216,3 +216,14 @@ def test_overlap_lists_pairs_without_shared_tickets(spark):
     t = spark.createDataFrame(rows, "folder string, tkt_num string, flight_no string, flight_date string")
     got = {(r.folder_a, r.folder_b): (r.shared, r.exact_share) for r in tickets.classify_overlap(t).collect()}
     assert got == {("A", "B"): (1, 1.0), ("A", "C"): (0, None), ("B", "C"): (0, None)}
+
+
+def test_filter_scope_refuses_empty_result(spark):
+    import pytest
+
+    from reckon.operators.wide import EmptyScope, filter_scope
+
+    df = spark.createDataFrame([("01咖啡饮品", 1.0), ("03烘焙轻食", 2.0)], "category string, qty double")
+    assert filter_scope(df, ["01咖啡饮品"]).count() == 1
+    with pytest.raises(EmptyScope):
+        filter_scope(df, ["99其他"])
