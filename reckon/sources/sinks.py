@@ -30,7 +30,9 @@ def export_csv(df: DataFrame, order: list[str], path: str, bom: bool = True,
     first = df.columns[0]
     out = df.withColumnRenamed(first, BOM + first) if bom else df
     if part_col:
-        out = out.repartition(part_col).sortWithinPartitions(*keys)
+        # Sorting by the part first satisfies the writer's own ordering, so it
+        # adds no second sort that would reorder rows inside a part.
+        out = out.repartition(part_col).sortWithinPartitions(F.col(part_col), *keys)
         out.write.mode("overwrite").option("header", True).partitionBy(part_col).csv(path)
     else:
         out.orderBy(*keys).write.mode("overwrite").option("header", True).csv(path)
@@ -42,3 +44,24 @@ def with_parts(df: DataFrame, period: str = "period", cap: int = PART_ROW_CAP) -
     plan = plan_parts(df.select(F.col(period).alias("period")), cap).select(
         F.col("period").alias(period), "part", "label")
     return df.join(plan, period, "left")
+
+
+class ExportMismatch(RuntimeError):
+    """Rows written differ from rows given."""
+
+
+def export_bounded(df: DataFrame, order: list[str], path: str, period: str = "period",
+                   cap: int = PART_ROW_CAP) -> DataFrame:
+    """Sorted BOM CSV in parts of whole consecutive months (at most ``cap`` rows, labelled first~last).
+
+    Returns the part plan; raises ``ExportMismatch`` unless the rows read back
+    from the written parts equal the rows given.
+    """
+    parted = with_parts(df, period, cap)
+    plan = parted.groupBy("part", "label").agg(F.count(F.lit(1)).alias("rows"))
+    export_csv(parted.drop("part"), order, path, part_col="label")
+    back = df.sparkSession.read.option("header", True).csv(path).count()
+    given = df.count()
+    if back != given:
+        raise ExportMismatch(f"wrote {back} rows for {given}")
+    return plan

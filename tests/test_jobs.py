@@ -258,3 +258,28 @@ def test_ingest_wide_matches_raw_cells(spark, sf001):
     measure_cols = [c for c in got.columns if c.split("_sum_")[0] in ("qty", "gross", "net")]
     assert abs(got[measure_cols].fillna(0).to_numpy().sum() - want_total) < 1e-6
     assert len(measure_cols) == 126
+
+
+def test_export_bounded_parts_sorted_with_bom(spark, sf001, scratch):
+    import glob
+    import os
+
+    from reckon.sources.sinks import BOM, export_bounded
+
+    w = spark.read.parquet(f"{sf001}/wide_sheet.parquet")
+    sku = wide.build_sku_monthly(w)
+    plan = export_bounded(sku, ["period", "store_code", "category", "product_name"], f"{scratch}/out", cap=500)
+    plan = plan.toPandas()
+    # A part holds at most 500 rows unless it is a single month larger than that.
+    assert all(r.rows <= 500 or "~" not in r.label for r in plan.itertuples())
+    files = sorted(glob.glob(f"{scratch}/out/label=*/*.csv"))
+    assert len({os.path.dirname(f) for f in files}) == len(plan)
+    total = 0
+    for f in files:
+        with open(f, encoding="utf-8") as fh:
+            text = fh.read()
+        assert text.startswith(BOM)
+        body = [line.split(",")[:4] for line in text.splitlines()[1:]]
+        assert body == sorted(body)
+        total += len(body)
+    assert total == sku.count()
