@@ -490,10 +490,12 @@ def profile_columns(tickets: DataFrame, k: int = 6) -> DataFrame:
         F.min("num").alias("min"), F.max("num").alias("max"),
         (F.sum(F.col("num") * F.col("n")) / F.sum(F.when(F.col("num").isNotNull(), F.col("n")))).alias("mean"),
         F.count("txt").alias("distinct_text"))
-    tops = (vals.where(F.col("txt").isNotNull())
-            .withColumn("r", F.row_number().over(Window.partitionBy("source_file", "column")
-                                                 .orderBy(F.desc("n"), F.asc("txt"))))
-            .where(F.col("r") <= k)
+    # Rank with non-text values last and filter after the window: a filter on
+    # the text alone would be pushed below the shared aggregate and re-parse
+    # every cell in a second pass.
+    tops = (vals.withColumn("r", F.row_number().over(Window.partitionBy("source_file", "column")
+                                                     .orderBy(F.col("txt").isNull(), F.desc("n"), F.asc("txt"))))
+            .where((F.col("r") <= k) & F.col("txt").isNotNull())
             .groupBy("source_file", "column")
             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("r", "txt"))), lambda s: s["txt"]), "|")
                  .alias("top_values")))
