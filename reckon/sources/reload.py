@@ -33,9 +33,13 @@ class ReloadReport:
 def fingerprints(raw: DataFrame) -> DataFrame:
     """One row per detail workbook: a content hash of all its raw rows and their count."""
     books = workbooks_named(raw, DETAIL_PREFIX)
-    h = F.xxhash64("sheet", "row_no", "cells")
+    # Two independent 31-bit row hashes, summed in long buffers: the sums
+    # cannot overflow below 2^32 rows per file and keep the aggregate a hash
+    # aggregate with map-side combining.
+    h1 = F.pmod(F.xxhash64("sheet", "row_no", "cells"), F.lit(2147483647))
+    h2 = F.pmod(F.hash("sheet", "row_no", "cells").cast("long"), F.lit(2147483629))
     return books.groupBy("source_file").agg(
-        F.concat_ws(":", F.count(F.lit(1)).cast("string"), F.sum(h.cast("decimal(38,0)")).cast("string"))
+        F.concat_ws(":", F.count(F.lit(1)).cast("string"), F.sum(h1).cast("string"), F.sum(h2).cast("string"))
         .alias("fingerprint"))
 
 
