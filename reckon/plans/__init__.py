@@ -10,13 +10,13 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def duckdb_sql(name: str) -> str | None:
     """The DuckDB query computing the job ``name``, or None if it has none."""
     f = resources.files(__package__).joinpath(f"{name}.sql")
     return f.read_text(encoding="utf-8") if f.is_file() else None
 
 
-def reference_sql_names() -> list[str]:
+def duckdb_sql_names() -> list[str]:
     """Names of all jobs that have a DuckDB query."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))

@@ -5,7 +5,7 @@ import importlib
 
 import pytest
 
-from reckon.plans import reference_sql, reference_sql_names
+from reckon.plans import duckdb_sql, duckdb_sql_names
 from tests.frames import diff_tables, duckdb_result
 
 MODULES = [importlib.import_module(f"reckon.plans.{m}") for m in ("sales", "tickets", "ingest")]
@@ -19,9 +19,9 @@ def job(name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_matches_reference_sql(spark, data_root, folder, name):
+@pytest.mark.parametrize("name", duckdb_sql_names())
+def test_matches_duckdb_statement(spark, data_root, folder, name):
     d = str(data_root / folder)
     got = job(name)(spark, d).toPandas()
-    want = duckdb_result(reference_sql(name), d)
+    want = duckdb_result(duckdb_sql(name), d)
     assert diff_tables(got, want) == []
