@@ -311,3 +311,10 @@ def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def sku_delivery_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Part plan of the beverage SKU-month delivery: whole consecutive months, at most the row cap per part."""
     return agg.plan_parts(wide.build_sku_monthly(_wide(spark, data_dir)))
+
+
+def rebuild_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table pivoted back from its long form: one row per product key, measure × month columns."""
+    w = _wide(spark, data_dir)
+    periods = agg.wide_periods(w)
+    return agg.pivot_periods(agg.unpivot_periods(w, periods), periods)

@@ -227,3 +227,16 @@ def test_filter_scope_refuses_empty_result(spark):
     assert filter_scope(df, ["01咖啡饮品"]).count() == 1
     with pytest.raises(EmptyScope):
         filter_scope(df, ["99其他"])
+
+
+def test_wide_long_round_trip_is_exact(spark):
+    periods = ["2023-01", "2023-02", "2023-03"]
+    cols = [agg.wide_column(m, p) for m in agg.MEASURES for p in periods]
+    schema = ", ".join(["store_code string", "channel string", "category string", "product_code string",
+                        "product_name string"] + [f"{c} double" for c in cols])
+    # Made-up rows: a netted-out month (0), an empty month (NULL) and a NULL key.
+    rows = [("s1", "堂食", "c", "1", "n1", 1.0, 0.0, None, 10.0, 0.0, None, 9.0, 0.0, None),
+            ("s2", "外卖", "c", "2", None, None, 2.0, 3.0, None, 20.0, 30.0, None, 18.0, 27.0)]
+    w = spark.createDataFrame(rows, schema)
+    back = agg.pivot_periods(agg.unpivot_periods(w, periods), periods)
+    assert back.select(*w.columns).exceptAll(w).count() == 0 and w.exceptAll(back.select(*w.columns)).count() == 0
