@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.llm import secrets, simhash
-from reckon.llm.staging import stage
+from reckon.llm import packing, secrets, simhash, token_store
+from reckon.llm.staging import new_folder, stage
 from reckon.sources.tables import read_table
 
 
+def byte_tokenizer() -> str:
+    """The byte-level tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document, with how many are live rather than copied examples.
 
@@ -26,3 +33,16 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def store_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Place, length and checksum of every document in token files written from all of them."""
+    files = token_store.write_tokens(read_table(spark, data_dir, "documents"), new_folder(spark, "tokens"),
+                                     tokenizer_file or byte_tokenizer())
+    return token_store.read_documents(files)
+
+
+def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Sequence and place there of every piece of every document, for sequences of 2048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    return packing.pack(packing.cut_pieces(docs, tokenizer_file or byte_tokenizer(), capacity=2048), capacity=2048)
