@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.llm import packing, secrets, simhash, token_store
+from reckon.llm import packing, secrets, simhash, token_store, url_rules, warc
 from reckon.llm.staging import new_folder, stage
 from reckon.sources.tables import read_table
 
@@ -46,3 +46,27 @@ def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | Non
     """Sequence and place there of every piece of every document, for sequences of 2048 tokens."""
     docs = read_table(spark, data_dir, "documents")
     return packing.pack(packing.cut_pieces(docs, tokenizer_file or byte_tokenizer(), capacity=2048), capacity=2048)
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC records, read the archives back and report each record."""
+    folder = new_folder(spark, "warc")
+    warc.write_warc(read_table(spark, data_dir, "pages"), folder, least_bytes=1000)
+    number = lambda field: F.expr(f"try_cast(regexp_extract({field}, '<urn:page:(.*)>', 1) AS bigint)")
+    return warc.read_warc(spark, folder).where("last").select(
+        number("record_id").alias("page_id"), "payload_bytes", F.col("sha1").alias("payload_digest"), "record_type",
+        number("refers_to").alias("refers_to"), "intact")
+
+
+# What the page filter decides by site, and single words that mark a spam page elsewhere.
+SITES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
+         ("block", "net/fr/")]
+SPAM_WORDS = ["casino", "pills", "spam", "viagra", "poker", "warez"]
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path and verdict of every page's URL: by site, else by the words in it."""
+    judged = url_rules.judge_urls(read_table(spark, data_dir, "pages"),
+                                  [url_rules.site_rules(SITES), url_rules.word_rules("block", SPAM_WORDS)])
+    return judged.select("page_id", "host", "path", F.when(F.col("tier") == 0, F.col("rule")).alias("rule"), "verdict",
+                         F.when(F.col("tier") == 1, F.col("rule")).alias("spam_word"))

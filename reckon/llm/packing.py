@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reckon.llm.staging import stage
-from reckon.llm.tokens import TextEncoder
+from reckon.llm.tokens import text_encoder
 
 # A kind of sequence: (length, how many of it) from the largest down.
 Filling = tuple[tuple[int, int], ...]
@@ -159,7 +159,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_i
     those of its length. A NULL text is empty; repeated rows all count.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, part = text_encoder(tokenizer_file), TaskContext.get().partitionId()
         end, seen = np.array([end_id], "<u4").tobytes(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows: list[tuple] = []

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reckon.llm.elias_fano import EliasFano
 from reckon.llm.staging import stage
-from reckon.llm.tokens import TextEncoder
+from reckon.llm.tokens import text_encoder
 
 MAGIC = b"TOKENS01"
 # Bytes an id takes, documents without an id, least document id, sizes of the two sequences, magic.
@@ -74,7 +74,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     listed only if its task succeeded, so repeated tasks do no harm.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         width = 2 if encoder.size <= 1 << 16 else 4
         end = np.array([end_id], "<u4").tobytes()
         shard = TaskContext.get().partitionId()

@@ -7,6 +7,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -15,7 +16,7 @@ import numpy as np
 PIECE = re.compile(r" (?=\S)")
 # Characters encoded together, and pieces remembered by one worker.
 STRETCH = 1 << 20
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 
 
 class TextEncoder:
@@ -101,3 +102,9 @@ class TextEncoder:
                 group, ends, size = [], [], 0
         if group:
             yield from flush()
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of this worker process, which keeps the pieces it knows from task to task."""
+    return TextEncoder(tokenizer_file)
