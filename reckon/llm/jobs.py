@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.llm import packing, secrets, simhash, token_store, url_rules, warc
+from reckon.llm import language, packing, phrase_index, secrets, simhash, syncmers, token_store, url_rules, warc
 from reckon.llm.staging import new_folder, stage
 from reckon.sources.tables import read_table
 
@@ -70,3 +70,38 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
                                   [url_rules.site_rules(SITES), url_rules.word_rules("block", SPAM_WORDS)])
     return judged.select("page_id", "host", "path", F.when(F.col("tier") == 0, F.col("rule")).alias("rule"), "verdict",
                          F.when(F.col("tier") == 1, F.col("rule")).alias("spam_word"))
+
+
+def fingerprint_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every text and of an edited copy whose second half comes from the next document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    marked = (syncmers.with_anchors(docs, "text", "anchors").withColumn("print", syncmers.fingerprint("anchors"))
+              .drop("anchors"))
+    n = F.length("text")
+    half = F.floor(n / 2).cast("int")
+    edited = F.concat(F.substring("text", 1, n - half), F.substring("next_text", 1, half))
+    both = syncmers.with_anchors(syncmers.with_next(marked, ["text", "print"]).withColumn("edited", edited),
+                                 "edited", "anchors").withColumn("edited_print", syncmers.fingerprint("anchors"))
+    shown = lambda c: F.array_join(F.transform(c, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+    return both.select("doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                       shown("print").alias("fingerprint"), shown("edited_print").alias("edited_fingerprint"),
+                       syncmers.likeness("print", "edited_print").alias("near_edited"),
+                       syncmers.likeness("print", "next_print").alias("near_next"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them; the rest is held out."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out"))
+    profiles = language.learn_profiles(docs.where(~F.col("held_out")))
+    return (language.predict(docs.select("doc_id", "text", "held_out"), profiles)
+            .select("doc_id", "held_out", "lang_pred", "score"))
+
+
+def find_benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats ten or more consecutive words of benchmark items, and of which."""
+    index = stage(phrase_index.build_index(read_table(spark, data_dir, "documents")), "phrase-index")
+    found = phrase_index.search(index, read_table(spark, data_dir, "benchmark"), window=10)
+    return phrase_index.hits_per_document(index, found).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
