@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.llm import language, packing, phrase_index, secrets, simhash, syncmers, token_store, url_rules, warc
+from reckon.llm import kneser_ney, language, packing, phrase_index, secrets, simhash, syncmers, token_store, url_rules, warc
 from reckon.llm.staging import new_folder, stage
 from reckon.sources.tables import read_table
 
@@ -105,3 +105,12 @@ def find_benchmark_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return phrase_index.hits_per_document(index, found).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document and whether it reads like the trusted ones of its language.
+
+    Trusted are the documents labelled as good and not toxic.
+    """
+    trusted = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & (F.col("toxic") == 0))
+    return kneser_ney.judge_quality(read_table(spark, data_dir, "documents"), trusted)
