@@ -7,25 +7,54 @@ writes each result to shared storage and hands the written table on.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reckon.llm import secrets, simhash
+from reckon.llm import language, packing, phrase_index, secrets, simhash
+from reckon.llm.jobs import byte_tokenizer
 from reckon.llm.staging import stage
 from reckon.sources.tables import read_table
 
+# Prose in a known language scores from about 0.45 up; this leaves room for very short texts.
+LEAST_LANGUAGE_SCORE = 0.2
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without letters, or in no language that the corpus names, go."""
+    judged = language.predict(docs, language.learn_profiles(docs))
+    return judged.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select(*docs.columns)
+
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group stays, the one with the least id."""
     return simhash.keep_one_per_group(docs, simhash.near_duplicates(docs, shingle_words=3, max_bits=2))
 
 
+def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that repeat ten consecutive words of a benchmark item go."""
+    # Id and text together, so that documents without an id are told apart too.
+    key = F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
+    index = stage(phrase_index.build_index(docs.select(key.alias("doc_id"), "text")), "phrase-index")
+    found = phrase_index.search(index, read_table(spark, data_dir, "benchmark"), window=10)
+    hit = phrase_index.hits_per_document(index, found).where(F.col("n_hit") > 0).select(F.col("doc_id").alias("hit"))
+    return docs.join(hit, key == hit.hit, "left_anti")
+
+
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Live credentials are masked in the text; the documents stay."""
     return secrets.mask_live_secrets(docs, stage(secrets.secret_spans(docs), "secrets"))
 
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Where each piece of each document stands in the training sequences of 2048 tokens."""
+    return packing.pack(packing.cut_pieces(docs, byte_tokenizer(), capacity=2048), capacity=2048)
+
+
 STAGES = [
+    ("language", keep_known_languages),
     ("near duplicates", drop_near_duplicates),
+    ("benchmark text", drop_benchmark_text),
     ("secrets", mask_secrets),
+    ("packing", pack_sequences),
 ]
 
 
