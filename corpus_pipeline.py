@@ -41,7 +41,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Live credentials are masked in the text; the documents stay."""
-    return secrets.mask_live_secrets(docs, stage(secrets.secret_spans(docs), "secrets"))
+    masked = secrets.mask_live_secrets(docs, stage(secrets.secret_spans(docs), "secrets"))
+    return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
