@@ -141,9 +141,12 @@ def pivot_periods(long: DataFrame, periods: list[str], keys: list[str] = KEY) ->
 
     Months are given explicitly, so the pivot needs no extra pass to find its
     values; an absent month stays NULL (never filled), a month that netted
-    out stays 0.  A NULL or out-of-list period is an error the caller checks
-    with ``periods_outside``.
+    out stays 0.  A row with a NULL period or one outside ``periods`` has no
+    column to go to and stops the job with an error that names the period.
     """
+    named = F.coalesce("period", F.lit("NULL"))
+    long = long.withColumn("period", F.when(F.coalesce(F.col("period").isin(periods), F.lit(False)), F.col("period"))
+                           .otherwise(F.raise_error(F.concat(F.lit("no column for period "), named))))
     aggs = [F.sum(F.when(F.col("period") == p, F.col(m))).alias(wide_column(m, p))
             for m in MEASURES for p in periods]
     present = [F.max(F.when(F.col("period") == p, F.lit(True))).alias(f"_has_{i}")
@@ -157,11 +160,6 @@ def pivot_periods(long: DataFrame, periods: list[str], keys: list[str] = KEY) ->
     return g.select(*keys, *out)
 
 
-def periods_outside(long: DataFrame, periods: list[str]) -> DataFrame:
-    """Rows whose period is NULL or not in ``periods``; a pivot must refuse them."""
-    return long.where(F.col("period").isNull() | ~F.col("period").isin(periods))
-
-
 def split_rollup(long: DataFrame, scope: list[str] | None = BEVERAGE_CATEGORIES,
                  split: tuple[str, str] | None = (DINE_IN, DELIVERY),
                  split_names: tuple[str, str] = ("dine_in", "delivery")) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reckon.operators import aggregate as agg
-from reckon.operators import keys, names, quality, wide
+from reckon.operators import keys, names, quality, stores, wide
 from reckon.operators.mapping import apply_channel_map as _apply_map
 from reckon.operators.mapping import load_mapping, mapping_coverage as _coverage
 from reckon.sources.tables import read_table
@@ -318,3 +318,25 @@ def rebuild_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _wide(spark, data_dir)
     periods = agg.wide_periods(w)
     return agg.pivot_periods(agg.unpivot_periods(w, periods), periods)
+
+
+# ------------------------------------------------------------- comparisons
+
+def find_resent_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of sales workbooks that hold the same rows."""
+    return stores.find_resent_workbooks(_detail(spark, data_dir))
+
+
+def same_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly net against a year earlier per city, over the stores open in both months."""
+    return stores.same_store_growth(_detail(spark, data_dir))
+
+
+def name_variant_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product codes with more than four names in either name column."""
+    return stores.name_variant_review(_detail(spark, data_dir))
+
+
+def channel_split_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing rows and totals of the channel columns of the SKU-month delivery."""
+    return stores.channel_split_totals(build_sku_monthly(spark, data_dir))

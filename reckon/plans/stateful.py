@@ -25,11 +25,9 @@ def state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 
 def reload_detail_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail ingest that replaces only new or changed workbooks' output."""
-    table, _report = _reload(spark, read_table(spark, data_dir, "sheet_rows"),
-                             state_dir(spark, "reload_detail_files", data_dir))
-    return table
+    return _reload(spark, read_table(spark, data_dir, "sheet_rows"), state_dir(spark, "reload_detail_files", data_dir))
 
 
 def stream_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals kept by a stream over the detail table."""
-    return _stream(spark, data_dir, state_dir(spark, "stream_control_totals", data_dir), "pos_detail.parquet")
+    return _stream(spark, f"{data_dir.rstrip('/')}/pos_detail.parquet", state_dir(spark, "stream_control_totals", data_dir))

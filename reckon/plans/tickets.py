@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.operators import detector, headers as hdr, tickets as tk
+from reckon.operators import departures, detector, headers as hdr, tickets as tk
 from reckon.sources.tables import read_table
 
 
@@ -194,3 +194,25 @@ def files_without_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     r = hdr.renamed_headers(hdr.readable(_h(spark, data_dir)), _a(spark, data_dir))
     has = r.groupBy("source_file").agg(F.bool_or(F.upper(F.col("renamed")) == "TKT STK").alias("has_stock"))
     return has.where(~F.col("has_stock")).select("source_file")
+
+
+# ------------------------------------------------------------- departures
+
+def list_repeated_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures recorded more than once and whether the detector proposes to adjust them."""
+    return departures.list_repeated_departures(_t(spark, data_dir), read_table(spark, data_dir, "dup_details"))
+
+
+def score_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detector's claimed overcharge by what the ticket extracts show."""
+    return departures.score_detector(read_table(spark, data_dir, "dup_details"), _t(spark, data_dir))
+
+
+def classify_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of ticket files that share tickets."""
+    return departures.classify_file_overlap(_t(spark, data_dir))
+
+
+def exempt_transit_tax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tax collected on same-day transits per file and currency."""
+    return departures.exempt_transit_tax(_t(spark, data_dir), _h(spark, data_dir), _a(spark, data_dir))

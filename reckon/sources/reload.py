@@ -1,85 +1,76 @@
-"""Incremental detail ingest: only new or changed workbooks are re-ingested.
+"""Incremental detail ingest: only new or changed workbooks are ingested again.
 
-The output table is partitioned by source file, so one workbook's rows are
-one replaceable unit.  A manifest of (source_file, fingerprint) is written
-after the partitions; it is the record of finished files.  Files whose
-fingerprint matches the manifest are skipped; partitions of files missing
-from the manifest are never read, so a stop at any point leaves a table that
-the next run completes without duplicates.
+Each workbook's output is kept under the fingerprint of its content, in the
+folder ``source_file=…/version=…``. A log lists the versions whose output is
+complete. The result is made of the versions that the input has now, so a
+restored workbook gets its own earlier output back, and what a stopped run
+left unfinished is never read.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reckon.sources.sheets import DETAIL_PREFIX, ingest_detail, workbooks_named
 
 OUTPUT_COLUMNS = ["source_file", "sheet", "row_no", "period", "date_raw", "store_name", "store_code", "city", "company",
                   "channel", "product_code", "category", "product_name", "system_name", "spec", "qty", "gross", "net",
                   "discount"]
+VERSION = "source_file string, version string"
+# Workbooks ingested before they are logged as finished: what a stop can cost.
+FILES_PER_STEP = 64
 
 
-@dataclass
-class ReloadReport:
-    added: list[str] = field(default_factory=list)
-    replaced: list[str] = field(default_factory=list)
-    kept: list[str] = field(default_factory=list)
-    removed: list[str] = field(default_factory=list)
-
-
-def fingerprints(raw: DataFrame) -> DataFrame:
-    """One row per detail workbook: a content hash of all its raw rows and their count."""
+def versions(raw: DataFrame) -> DataFrame:
+    """``source_file`` and ``version``, a fingerprint of all its raw rows, per detail workbook."""
     books = workbooks_named(raw, DETAIL_PREFIX)
+    # Hashes skip NULL, which would let a value move into an empty cell unnoticed.
+    cells = F.transform("cells", lambda c: F.coalesce(F.concat(F.lit("="), c), F.lit("")))
     # Two independent 31-bit row hashes, summed in long buffers: the sums
     # cannot overflow below 2^32 rows per file and keep the aggregate a hash
     # aggregate with map-side combining.
-    h1 = F.pmod(F.xxhash64("sheet", "row_no", "cells"), F.lit(2147483647))
-    h2 = F.pmod(F.hash("sheet", "row_no", "cells").cast("long"), F.lit(2147483629))
-    return books.groupBy("source_file").agg(
-        F.concat_ws(":", F.count(F.lit(1)).cast("string"), F.sum(h1).cast("string"), F.sum(h2).cast("string"))
-        .alias("fingerprint"))
+    h1 = F.pmod(F.xxhash64("sheet", "row_no", cells), F.lit(2147483647))
+    h2 = F.pmod(F.hash("sheet", "row_no", cells).cast("long"), F.lit(2147483629))
+    return books.groupBy("source_file").agg(F.concat_ws("-", F.lit("v"), F.count("*"), F.sum(h1), F.sum(h2)).alias("version"))
 
 
-def _read_manifest(spark: SparkSession, path: str) -> dict[str, str]:
-    try:
-        rows = spark.read.parquet(path).collect()
-    except Exception:
-        return {}
-    return {r.source_file: r.fingerprint for r in rows}
+def _log(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows logged in ``folder``; creates it when missing."""
+    spark.createDataFrame([], VERSION).write.mode("append").parquet(folder)
+    return spark.read.schema(VERSION).parquet(folder)
 
 
-def reload_detail_files(spark: SparkSession, raw: DataFrame, out_dir: str) -> tuple[DataFrame, ReloadReport]:
-    """Bring ``<out_dir>/table`` in line with ``raw`` and return (final table, report).
+def reload_detail_files(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+    """Bring ``out_dir`` in line with ``raw`` and return the detail rows of all its workbooks.
 
-    The manifest lists one line per workbook (a file listing, not data rows),
-    so it is small enough to compare on the driver.
+    ``<out_dir>/report`` then lists each workbook as added, replaced, kept or
+    removed since the last complete run. A version that the input no longer
+    has is left in place, unread, in case it returns.
     """
-    table, manifest = f"{out_dir}/table", f"{out_dir}/manifest"
-    previous = _read_manifest(spark, manifest)
-    current = {r.source_file: r.fingerprint for r in fingerprints(raw).collect()}
-    report = ReloadReport()
-    for f, fp in sorted(current.items()):
-        if f not in previous:
-            report.added.append(f)
-        elif previous[f] != fp:
-            report.replaced.append(f)
-        else:
-            report.kept.append(f)
-    report.removed = sorted(set(previous) - set(current))
-    todo = report.added + report.replaced
-    if todo:
-        wanted = spark.createDataFrame([(f,) for f in todo], "source_file string")
-        fresh = ingest_detail(raw.join(wanted, "source_file", "left_semi"))
-        (fresh.repartition("source_file").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(table))
-    done = spark.createDataFrame(sorted(current.items()), "source_file string, fingerprint string")
-    done.coalesce(1).write.mode("overwrite").parquet(manifest)
-    if not current:
-        empty = ingest_detail(raw.where(F.lit(False)))
-        return empty.select(*OUTPUT_COLUMNS), report
-    finished = spark.read.parquet(manifest).select("source_file")
-    final = spark.read.parquet(table).join(finished, "source_file", "left_semi")
-    return final.select(*OUTPUT_COLUMNS), report
+    table, finished, last = (f"{out_dir}/{x}" for x in ("table", "finished", "last"))
+    current = versions(raw)
+    todo = current.join(_log(spark, finished), ["source_file", "version"], "left_anti")
+    steps = 1 + todo.count() // FILES_PER_STEP
+    todo = todo.withColumn("step", F.pmod(F.xxhash64("source_file"), F.lit(steps)))
+    names = spark.createDataFrame(todo.collect(), f"{VERSION}, step long")  # a listing of files, fixed for this run
+    for step in range(steps):
+        part = names.where(F.col("step") == step).drop("step")
+        fresh = ingest_detail(raw.join(part, "source_file", "left_semi")).join(part, "source_file")
+        (fresh.repartition("source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source_file", "version").parquet(table))
+        part.coalesce(1).write.mode("append").parquet(finished)
+
+    before = _log(spark, last).withColumnRenamed("version", "old")
+    action = (F.when(F.col("old").isNull(), "added").when(F.col("version").isNull(), "removed")
+              .when(F.col("old") == F.col("version"), "kept").otherwise("replaced"))
+    (current.join(before, "source_file", "full").select("source_file", action.alias("action"))
+     .write.mode("overwrite").parquet(f"{out_dir}/report"))
+    current.write.mode("overwrite").parquet(last)
+
+    rows = ingest_detail(raw.where(F.lit(False))).schema
+    schema = StructType([*(f for f in rows if f.name != "source_file"), StructField("source_file", StringType()),
+                         StructField("version", StringType())])
+    return (spark.read.schema(schema).parquet(table).join(current, ["source_file", "version"], "left_semi")
+            .select(*OUTPUT_COLUMNS))

@@ -198,7 +198,8 @@ def infer_wide_layout(raw: DataFrame) -> DataFrame:
     is_hdr = F.col("row_no") == F.col("header_row")
     by_pos = cells.groupBy("source_file", "sheet", "header_row", "position").agg(
         F.max(F.when(is_hdr, F.col("cell"))).alias("header"),
-        F.max(F.when(~is_hdr, clean("cell"))).alias("title"))
+        F.max(F.when(~is_hdr, clean("cell"))).alias("title"), F.bool_or(is_hdr).alias("in_header"))
+    by_pos = by_pos.where("in_header").drop("in_header")  # titles may run past the last header cell
     w = Window.partitionBy("source_file", "sheet").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     block_title = F.last(F.when(F.col("position") >= 5, F.col("title")), ignorenulls=True).over(w)
     block_start = F.max(F.when((F.col("position") >= 5) & F.col("title").isNotNull(), F.col("position"))).over(w)
@@ -280,15 +281,18 @@ def source_catalog(sheet_rows: DataFrame, ticket_headers: DataFrame) -> DataFram
 def ingest_wide(raw: DataFrame) -> DataFrame:
     """Typed wide table from wide workbooks: 5 text keys, then one double per (measure, month).
 
-    Only sheets whose layout is recognised (``ok``) are read.  The layout is
+    A sheet whose layout is not recognised stops the job with an error that
+    names it.  The layout is
     schema-sized (one row per column per sheet), so it is collected to build
     one ``select`` per distinct layout; sheets sharing a layout are read by
     the same select.  Rows with all five keys blank are dropped, short rows
     give NULL, and a (measure, month) repeated within a sheet is suffixed
     ``#2``, ``#3`` ….
     """
-    layout = infer_wide_layout(raw).where("ok")
-    rows = layout.orderBy("source_file", "sheet", "position").collect()
+    rows = infer_wide_layout(raw).orderBy("source_file", "sheet", "position").collect()
+    unknown = sorted({f"{r.source_file} / {r.sheet}" for r in rows if not r.ok})
+    if unknown:
+        raise ValueError(f"{len(unknown)} wide sheets with an unrecognised layout: {', '.join(unknown)}")
     per_sheet: dict[tuple[str, str], list] = {}
     for r in rows:
         per_sheet.setdefault((r.source_file, r.sheet), []).append(r)

@@ -30,16 +30,15 @@ def running_totals(rows: DataFrame) -> DataFrame:
                                                 *[F.sum(m).alias(m) for m in MEASURES])
 
 
-def stream_control_totals(spark: SparkSession, source_dir: str, state_dir: str, pattern: str = "*.parquet",
-                          files_per_batch: int = 256) -> DataFrame:
-    """Run the stream over the detail files now in ``source_dir`` matching ``pattern``; return the final totals.
+def stream_control_totals(spark: SparkSession, table: str, state_dir: str, files_per_batch: int = 256) -> DataFrame:
+    """Run the stream over the Parquet files now in ``table``, a folder or a single file; return the final totals.
 
     ``state_dir`` must be a shared folder; calling again with the same folder
     resumes from the checkpoint and only reads files it has not seen.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    src = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-           .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+    # A path that ends in a pattern may name a file as well as a folder; this one matches just itself.
+    src = (spark.readStream.schema(spark.read.parquet(table).schema)
+           .option("maxFilesPerTrigger", files_per_batch).parquet(f"{table[:-1]}[{table[-1]}]"))
     out = f"{state_dir}/totals"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -6,6 +6,7 @@ import unicodedata
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from reckon.operators import aggregate as agg
@@ -123,39 +124,70 @@ def test_stream_resumes_without_double_counting(spark, sf001, scratch):
     assert diff_tables(again.toPandas(), agg.control_totals(d).toPandas()) == []
 
 
+def _reload_actions(spark, out):
+    return {r.source_file: r.action for r in spark.read.parquet(f"{out}/report").collect()}
+
+
 def test_reload_replaces_only_changed_files(spark, sf001, scratch):
     raw = spark.read.parquet(f"{sf001}/sheet_rows.parquet")
     files = sorted(r.source_file for r in sheets.workbooks_named(raw, sheets.DETAIL_PREFIX)
                    .select("source_file").distinct().collect())
     out = f"{scratch}/reload"
-    first_input = raw.where(~F.col("source_file").isin(files[-2:]))
-    table, rep = reload.reload_detail_files(spark, first_input, out)
-    assert len(rep.added) == len(files) - 2
+    reload.reload_detail_files(spark, raw.where(~F.col("source_file").isin(files[-2:])), out)
+    assert _reload_actions(spark, out) == dict.fromkeys(files[:-2], "added")
     # One file changes (made-up cell edit), one disappears, two arrive.
-    changed = files[0]
-    second_input = (raw.where(F.col("source_file") != files[1])
-                    .withColumn("cells", F.when((F.col("source_file") == changed) & (F.col("row_no") == 5),
-                                                F.array_union(F.col("cells"), F.array(F.lit("x"))))
-                                .otherwise(F.col("cells"))))
-    table, rep = reload.reload_detail_files(spark, second_input, out)
-    assert rep.replaced == [changed] and rep.removed == [files[1]] and sorted(rep.added) == sorted(files[-2:])
-    assert diff_tables(table.toPandas(), sheets.ingest_detail(second_input).toPandas()) == []
-    # Running again changes nothing.
-    table, rep = reload.reload_detail_files(spark, second_input, out)
-    assert rep.added == rep.replaced == rep.removed == []
-    assert diff_tables(table.toPandas(), sheets.ingest_detail(second_input).toPandas()) == []
-
-
-def test_reload_after_stop_before_manifest(spark, sf001, scratch):
+    second = (raw.where(F.col("source_file") != files[1])
+              .withColumn("cells", F.when((F.col("source_file") == files[0]) & (F.col("row_no") == 5),
+                                          F.array_union(F.col("cells"), F.array(F.lit("x"))))
+                          .otherwise(F.col("cells"))))
+    table = reload.reload_detail_files(spark, second, out)
+    assert _reload_actions(spark, out) == dict.fromkeys(files[2:-2], "kept") | {
+        files[0]: "replaced", files[1]: "removed", files[-2]: "added", files[-1]: "added"}
+    assert diff_tables(table.toPandas(), sheets.ingest_detail(second).toPandas()) == []
+    # Running again ingests nothing.
+    n = spark.read.parquet(f"{out}/finished").count()
+    table = reload.reload_detail_files(spark, second, out)
+    assert set(_reload_actions(spark, out).values()) == {"kept"}
+    assert spark.read.parquet(f"{out}/finished").count() == n
+    assert diff_tables(table.toPandas(), sheets.ingest_detail(second).toPandas()) == []
+
+
+def test_reload_follows_every_change_of_a_workbook(spark, sf001, scratch):
     raw = spark.read.parquet(f"{sf001}/sheet_rows.parquet")
-    out = f"{scratch}/reload"
-    # A stopped run: partitions of some files were written, no manifest yet.
-    partial = sheets.ingest_detail(raw.where(F.col("source_file").contains("2022")))
-    partial.write.mode("overwrite").partitionBy("source_file").parquet(f"{out}/table")
-    table, rep = reload.reload_detail_files(spark, raw, out)
+    file = sheets.workbooks_named(raw, sheets.DETAIL_PREFIX).agg(F.min("source_file")).first()[0]
+    book = raw.where(F.col("source_file") == file)
+    header = sheets.detect_headers(book).where("header_row is not null").agg(F.max("header_row")).first()[0]
+    width = F.size("cells")
+    # Made-up edits: the last cell moves one place on past a blank one; all header rows go; the workbook returns.
+    moved = book.withColumn("cells", F.when((F.col("row_no") > header) & (width > 1), F.concat(
+        F.slice("cells", 1, width - 1), F.array(F.lit(None).cast("string")), F.slice("cells", width, 1)))
+        .otherwise(F.col("cells")))
+    headless = book.where(F.col("row_no") > header)
+    for version in (book, moved, headless, book):
+        got = reload.reload_detail_files(spark, version, f"{scratch}/reload").toPandas()
+        assert diff_tables(got, sheets.ingest_detail(version).toPandas()) == []
+
+
+def test_reload_ignores_what_a_stopped_run_left(spark, sf001, scratch):
+    raw = spark.read.parquet(f"{sf001}/sheet_rows.parquet")
+    # Output of some workbooks was written, twice over, but never logged as finished.
+    partial = (sheets.ingest_detail(raw.where(F.col("source_file").contains("2022")))
+               .join(reload.versions(raw), "source_file"))
+    partial.unionByName(partial).write.partitionBy("source_file", "version").parquet(f"{scratch}/reload/table")
+    table = reload.reload_detail_files(spark, raw, f"{scratch}/reload")
     assert diff_tables(table.toPandas(), sheets.ingest_detail(raw).toPandas()) == []
 
 
+def test_pivot_refuses_months_without_a_column(spark):
+    rows = [("1", "堂食", "c", "p", "n", "2022-01", 1.0, 2.0, 3.0), ("1", "堂食", "c", "p", "n", None, 1.0, 2.0, 3.0)]
+    long = spark.createDataFrame(rows, "store_code string, channel string, category string, product_code string, "
+                                       "product_name string, period string, qty double, gross double, net double")
+    wide_form = agg.pivot_periods(long.where("period is not null"), ["2022-01", "2022-02"]).first()
+    assert (wide_form.net_sum_2022_01, wide_form.net_sum_2022_02) == (3.0, None)
+    with pytest.raises(Exception, match="no column for period NULL"):
+        agg.pivot_periods(long, ["2022-01", "2022-02"]).collect()
+
+
 def test_verify_delivery_catches_injected_faults(spark, sf001, scratch):
     w = spark.read.parquet(f"{sf001}/wide_sheet.parquet").where(F.col("channel").isin("堂食", "外卖"))
     sku = wide.build_sku_monthly(w)
