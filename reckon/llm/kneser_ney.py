@@ -139,18 +139,25 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995)
     """``doc_id``, ``lang``, ``perplexity``, its ``threshold`` and ``keep`` for every row of ``docs``.
 
     ``trusted`` lists the ``doc_id`` of documents known to be good. The model
-    learns from their texts, and a language's threshold is the ``quantile`` of
-    their perplexity in it (over all languages where it has none). Texts above
-    it go; empty and NULL texts have no perplexity and go too.
+    learns from three quarters of their texts; the rest, which it has not
+    seen, set the thresholds. A language's threshold is the ``quantile`` of
+    their perplexity in it, or its median times what that quantile is to the
+    median over all languages if that is more, since a few documents say
+    little about a tail. Languages without any take the overall quantile.
+    Texts above the threshold go; empty and NULL texts have no perplexity and
+    go too.
     """
     trusted = trusted.select("doc_id").distinct()
-    model = train(docs.join(trusted, "doc_id", "left_semi"))
-    scored = stage(with_perplexity(docs.select("doc_id", "lang", "text"), model).drop("text"), "perplexity")
-    good = scored.join(trusted, "doc_id", "left_semi")
-    cut = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    limits = good.groupBy(F.coalesce("lang", F.lit("")).alias("language")).agg(cut.alias("own"))
-    judged = (scored.withColumn("language", F.coalesce("lang", F.lit("")))
-              .join(limits, "language", "left").crossJoin(good.agg(cut.alias("overall"))))  # one row
-    threshold = F.coalesce("own", "overall")
+    unseen = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    model = train(docs.join(trusted.where(~unseen), "doc_id", "left_semi"))
+    scored = stage(with_perplexity(docs.select("doc_id", "lang", "text"), model).drop("text")
+                   .withColumn("language", F.coalesce("lang", F.lit(""))), "perplexity")
+    good = scored.join(trusted.where(unseen), "doc_id", "left_semi")
+    at = lambda value, share: F.percentile_approx(value, F.lit(share), F.lit(10_000))
+    own = good.groupBy("language").agg(at("perplexity", quantile).alias("own"), at("perplexity", 0.5).alias("median"))
+    overall = good.join(own, "language").agg(at("perplexity", quantile).alias("overall"),
+                                             at(F.col("perplexity") / F.col("median"), quantile).alias("tail"))
+    judged = scored.join(own, "language", "left").crossJoin(overall)  # one row
+    threshold = F.coalesce(F.greatest("own", F.col("median") * F.col("tail")), F.col("overall"))
     return judged.select("doc_id", "lang", "perplexity", threshold.alias("threshold"),
                          F.coalesce(F.col("perplexity") <= threshold, F.col("perplexity").isNotNull()).alias("keep"))
