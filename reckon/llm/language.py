@@ -19,6 +19,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 # N-grams in a profile. Up to three code points of 21 bits make one integer.
 PROFILE = 300
 SPACE = 32
+# N-grams of single texts that a task holds before it adds them up.
+WAITING = 1 << 20
 UNKNOWN = "und"
 
 
@@ -50,16 +52,24 @@ def most_frequent(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def learn_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
     """Profile of every ``lang`` from all ``text`` of ``docs``; rows with a NULL in either teach nothing."""
+    def added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+        return grams, np.bincount(at, np.concatenate([c for _, c in parts]), len(grams)).astype(np.int64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, list] = {}
+        waiting = 0
         for batch in batches:
-            found: dict[str, list] = {}
             for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist(), strict=True):
-                found.setdefault(lang, []).append(ngrams(text.as_py()))
-            for lang, parts in found.items():
-                grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
-                counts = np.bincount(at, np.concatenate([c for _, c in parts]), len(grams)).astype(np.int64)
-                yield pa.record_batch([pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)),
-                                       pa.array(counts)], ["lang", "gram", "n"])
+                counted = ngrams(text.as_py())
+                found.setdefault(lang, []).append(counted)
+                waiting += len(counted[0])
+                if waiting > WAITING:
+                    found, waiting = {k: [added(parts)] for k, parts in found.items()}, 0
+        for lang, parts in found.items():
+            grams, counts = added(parts)
+            yield pa.record_batch([pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)),
+                                   pa.array(counts)], ["lang", "gram", "n"])
 
     known = docs.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     counts = known.mapInArrow(run, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))

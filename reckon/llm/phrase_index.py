@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Bytes of text in a segment, of test items searched for in one pass, and places looked at together.
-SEGMENT, ITEMS, PLACES = 1 << 23, 1 << 26, 1 << 21
+SEGMENT, ITEMS, PLACES = 1 << 21, 1 << 26, 1 << 20
 # Digits, letters and everything beyond ASCII make words; A-Z count as a-z.
 WORD_BYTES = bytes(b | 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 

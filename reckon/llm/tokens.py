@@ -16,7 +16,7 @@ import numpy as np
 PIECE = re.compile(r" (?=\S)")
 # Characters encoded together, and pieces remembered by one worker.
 STRETCH = 1 << 20
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 class TextEncoder:
