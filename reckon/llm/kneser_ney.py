@@ -149,12 +149,14 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995)
     """
     trusted = trusted.select("doc_id").distinct()
     unseen = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    model = train(docs.join(trusted.where(~unseen), "doc_id", "left_semi"))
+    # The trusted documents grow with the corpus, so their list is never broadcast.
+    model = train(docs.join(trusted.where(~unseen).hint("merge"), "doc_id", "left_semi"))
     scored = stage(with_perplexity(docs.select("doc_id", "lang", "text"), model).drop("text")
                    .withColumn("language", F.coalesce("lang", F.lit(""))), "perplexity")
     good = scored.join(trusted.where(unseen), "doc_id", "left_semi")
     at = lambda value, share: F.percentile_approx(value, F.lit(share), F.lit(10_000))
     own = good.groupBy("language").agg(at("perplexity", quantile).alias("own"), at("perplexity", 0.5).alias("median"))
+    own = F.broadcast(own)  # one row per language
     overall = good.join(own, "language").agg(at("perplexity", quantile).alias("overall"),
                                              at(F.col("perplexity") / F.col("median"), quantile).alias("tail"))
     judged = scored.join(own, "language", "left").crossJoin(overall)  # one row
