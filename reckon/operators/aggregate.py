@@ -56,7 +56,7 @@ def dedup_removed(detail: DataFrame, ignore: tuple[str, ...] = ("source_file",))
     extra = F.col("c") - 1
     return groups.agg(
         F.coalesce(F.sum(extra), F.lit(0)).alias("rows_removed"),
-        *[F.coalesce(F.sum(extra * F.coalesce(F.col(m), F.lit(0.0))), F.lit(0.0)).alias(f"{m}_removed")
+        *[sum0(extra * F.col(m)).alias(f"{m}_removed")
           for m in MEASURES])
 
 
@@ -176,11 +176,6 @@ def split_rollup(long: DataFrame, scope: list[str] | None = BEVERAGE_CATEGORIES,
     return rows.groupBy("period", "store_code", "category", "product_name").agg(*aggs)
 
 
-def sku_monthly(wide: DataFrame) -> DataFrame:
-    """The beverage SKU-month delivery built from the wide table."""
-    return split_rollup(unpivot_periods(wide))
-
-
 # -------------------------------------------------------------- star schema
 
 def fact_sales(aggregate: DataFrame) -> DataFrame:

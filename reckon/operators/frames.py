@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Amounts are added up as decimals: their sums are exact and do not depend on
+# how the rows are partitioned.
+MONEY = "decimal(28,6)"
+
+
 def zero_if_null(c: str | Column) -> Column:
     return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0.0))
 
@@ -18,8 +23,8 @@ def net0() -> Column:
 
 
 def sum0(c: str | Column) -> Column:
-    """Sum with NULL as 0 (and 0, not NULL, for an empty group)."""
-    return F.coalesce(F.sum(zero_if_null(c)), F.lit(0.0))
+    """Exact sum as a double, with NULL as 0 (and 0, not NULL, for an empty group)."""
+    return F.coalesce(F.sum(zero_if_null(c).cast(MONEY)).cast("double"), F.lit(0.0))
 
 
 def stack_columns(df: DataFrame, columns: Iterable[str], keep: Iterable[str],

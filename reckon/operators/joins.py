@@ -1,27 +1,15 @@
-"""Join helpers that keep lookups off the shuffle path only when provably small."""
+"""Joins of large tables with lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
 
+def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
+    """Join a large table to a lookup whose size is only known when it is read.
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast after checking its row count.
-
-    Beyond the bound the frame is returned unmarked and Spark falls back to a
-    shuffled join (with adaptive skew splitting), so a lookup that outgrows
-    its expected size degrades to a slower plan instead of failing executors.
-    The count reads only the lookup, never the large side.
+    No hint is given: Spark broadcasts the lookup if its measured size is below
+    ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles both sides
+    and splits skewed keys.
     """
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
-def lookup_join(big: DataFrame, small: DataFrame, on: str | list[str] | Column,
-                how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a large table to a lookup, broadcasting the lookup when it is small."""
-    return big.join(bounded_broadcast(small, max_rows), on, how)
+    return big.join(small, on, how)

@@ -185,7 +185,7 @@ def compare_groupings(detail: DataFrame, mapping: DataFrame, cap: int = SHEET_RO
 
 
 def _per_key_activity(detail: DataFrame) -> DataFrame:
-    per = detail.groupBy(*KEY).agg(F.count_distinct("period").alias("active"), F.sum(net0()).alias("net"))
+    per = detail.groupBy(*KEY).agg(F.count_distinct("period").alias("active"), sum0("net").alias("net"))
     return per.where(F.col("active") > 0)
 
 
@@ -235,7 +235,7 @@ def retention_curve(detail: DataFrame, cap: int = SHEET_ROW_CAP) -> DataFrame:
 
 def blank_key_impact(detail: DataFrame, keys: list[str] = KEY) -> DataFrame:
     """Per key column: blank rows, their measure sums and share of total net."""
-    aggs = [F.sum(net0()).alias("_total_net")]
+    aggs = [sum0("net").alias("_total_net")]
     for k in keys:
         b = is_blank(k)
         aggs.append(F.count_if(b).alias(f"{k}__rows"))
@@ -253,7 +253,7 @@ def backfill_potential(detail: DataFrame) -> DataFrame:
     per = (detail.where(F.col("product_code").isNotNull()).groupBy("product_code").agg(
         F.count_if(F.col("product_name").isNull()).alias("null_rows"),
         F.count_if(F.col("product_name").isNotNull()).alias("named_rows"),
-        F.count(F.lit(1)).alias("rows"), F.sum(net0()).alias("net")))
+        F.count(F.lit(1)).alias("rows"), sum0("net").alias("net")))
     fillable = (F.col("null_rows") > 0) & (F.col("named_rows") > 0)
     orphan = F.col("named_rows") == 0
     return per.agg(

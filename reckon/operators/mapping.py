@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reckon.functions.text import clean, strip
+from reckon.operators.frames import sum0
 from reckon.operators.joins import lookup_join
 
 # Spellings that mean "the source value is blank" ("空白" is "blank").
@@ -77,7 +78,7 @@ def apply_channel_map(detail: DataFrame, mapping: DataFrame) -> DataFrame:
     handful of rows whatever the size of the detail.
     """
     per_value = detail.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.coalesce("net", F.lit(0.0))).alias("net"))
+        F.count(F.lit(1)).alias("rows"), sum0("net").alias("net"))
     mapped = with_mapping(per_value, "channel", mapping, out="mapped_channel", flag="mapped")
     return mapped.select("channel", "mapped_channel", "mapped", "rows", "net")
 
@@ -90,7 +91,7 @@ def mapping_coverage(detail: DataFrame, mapping: DataFrame) -> DataFrame:
     level 'value': one row per unmapped stripped value.
     """
     per_value = detail.groupBy(map_key("channel").alias("value")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.coalesce("net", F.lit(0.0))).alias("net"))
+        F.count(F.lit(1)).alias("rows"), sum0("net").alias("net"))
     m = usable_map(mapping)
     joined = lookup_join(per_value, m, F.col("value") == F.col("map_key"), "left")
     targets = joined.groupBy(F.coalesce("map_target", F.lit("(unmapped)")).alias("name")).agg(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reckon.functions.names import is_good_name, is_junk, latest
 from reckon.functions.text import is_blank
-from reckon.operators.frames import attach_totals, net0, stack_columns
+from reckon.operators.frames import attach_totals, stack_columns, sum0
 
 
 def _name_picks(code_rows: DataFrame) -> list[Column]:
@@ -77,7 +77,7 @@ def name_history(detail: DataFrame) -> DataFrame:
     """
     keys = ["product_code", "product_name", "system_name"]
     per_month = (detail.where(F.col("product_code").isNotNull()).groupBy(*keys, "period")
-                 .agg(F.count(F.lit(1)).alias("rows"), F.sum(net0()).alias("net")))
+                 .agg(F.count(F.lit(1)).alias("rows"), sum0("net").alias("net")))
     return per_month.groupBy(*keys).agg(
         F.min("period").alias("first_period"), F.max("period").alias("last_period"),
         F.count("period").alias("months"), F.sum("rows").alias("rows"), F.sum("net").alias("net"))
@@ -90,7 +90,7 @@ def _per_code_flags(detail: DataFrame) -> DataFrame:
         F.bool_or(is_good_name("product_name")).alias("good"),
         F.bool_or(is_good_name("system_name")).alias("good_system"),
         F.count(F.lit(1)).alias("rows"),
-        F.sum(net0()).alias("net")))
+        sum0("net").alias("net")))
 
 
 def name_coverage(detail: DataFrame) -> DataFrame:
@@ -166,7 +166,7 @@ def variant_leaders(detail: DataFrame, columns: tuple[str, ...] = ("product_name
                                                 lambda s: s["value"]), "|").alias("examples")))
     totals = (detail.where(F.col("product_code").isNotNull())
               .join(leaders.select("product_code").distinct(), "product_code", "left_semi")
-              .groupBy("product_code").agg(F.count(F.lit(1)).alias("rows"), F.sum(net0()).alias("net")))
+              .groupBy("product_code").agg(F.count(F.lit(1)).alias("rows"), sum0("net").alias("net")))
     return (leaders.join(totals, "product_code").join(top_values, ["column", "product_code"])
             .select("column", "product_code", F.col("rank").cast("int"), "variants", "rows", "net", "examples"))
 
@@ -175,7 +175,7 @@ def junk_report(detail: DataFrame, k: int = 20) -> DataFrame:
     """Commonest junk names with codes, rows and net; codes whose latest name is junk."""
     junk = (detail.where(F.col("product_name").isNotNull() & is_junk("product_name"))
             .groupBy("product_name").agg(F.count_distinct("product_code").alias("codes"),
-                                         F.count(F.lit(1)).alias("rows"), F.sum(net0()).alias("net"))
+                                         F.count(F.lit(1)).alias("rows"), sum0("net").alias("net"))
             .withColumn("rank", F.row_number().over(
                 Window.partitionBy().orderBy(F.desc("rows"), F.asc("product_name"))))
             .where(F.col("rank") <= k))
@@ -204,7 +204,7 @@ def name_review(detail: DataFrame) -> DataFrame:
     """
     combos = (detail.where(F.col("product_code").isNotNull())
               .groupBy("product_code", "period", "product_name", "system_name", "category")
-              .agg(F.count(F.lit(1)).alias("n"), F.sum(net0()).alias("net_part")))
+              .agg(F.count(F.lit(1)).alias("n"), sum0("net").alias("net_part")))
     pn = F.col("product_name")
     g = combos.groupBy("product_code").agg(
         *_name_picks(combos),

@@ -6,7 +6,7 @@ into an exception so a pipeline stops before writing a wrong result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reckon.operators.aggregate import MEASURES
@@ -21,9 +21,9 @@ class CheckFailed(RuntimeError):
 
 def require(check: DataFrame, what: str) -> None:
     """Raise ``CheckFailed`` listing the rows of ``check`` whose ``ok`` is false."""
-    bad = check.where(~F.coalesce(F.col("ok"), F.lit(False))).limit(20).collect()
-    if bad:
-        raise CheckFailed(f"{what}: {len(bad)} failing row(s), e.g. {bad[:5]}")
+    bad = check.where(~F.coalesce(F.col("ok"), F.lit(False)))
+    if examples := bad.take(5):
+        raise CheckFailed(f"{what}: {bad.count()} failing row(s), for example {examples}")
 
 
 def reconcile_totals(detail: DataFrame, aggregate: DataFrame, tol: float = TOLERANCE) -> DataFrame:
@@ -39,29 +39,3 @@ def reconcile_totals(detail: DataFrame, aggregate: DataFrame, tol: float = TOLER
         for n in names])).alias("x")).select("x.*")
     diff = F.col("a_total") - F.col("b_total")
     return long.select("measure", "a_total", "b_total", diff.alias("diff"), (F.abs(diff) <= tol).alias("ok"))
-
-
-def check_order_unique(df: DataFrame, keys: list[str], sheet: str = "sheet",
-                       row: str = "row_no") -> DataFrame:
-    """Adjacent equal keys and adjacent inversions in stored order, across sheets.
-
-    Within a sheet each row is compared with the next by a window partitioned
-    by sheet (a sheet is bounded by the worksheet row cap); across sheets the
-    last key of each sheet is compared with the first key of the next, on a
-    table of one row per sheet.  Returns one row per offending pair with
-    ``problem`` 'duplicate' or 'inversion'.
-    """
-    k = F.struct(*[F.col(c) for c in keys])
-    w = Window.partitionBy(sheet).orderBy(row)
-    inner = df.select(F.col(sheet).alias("sheet"), F.col(row).alias("row_no"), k.alias("k"),
-                      F.lead(k).over(w).alias("k_next")).where(F.col("k_next").isNotNull())
-    ends = df.groupBy(F.col(sheet).alias("sheet")).agg(
-        F.min_by(k, F.col(row)).alias("first_k"), F.max_by(k, F.col(row)).alias("k"),
-        F.max(row).alias("row_no"))
-    across = ends.select("sheet", "row_no", "k",
-                         F.lead("first_k").over(Window.orderBy("sheet")).alias("k_next")
-                         ).where(F.col("k_next").isNotNull())
-    pairs = inner.unionByName(across)
-    problem = F.when(F.col("k") == F.col("k_next"), "duplicate").when(F.col("k") > F.col("k_next"), "inversion")
-    return pairs.select("sheet", "row_no", problem.alias("problem"), "k", "k_next").where(
-        F.col("problem").isNotNull())

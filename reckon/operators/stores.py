@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reckon.operators.frames import sum0
+
 
 def find_resent_workbooks(detail: DataFrame) -> DataFrame:
     """Pairs of workbooks that hold the same rows, and the net that loading both counts twice.
@@ -32,7 +34,7 @@ def find_resent_workbooks(detail: DataFrame) -> DataFrame:
 def same_store_growth(detail: DataFrame) -> DataFrame:
     """Net sales against the same month a year earlier, per city, over stores that sold in both."""
     per_month = (detail.where(F.col("store_code").isNotNull() & F.col("period").isNotNull())
-                 .groupBy("store_code", "period", "city").agg(F.sum(F.coalesce("net", F.lit(0.0))).alias("net")))
+                 .groupBy("store_code", "period", "city").agg(sum0("net").alias("net")))
     cities = (per_month.where(F.col("city").isNotNull()).groupBy("store_code")
               .agg(F.max(F.struct("period", "city"))["city"].alias("city")))
     sales = per_month.groupBy("store_code", "period").agg(F.sum("net").alias("net"))
@@ -50,7 +52,7 @@ def name_variant_review(detail: DataFrame, more_than: int = 4, examples: int = 5
     """Product codes with many names in either name column, the most varied first."""
     known = detail.where(F.col("product_code").isNotNull())
     per_pair = known.groupBy("product_code", "product_name", "system_name").agg(
-        F.count("*").alias("n"), F.sum(F.coalesce("net", F.lit(0.0))).alias("net"))
+        F.count("*").alias("n"), sum0("net").alias("net"))
     codes = per_pair.groupBy("product_code").agg(
         F.count_distinct("product_name").alias("names"), F.count_distinct("system_name").alias("system_names"),
         F.sum("n").alias("rows"), F.sum("net").alias("net")).where(F.greatest("names", "system_names") > more_than)

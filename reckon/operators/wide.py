@@ -143,7 +143,7 @@ def reconcile_wide_long(wide: DataFrame, sku: DataFrame, scope: list[str] = BEVE
     wide_long = sums.select(F.explode(F.array(*[
         F.struct(F.lit(p).alias("period"), F.lit(m).alias("measure"), F.col(wide_column(m, p)).alias("wide_total"))
         for p in periods for m in MEASURES])).alias("x")).select("x.*")
-    long_tot = sku.groupBy("period").agg(*[F.sum(m).alias(m) for m in MEASURES])
+    long_tot = sku.groupBy("period").agg(*[sum0(m).alias(m) for m in MEASURES])
     long_long = long_tot.select("period", F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).alias("long_total")) for m in MEASURES])).alias("x")
     ).select("period", "x.*")

@@ -2,21 +2,23 @@
 
 ``run_*`` functions perform side effects (reports, writes) and raise
 ``CheckFailed`` instead of writing a result that does not reconcile.  The
-``(spark, data_dir)`` jobs write into the shared checkpoint folder and return
-the check rows.
+``(spark, data_dir)`` jobs return the check rows.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reckon.functions.text import strip
 from reckon.operators import aggregate as agg
 from reckon.operators import names, reconcile, verify, wide
+from reckon.operators.frames import attach_totals
 from reckon.operators.mapping import load_mapping, mapping_coverage
-from reckon.plans.stateful import state_dir
+from reckon.session import checkpoint_root
 from reckon.sources.sinks import export_csv, with_parts, write_table
 from reckon.sources.tables import read_table
 
@@ -68,55 +70,85 @@ def run_star_schema(detail: DataFrame, channel_map: DataFrame, out_dir: str) ->
     return report
 
 
+def run_wide_table(detail: DataFrame, channel_map: DataFrame, out_path: str, months: list[str] | None = None) -> None:
+    """Write the monthly aggregate in its wide layout: one row per product key, a column per measure and month.
+
+    Rows without a month, or with one outside ``months``, stop the job.
+    """
+    aggregate = agg.aggregate_periods(detail, load_mapping(channel_map))
+    write_table(agg.pivot_periods(aggregate, months or agg.month_list()), out_path)
+
+
 def write_sku_delivery(sku: DataFrame, out_dir: str) -> None:
-    """Parquet with part and row order, plus a sorted BOM CSV split into parts of whole months."""
-    parted = verify.ordinal_within(with_parts(sku), "part", SKU_KEYS)
-    write_table(parted, f"{out_dir}/sku_month")
-    export_csv(parted.drop("row_no", "label"), SKU_KEYS, f"{out_dir}/sku_month_csv", part_col="part")
+    """Sorted Parquet, plus a sorted BOM CSV split into parts of whole months."""
+    write_table(sku.orderBy(*[F.coalesce(strip(k), F.lit("")) for k in SKU_KEYS]), f"{out_dir}/sku_month")
+    export_csv(with_parts(sku).drop("label"), SKU_KEYS, f"{out_dir}/sku_month_csv", part_col="part")
+
+
+def stored_delivery(spark: SparkSession, out_dir: str) -> DataFrame:
+    """A written delivery with the place of every row: its files in order, and its row in the file."""
+    return spark.read.parquet(f"{out_dir}/sku_month").select(
+        "*", F.lit("sku_month").alias("delivery_file"), F.col("_metadata.file_name").alias("sheet_no"),
+        F.col("_metadata.row_index").alias("row_no"))
 
 
 def run_sku_delivery(wide_table: DataFrame, out_dir: str, scope: list[str] = agg.BEVERAGE_CATEGORIES) -> JobReport:
-    """Check channels, build, reconcile per month and additivity, then write the delivery."""
+    """Check channels, build, reconcile, write the delivery, then verify what was written."""
     report = JobReport()
     in_scope = wide_table.where(F.col("category").isin(scope))
     domain = wide.check_channel_domain(in_scope)
     report.add("channels", domain)
-    reconcile.require(domain.where(F.col("status") != "missing"), "in-scope channels")
+    reconcile.require(domain, "in-scope channels")
     sku = agg.split_rollup(agg.unpivot_periods(wide_table), scope)
-    if sku.limit(1).count() == 0:
+    if sku.isEmpty():
         raise reconcile.CheckFailed("the scope leaves no rows")
     reconcile.require(wide.reconcile_wide_long(wide_table, sku, scope), "wide against SKU-month per month")
     bad = wide.check_additivity(sku)
-    report.add("additivity", bad.limit(5))
-    if bad.limit(1).count():
-        raise reconcile.CheckFailed("channel columns do not add up to totals")
+    report.add("additivity_examples", bad.limit(5))
+    if report.tables["additivity_examples"]:
+        raise reconcile.CheckFailed(f"channel columns do not add up to totals in {bad.count()} row(s)")
     write_sku_delivery(sku, out_dir)
+    checks = run_delivery_checks(stored_delivery(wide_table.sparkSession, out_dir), wide_table, f"{out_dir}/checks", scope)
+    report.tables |= checks.tables
+    return report
+
+
+def run_delivery_checks(delivered: DataFrame, wide_table: DataFrame, out_dir: str,
+                        scope: list[str] = agg.BEVERAGE_CATEGORIES) -> JobReport:
+    """Release gate of a delivery: write its control totals and every sum that differs; raise unless the verdict is ok."""
+    report = JobReport()
+    write_table(verify.monthly_totals(delivered), f"{out_dir}/monthly_totals")
+    write_table(verify.compare_totals(delivered, wide_table, scope).where("differs"), f"{out_dir}/differences")
+    report.add("delivery_checks", verify.verify_delivery(delivered, wide_table, scope))
+    failed = [f"{r['check']} ({r['failures']})" for r in report.tables["delivery_checks"] if r["blocking"] and not r["ok"]]
+    if failed:
+        raise reconcile.CheckFailed(f"delivery must not be sent: {', '.join(failed)}")
     return report
 
 
-def _delivered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Deliver the beverage SKU-month table into the shared folder and read it back."""
+def verify_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the wide table's beverages, read the files back and compare every month, measure and channel.
+
+    Each row has both sums and the verdict on the whole delivery.
+    """
     w = read_table(spark, data_dir, "wide_sheet")
-    out = state_dir(spark, "sku_delivery", data_dir)
+    out = f"{checkpoint_root(spark)}/sku_delivery/{uuid.uuid4().hex}"
     write_sku_delivery(wide.build_sku_monthly(w), out)
-    return spark.read.parquet(f"{out}/sku_month"), w
+    delivered = stored_delivery(spark, out)
+    verdict = verify.verify_delivery(delivered, w).where(F.col("check") == "verdict").select(F.col("ok").alias("delivery_ok"))
+    return attach_totals(verify.compare_totals(delivered, w), verdict).withColumns(
+        {s: F.col(s).cast("double") for s in ("source", "delivered")})
 
 
-def verify_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-read the delivered SKU-month output and the wide table; every check and one verdict row."""
-    delivered, w = _delivered(spark, data_dir)
-    # The check rows feed both the failure list and the verdict: write them once
-    # to the shared checkpoint folder instead of evaluating every check twice.
-    checks = verify.verify_delivery(delivered, w, agg.BEVERAGE_CATEGORIES).checkpoint(eager=True)
-    return verify.failed(checks).unionByName(verify.verdict(checks))
+def verify_delivery_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check of the delivered SKU-month workbooks against the wide table, and the verdict."""
+    return verify.verify_delivery(read_table(spark, data_dir, "sku_delivery"), read_table(spark, data_dir, "wide_sheet")).select(
+        "check", "blocking", "failures", "ok", "qty", "gross", "net")
 
 
 def check_order_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjacent duplicate keys and inversions in the stored order of the delivered output."""
-    delivered, _ = _delivered(spark, data_dir)
-    # Rows are stored sorted with NULL keys as empty text; compare them the same way.
-    keyed = delivered.select("label", "row_no", *[F.coalesce(F.col(k), F.lit("")).alias(k) for k in SKU_KEYS])
-    return reconcile.check_order_unique(keyed, SKU_KEYS, "label", "row_no")
+    """Rows of the delivered workbooks whose key repeats or precedes that of the row stored before them."""
+    return verify.order_problems(read_table(spark, data_dir, "sku_delivery"))
 
 
 def run_ingest_detail(raw: DataFrame, out_dir: str) -> JobReport:
@@ -152,7 +184,7 @@ def run_name_review(detail: DataFrame, out_dir: str) -> JobReport:
     review = names.name_review(detail)
     queue = names.review_queue(review)
     write_table(queue, f"{out_dir}/review_queue")
-    export_csv(queue, ["status", "product_code"], f"{out_dir}/review_queue_csv")
+    export_csv(queue, [F.desc("net"), F.asc("product_code")], f"{out_dir}/review_queue_csv")
     report.add("status_totals", names.status_totals(review))
     return report
 
@@ -163,7 +195,7 @@ def run_issue_list(issues: DataFrame, out_dir: str) -> JobReport:
 
     report = JobReport()
     report.add("issue_summary", detector.issue_summary(issues))
-    write_table(detector.issue_list(issues).coalesce(1), f"{out_dir}/issues")
+    write_table(detector.issue_list(issues), f"{out_dir}/issues")
     return report
 
 

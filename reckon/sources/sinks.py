@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reckon.operators.aggregate import PART_ROW_CAP
@@ -18,24 +18,25 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-def export_csv(df: DataFrame, order: list[str], path: str, bom: bool = True,
+def export_csv(df: DataFrame, order: list[str | Column], path: str, bom: bool = True,
                part_col: str | None = None) -> None:
-    """CSV sorted by ``order`` (NULL sorted as empty text), header included, UTF-8 with BOM.
+    """CSV sorted by ``order``, header included, UTF-8 with BOM.
 
-    With ``part_col`` each part becomes its own folder, sorted inside one
-    task per part (a part is bounded by the row cap).  Without it, a global
-    range-partitioned sort writes ordered part files.
+    Names in ``order`` sort as text with NULL as empty text; columns sort as
+    they say.  The sort is range-partitioned, so files follow one another in
+    order.  With ``part_col`` each part has its own folder of such files.
     """
-    keys = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in order]
+    keys = [c if isinstance(c, Column) else F.coalesce(F.col(c).cast("string"), F.lit("")) for c in order]
     first = df.columns[0]
-    out = df.withColumnRenamed(first, BOM + first) if bom else df
+    out = df.orderBy(*([part_col] if part_col else []), *keys)
+    if bom:
+        out = out.withColumnRenamed(first, BOM + first)
     if part_col:
         # Sorting by the part first satisfies the writer's own ordering, so it
         # adds no second sort that would reorder rows inside a part.
-        out = out.repartition(part_col).sortWithinPartitions(F.col(part_col), *keys)
         out.write.mode("overwrite").option("header", True).partitionBy(part_col).csv(path)
     else:
-        out.orderBy(*keys).write.mode("overwrite").option("header", True).csv(path)
+        out.write.mode("overwrite").option("header", True).csv(path)
 
 
 def with_parts(df: DataFrame, period: str = "period", cap: int = PART_ROW_CAP) -> DataFrame:

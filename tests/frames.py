@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ["pos_detail", "wide_sheet", "sheet_rows", "channel_map", "product_master", "tickets", "ticket_headers",
+TABLES = ["pos_detail", "wide_sheet", "sku_delivery", "sheet_rows", "channel_map", "product_master", "tickets", "ticket_headers",
           "header_aliases", "dup_details", "dup_summary", "dup_issues", "rate_ranges"]
 
 

@@ -8,7 +8,7 @@ import pytest
 from reckon.plans import duckdb_sql, duckdb_sql_names
 from tests.frames import diff_tables, duckdb_result
 
-MODULES = [importlib.import_module(f"reckon.plans.{m}") for m in ("sales", "tickets", "ingest")]
+MODULES = [importlib.import_module(f"reckon.plans.{m}") for m in ("sales", "tickets", "ingest", "delivery")]
 
 
 def job(name):

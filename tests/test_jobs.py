@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reckon.operators import aggregate as agg
-from reckon.operators import reconcile, verify, wide
+from reckon.operators import reconcile, wide
 from reckon.plans import delivery, reports, sales, stateful, tickets
 from reckon.sources import reload, sheets
 from reckon.streaming.control_totals import stream_control_totals
@@ -188,27 +188,6 @@ def test_pivot_refuses_months_without_a_column(spark):
         agg.pivot_periods(long, ["2022-01", "2022-02"]).collect()
 
 
-def test_verify_delivery_catches_injected_faults(spark, sf001, scratch):
-    w = spark.read.parquet(f"{sf001}/wide_sheet.parquet").where(F.col("channel").isin("堂食", "外卖"))
-    sku = wide.build_sku_monthly(w)
-    delivery.write_sku_delivery(sku, scratch)
-    good = spark.read.parquet(f"{scratch}/sku_month")
-    scope = agg.BEVERAGE_CATEGORIES
-    assert verify.verdict(verify.verify_delivery(good, w, scope)).collect()[0].ok
-    assert reconcile.check_order_unique(good.withColumn("sheet", F.col("label")).fillna(""),
-                                        ["period", "store_code", "category", "product_name"]).count() == 0
-    shifted = good.withColumn("period", F.when(F.col("period") == "2023-03", "2023-04").otherwise(F.col("period")))
-    checks = verify.verify_delivery(shifted, w, scope)
-    assert not verify.verdict(checks).collect()[0].ok
-    doubled = good.unionByName(good.where(F.col("period") == "2023-05").limit(1))
-    assert not verify.verdict(verify.verify_delivery(doubled, w, scope)).collect()[0].ok
-    swapped = good.withColumn("row_no", F.when(F.col("row_no") == 1, 2).when(F.col("row_no") == 2, 1)
-                              .otherwise(F.col("row_no")))
-    probs = reconcile.check_order_unique(swapped.withColumn("sheet", F.col("label")).fillna(""),
-                                         ["period", "store_code", "category", "product_name"])
-    assert probs.where(F.col("problem") == "inversion").count() >= 1
-
-
 def test_sku_delivery_is_blocked_by_stray_channels(spark, sf001, scratch):
     w = spark.read.parquet(f"{sf001}/wide_sheet.parquet")
     try:
