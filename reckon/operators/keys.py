@@ -73,11 +73,15 @@ def duplicate_presets(detail: DataFrame) -> dict[str, list[str]]:
 
 
 def duplicate_summary(detail: DataFrame) -> DataFrame:
-    """Per equality preset: repeated groups, excess rows and the net they double count."""
-    out = None
+    """Per equality preset: repeated groups, excess rows and the net they double count.
+
+    Rows equal in every column are also equal in fewer, so the coarser preset
+    adds up the groups of the finer one and the raw rows are shuffled once.
+    """
+    out, groups = None, None
     for preset, cols in duplicate_presets(detail).items():
-        g = duplicate_groups(detail, cols).where(F.col("c") > 1)
-        r = g.agg(F.lit(preset).alias("preset"), F.count(F.lit(1)).alias("groups"),
+        groups = duplicate_groups(detail, cols) if groups is None else groups.groupBy(*cols).agg(F.sum("c").alias("c"))
+        r = groups.where(F.col("c") > 1).agg(F.lit(preset).alias("preset"), F.count(F.lit(1)).alias("groups"),
                   F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("excess_rows"),
                   sum0((F.col("c") - 1) * net0()).alias("excess_net"))
         out = r if out is None else out.unionByName(r)
@@ -266,8 +270,12 @@ def backfill_potential(detail: DataFrame) -> DataFrame:
 
 
 def attribute_drift(detail: DataFrame, attrs: tuple[str, ...] = ("product_name", "category")) -> DataFrame:
-    """Codes whose attribute drifts, blank-beside-one-value apart from real drift, per scope."""
-    coded = detail.where(F.col("product_code").isNotNull())
+    """Codes whose attribute drifts, blank-beside-one-value apart from real drift, per scope.
+
+    Rows are reduced to the distinct attributes of each file and code before
+    they are spread over scopes and attributes.
+    """
+    coded = detail.where(F.col("product_code").isNotNull()).select("source_file", "product_code", *attrs).distinct()
     vals = coded.select(
         "product_code",
         F.explode(F.array(F.lit("overall"), F.col("source_file"))).alias("scope"),

@@ -111,21 +111,37 @@ def _ratios(tickets: DataFrame) -> DataFrame:
         (F.col("collected_tax") / r).alias("ratio"), r.alias("due"))
 
 
+def _upper_median(values: DataFrame, column: str, out: str) -> DataFrame:
+    """One row: the element at index n // 2 of the ascending values, NULL if there are none.
+
+    Values are counted in narrow bands of a logarithmic scale; only the band
+    that holds the median is put in order.
+    """
+    v = F.col(column)
+    counted = values.groupBy(column).agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "band", F.floor(F.signum(v) * F.log1p(F.abs(v)) * 1000))
+    bands = counted.groupBy("band").agg(F.sum("n").alias("n"))
+    upto = F.sum("n").over(Window.orderBy("band"))
+    middle = F.floor(F.sum("n").over(Window.partitionBy()) / 2)
+    hit = bands.select("band", (upto - F.col("n")).alias("before"), upto.alias("upto"), middle.alias("middle")).where(
+        (F.col("before") <= F.col("middle")) & (F.col("middle") < F.col("upto"))).drop("upto")
+    inside = counted.join(F.broadcast(hit), "band").withColumn(
+        "upto", F.col("before") + F.sum("n").over(Window.orderBy(column)))
+    return inside.where(F.col("upto") > F.col("middle")).agg(F.min(column).alias(out))
+
+
 def outlier_ratios(tickets: DataFrame, k: int = 8) -> DataFrame:
     """Outliers above 260 and the commonest rounded ratios collected ÷ due."""
     summary = tickets.agg(F.count_if(F.col("collected_tax") > OUTLIER_ABOVE).alias("outliers"),
                           F.count(F.lit(1)).alias("_all"))
     ratios = _ratios(tickets).withColumn(
         "rounded", F.when(F.col("ratio") < 100, F.bround("ratio", 1)).otherwise(F.bround("ratio", -1)))
-    # Upper median (index n // 2 of the ascending list) is the discrete
-    # median of the descending order; it is a mergeable aggregate, not a sort.
     stats = ratios.agg(F.min("ratio").alias("min_ratio"), F.max("ratio").alias("max_ratio"),
-                       F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ratio DESC)").alias("median_ratio"),
                        F.count_distinct("rounded").alias("distinct_rounded"))
     top = (ratios.groupBy("rounded").agg(F.count(F.lit(1)).alias("rows"))
            .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("rows"), F.asc("rounded"))))
            .where(F.col("rank") <= k))
-    one = attach_totals(summary, stats)
+    one = attach_totals(attach_totals(summary, stats), _upper_median(ratios, "ratio", "median_ratio"))
     return attach_totals(top, one).select(
         F.col("rounded").alias("rounded_ratio"), "rows", F.col("rank").cast("int"), "outliers",
         share("outliers", "_all").alias("share"), "min_ratio", "median_ratio", "max_ratio", "distinct_rounded")

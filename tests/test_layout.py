@@ -29,6 +29,6 @@ def test_library_and_tests_do_not_import_entry_or_timing_code():
 
 
 def test_every_sql_statement_has_a_job():
-    modules = [importlib.import_module(f"reckon.plans.{m}") for m in ("sales", "tickets", "ingest")]
+    modules = [importlib.import_module(f"reckon.plans.{m}") for m in ("sales", "tickets", "ingest", "delivery")]
     for name in duckdb_sql_names():
         assert any(hasattr(m, name) for m in modules), name

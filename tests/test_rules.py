@@ -3,6 +3,7 @@
 The text values below (names, ids, dates) are made up for the tests.
 """
 
+import pytest
 from pyspark.sql import functions as F
 
 from reckon.functions import parse
@@ -240,3 +241,10 @@ def test_wide_long_round_trip_is_exact(spark):
     w = spark.createDataFrame(rows, schema)
     back = agg.pivot_periods(agg.unpivot_periods(w, periods), periods)
     assert back.select(*w.columns).exceptAll(w).count() == 0 and w.exceptAll(back.select(*w.columns)).count() == 0
+
+
+@pytest.mark.parametrize("values", [[], [2.0], [-3.5, 0.25], [5.0] * 4 + [1e6, -2.0, 0.1], [x / 7 for x in range(-40, 61)]])
+def test_upper_median_takes_the_middle_value(spark, values):
+    from reckon.operators.tickets import _upper_median
+    table = spark.createDataFrame([(v,) for v in values], "v double")
+    assert _upper_median(table, "v", "m").first().m == (sorted(values)[len(values) // 2] if values else None)
