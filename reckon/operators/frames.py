@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,22 @@ def stack_columns(df: DataFrame, columns: Iterable[str], keep: Iterable[str],
     return df.select(*keep, F.explode(arr).alias("_kv")).select(*keep, f"_kv.{name}", f"_kv.{value}")
 
 
+def count_values(df: DataFrame, by: str, columns: Iterable[str]) -> DataFrame:
+    """Rows per (``by``, column, value) of each of ``columns``, with values as text.
+
+    Every column is read and reduced by itself, so rows are not repeated once
+    per column; all columns share one shuffle.  ``df`` should be a stored table,
+    because it is read once per column.
+    """
+    each = [df.select(by, F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns]
+    return reduce(DataFrame.unionAll, each).groupBy(by, "column", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def distinct_counts(names: dict[str, str]) -> list[Column]:
+    """Aggregates over distinct (column, value) rows: non-NULL values of each column, under its given name."""
+    return [F.count_if((F.col("column") == c) & F.col("value").isNotNull()).alias(name) for c, name in names.items()]
+
+
 def attach_totals(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row global aggregate to every row of ``df``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reckon.functions.text import is_blank
 from reckon.operators.aggregate import KEY, MEASURES, SHEET_ROW_CAP
-from reckon.operators.frames import attach_totals, net0, share, sum0
+from reckon.operators.frames import attach_totals, count_values, distinct_counts, net0, share, sum0
 from reckon.operators.mapping import map_key, usable_map
 from reckon.operators.joins import lookup_join
 
@@ -34,18 +34,29 @@ def key_months(detail: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 
 def key_cardinality(detail: DataFrame) -> DataFrame:
-    """Rows and distinct dimensions, keys and key-months, overall and per source file."""
-    g = key_months(detail, ["source_file"])
-    scoped = g.select("*", F.explode(F.array(F.lit("overall"), F.col("source_file"))).alias("scope"))
-    return scoped.groupBy("scope").agg(
-        F.sum("c").alias("rows"),
-        F.count_distinct("store_code").alias("stores"),
-        F.count_distinct("channel").alias("channels"),
-        F.count_distinct("category").alias("categories"),
-        F.count_distinct("product_code").alias("codes"),
-        F.count_distinct("product_name").alias("names"),
-        F.count_distinct(key_struct()).alias("keys"),
-        F.count_distinct(F.struct(key_struct(), F.col("period"))).alias("key_months"))
+    """Rows and distinct dimensions, keys and key-months, overall and per source file.
+
+    Keys and key-months are counted by grouping in steps from fine to coarse,
+    where each step adds up what the one before has counted.
+    """
+    def totals(per_key: DataFrame, scope: Column) -> DataFrame:
+        return per_key.groupBy(scope.alias("scope")).agg(
+            F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("keys"), F.sum("months").alias("key_months"))
+
+    fine = key_months(detail, ["source_file"])
+    months = F.count(F.lit(1)).alias("months")
+    in_files = fine.groupBy(*KEY, "source_file").agg(F.sum("c").alias("rows"), months)
+    overall = (fine.groupBy(*KEY, "period").agg(F.sum("c").alias("c"))
+               .groupBy(*KEY).agg(F.sum("c").alias("rows"), months))
+    keys = totals(in_files, F.col("source_file")).unionByName(totals(overall, F.lit("overall")))
+
+    names = {"store_code": "stores", "channel": "channels", "category": "categories", "product_code": "codes",
+             "product_name": "names"}
+    values = count_values(detail, "source_file", names)
+    dims = (values.groupBy(F.col("source_file").alias("of")).agg(*distinct_counts(names)).unionByName(
+        values.select("column", "value").distinct().groupBy(F.lit("overall").alias("of")).agg(*distinct_counts(names))))
+    return keys.join(dims, F.col("scope").eqNullSafe(F.col("of"))).select(
+        "scope", "rows", *names.values(), "keys", "key_months")
 
 
 def approx_key_cardinality(detail: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -134,17 +145,13 @@ def upper_median(df: DataFrame, col: str, out: str = "m") -> DataFrame:
 def grain_by_period(detail: DataFrame, factor: float = 1.8) -> DataFrame:
     """Per month: rows, keys, rows per key and distinct dates, specs and names; flags outliers.
 
-    The per-month table has one row per month, so the median step works on a
-    calendar-sized table.
+    Both sides of the join and the median step have one row per month.
     """
-    per = (detail.where(F.col("period").isNotNull()).groupBy("period").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(key_struct()).alias("keys"),
-        F.count_distinct("date_raw").alias("dates"),
-        F.count_distinct("spec").alias("specs"),
-        F.count_distinct("system_name").alias("system_names"),
-        F.count_distinct("store_name").alias("store_names"))
-        .withColumn("rows_per_key", F.col("rows") / F.col("keys")))
+    dated = detail.where(F.col("period").isNotNull())
+    names = {"date_raw": "dates", "spec": "specs", "system_name": "system_names", "store_name": "store_names"}
+    values = count_values(dated, "period", names).groupBy("period").agg(*distinct_counts(names))
+    per = (key_months(dated).groupBy("period").agg(F.sum("c").alias("rows"), F.count(F.lit(1)).alias("keys"))
+           .join(values, "period").withColumn("rows_per_key", F.col("rows") / F.col("keys")))
     m = upper_median(per, "rows_per_key")
     return attach_totals(per, m).select(
         "period", "rows", "keys", "rows_per_key", "dates", "specs", "system_names", "store_names",
@@ -165,24 +172,35 @@ def grain_diagnosis(detail: DataFrame, grain: DataFrame | None = None) -> DataFr
                       .otherwise("mixed").alias("diagnosis"))
 
 
+def nested_counts(df: DataFrame, plans: dict[str, list[str]]) -> DataFrame:
+    """One row: the number of distinct tuples of each plan's columns.
+
+    Every plan's columns must be among those of the plan before it, so that
+    each step groups the result of the last one and carries its counts along.
+    """
+    done: list[str] = []
+    for name, cols in plans.items():
+        df = df.groupBy(*cols).agg(F.lit(1).alias(name), *[F.sum(p).alias(p) for p in done])
+        done.append(name)
+    return df.agg(*[F.coalesce(F.sum(p), F.lit(0)).cast("bigint").alias(p) for p in done])
+
+
 def compare_groupings(detail: DataFrame, mapping: DataFrame, cap: int = SHEET_ROW_CAP) -> DataFrame:
     """Output rows of alternative grouping keys A-F against the sheet row cap."""
-    base = detail.groupBy(*KEY, "period").agg(F.count(F.lit(1)).alias("c"))
-    m = usable_map(mapping)
-    j = lookup_join(base.withColumn("_k", map_key("channel")), m, F.col("_k") == F.col("map_key"), "left")
-    j = j.withColumn("mapped", F.coalesce("map_target", F.lit("(unmapped)")))
-    plans = {
-        "A": ["store_code", "channel", "category", "product_code", "product_name"],
-        "B": ["store_code", "channel", "category", "product_code"],
-        "C": ["store_code", "channel", "product_code"],
-        "D": ["store_code", "product_code"],
-        "E": ["store_code", "mapped", "category", "product_code", "product_name"],
-        "F": ["store_code", "mapped", "category", "product_code"],
-    }
-    counts = j.agg(*[F.count_distinct(F.struct(*[F.col(c) for c in cols + ["period"]])).alias(p)
-                     for p, cols in plans.items()])
-    long = counts.select(F.explode(F.array(*[
-        F.struct(F.lit(p).alias("plan"), F.col(p).alias("rows"), F.col("A").alias("a")) for p in plans
+    keys = key_months(detail)
+    own = nested_counts(keys, {
+        "A": ["store_code", "channel", "category", "product_code", "product_name", "period"],
+        "B": ["store_code", "channel", "category", "product_code", "period"],
+        "C": ["store_code", "channel", "product_code", "period"],
+        "D": ["store_code", "product_code", "period"],
+    })
+    j = lookup_join(keys.withColumn("_k", map_key("channel")), usable_map(mapping), F.col("_k") == F.col("map_key"), "left")
+    mapped = nested_counts(j.withColumn("mapped", F.coalesce("map_target", F.lit("(unmapped)"))), {
+        "E": ["store_code", "mapped", "category", "product_code", "product_name", "period"],
+        "F": ["store_code", "mapped", "category", "product_code", "period"],
+    })
+    long = attach_totals(own, mapped).select(F.explode(F.array(*[
+        F.struct(F.lit(p).alias("plan"), F.col(p).alias("rows"), F.col("A").alias("a")) for p in "ABCDEF"
     ])).alias("x")).select("x.*")
     return long.select("plan", "rows", (F.col("rows") <= cap).alias("fits"),
                        (F.lit(1.0) - F.try_divide(F.col("rows").cast("double"), F.col("a"))).alias("saving"))

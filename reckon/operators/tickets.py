@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reckon.functions.parse import day_of, is_serial, number_in_text, pad13, ticket_key, ticket_kind
 from reckon.functions.text import clean, is_blank, strip
-from reckon.operators.frames import attach_totals, share
+from reckon.operators.frames import attach_totals, count_values, share
 from reckon.operators.headers import file_flags
 from reckon.operators.joins import lookup_join
 
@@ -488,24 +488,30 @@ def amount_fill(tickets: DataFrame, headers: DataFrame, aliases: DataFrame) -> D
 def profile_columns(tickets: DataFrame, k: int = 6) -> DataFrame:
     """Per file and column: fill, numeric range and commonest text values; sensitive columns give counts only.
 
-    Rows are first counted per distinct (file, column, value), so the text
-    parsing runs once per distinct value instead of once per cell.
+    Number columns are summed up directly.  Text is first counted per distinct
+    (file, column, value), so it is parsed once per distinct value.
     """
     types = dict(tickets.dtypes)
-    items = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("v"),
-                      F.lit(types[c] != "string").alias("is_num")) for c in TICKET_COLUMNS]
-    per_val = (tickets.select("source_file", F.explode(F.array(*items)).alias("x"))
-               .groupBy("source_file", "x.column", "x.v", "x.is_num").agg(F.count(F.lit(1)).alias("n")))
-    filled = F.col("v").isNotNull() & (F.col("is_num") | ~is_blank("v"))
-    num = F.when(F.col("is_num"), F.col("v").cast("double")).when(filled, number_in_text("v"))
-    vals = per_val.select("source_file", "column", "v", "n", filled.alias("filled"), num.alias("num"))
+    texts = [c for c in TICKET_COLUMNS if types[c] == "string"]
+    numbers = [c for c in TICKET_COLUMNS if types[c] != "string"]
+    stats = ["filled", "min", "max", "mean"]
+    direct = (tickets.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), *[
+        f(F.col(c).cast("double")).alias(f"{c}__{s}")
+        for c in numbers for s, f in zip(stats, (F.count, F.min, F.max, F.avg), strict=True)])
+        .select("source_file", "rows", F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column"), *[F.col(f"{c}__{s}").alias(s) for s in stats]) for c in numbers])))
+        .select("source_file", "column", "rows", "filled", F.col("filled").alias("numeric"), "min", "max", "mean",
+                F.lit(0).cast("bigint").alias("distinct_text")))
+    filled = ~is_blank("v")
+    vals = count_values(tickets, "source_file", texts).withColumnRenamed("value", "v").select(
+        "source_file", "column", "v", "n", filled.alias("filled"), F.when(filled, number_in_text("v")).alias("num"))
     vals = vals.withColumn("txt", F.when(F.col("filled") & F.col("num").isNull(), F.col("v")))
     g = vals.groupBy("source_file", "column").agg(
         F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("filled"), F.col("n"))), F.lit(0)).alias("filled"),
         F.coalesce(F.sum(F.when(F.col("num").isNotNull(), F.col("n"))), F.lit(0)).alias("numeric"),
         F.min("num").alias("min"), F.max("num").alias("max"),
         (F.sum(F.col("num") * F.col("n")) / F.sum(F.when(F.col("num").isNotNull(), F.col("n")))).alias("mean"),
-        F.count("txt").alias("distinct_text"))
+        F.count("txt").alias("distinct_text")).unionByName(direct)
     # Rank with non-text values last and filter after the window: a filter on
     # the text alone would be pushed below the shared aggregate and re-parse
     # every cell in a second pass.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reckon.operators.aggregate import (BEVERAGE_CATEGORIES, DELIVERY, DINE_IN, KEY, MEASURES,
                                         SHEET_ROW_CAP, split_rollup, unpivot_periods, wide_column,
                                         wide_periods)
-from reckon.operators.frames import sum0
+from reckon.operators.frames import attach_totals, count_values, distinct_counts, sum0
 
 # Merchandise scope of the capacity check (lunch boxes, cups, clothing, bags,
 # coffee gear, home goods, other merchandise, store exclusives).
@@ -38,16 +38,23 @@ def row_total(wide: DataFrame, measure: str, null_if_empty: bool = False) -> Col
 
 
 def category_inventory(wide: DataFrame) -> DataFrame:
-    """Per category and overall: rows, distinct stores/codes/names, measure totals, blank-key rows."""
+    """Per category and overall: rows, distinct stores/codes/names, measure totals, blank-key rows.
+
+    The overall row is made from the results per category.
+    """
     blank_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in KEY])
-    rows = wide.select(*KEY, *[row_total(wide, m).alias(m) for m in MEASURES], blank_key.alias("bk"))
-    scoped = rows.select("*", F.explode(F.array(
-        F.struct(F.lit("category").alias("level"), F.col("category").alias("cat")),
-        F.struct(F.lit("overall").alias("level"), F.lit(None).cast("string").alias("cat")))).alias("s"))
-    return scoped.groupBy(F.col("s.level").alias("level"), F.col("s.cat").alias("category")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("store_code").alias("stores"),
-        F.count_distinct("product_code").alias("codes"), F.count_distinct("product_name").alias("names"),
-        *[F.sum(m).alias(m) for m in MEASURES], F.count_if("bk").alias("blank_key_rows"))
+    sums = (wide.select("category", *[row_total(wide, m).alias(m) for m in MEASURES], blank_key.alias("bk"))
+            .groupBy("category").agg(F.count(F.lit(1)).alias("rows"), *[sum0(m).alias(m) for m in MEASURES],
+                                     F.count_if("bk").alias("blank_key_rows")))
+    names = {"store_code": "stores", "product_code": "codes", "product_name": "names"}
+    values = count_values(wide.withColumnRenamed("category", "of"), "of", names)
+    per = sums.join(values.groupBy("of").agg(*distinct_counts(names)), F.col("category").eqNullSafe(F.col("of")))
+    every = sums.groupBy(F.lit("overall").alias("level")).agg(
+        F.sum("rows").alias("rows"), *[sum0(m).alias(m) for m in MEASURES], F.sum("blank_key_rows").alias("blank_key_rows"))
+    overall = attach_totals(every, values.select("column", "value").distinct().agg(*distinct_counts(names)))
+    out = ["level", "category", "rows", *names.values(), *MEASURES, "blank_key_rows"]
+    return (per.withColumn("level", F.lit("category")).select(*out)
+            .unionByName(overall.withColumn("category", F.lit(None).cast("string")).select(*out)))
 
 
 def long_summary(wide: DataFrame) -> DataFrame:

@@ -36,6 +36,16 @@ def test_monthly_aggregate_prunes_columns_and_broadcasts_the_map(spark, sf001):
     assert "BroadcastHashJoin" in plan
 
 
+@pytest.mark.parametrize("job", ["key_cardinality", "grain_by_period", "category_inventory"])
+def test_distinct_counts_do_not_repeat_rows(spark, sf001, job):
+    plan = plan_of(getattr(sales, job)(spark, sf001))
+    assert "Expand" not in plan and "Generate" not in plan
+
+
+def test_compared_groupings_are_counted_step_by_step(spark, sf001):
+    assert "Expand" not in plan_of(sales.compare_groupings(spark, sf001))
+
+
 def _jobs():
     out = []
     for m in ("sales", "tickets", "ingest"):
