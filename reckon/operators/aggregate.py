@@ -187,9 +187,15 @@ def fact_sales(aggregate: DataFrame) -> DataFrame:
 
 
 def product_dimension(aggregate: DataFrame) -> DataFrame:
-    """One row per product code with its name and category."""
+    """One row per product code with its name and category.
+
+    ``ambiguous`` marks codes with more than one of either (NULL counts as
+    empty text); while there are any, the dimension must not be delivered.
+    """
+    several = [F.min(F.coalesce(c, F.lit(""))) != F.max(F.coalesce(c, F.lit(""))) for c in ("product_name", "category")]
     return aggregate.groupBy("product_code").agg(
-        F.max("product_name").alias("product_name"), F.max("category").alias("category"))
+        F.max("product_name").alias("product_name"), F.max("category").alias("category"),
+        (several[0] | several[1]).alias("ambiguous"))
 
 
 def dimension_conflicts(aggregate: DataFrame) -> DataFrame:

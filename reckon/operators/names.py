@@ -215,7 +215,7 @@ def name_review(detail: DataFrame) -> DataFrame:
         F.sum("n").alias("rows"),
         F.count_distinct("period").alias("months"),
         F.min("period").alias("first_period"), F.max("period").alias("last_period"),
-        F.sum("net_part").alias("net"))
+        sum0("net_part").alias("net"))
     g = g.select("*", *_name_columns())
     status = (F.when(F.col("source") == "none", "no_name")
               .when(F.col("source") == "system_name", "system_fallback")
@@ -233,4 +233,4 @@ def review_queue(review: DataFrame) -> DataFrame:
 
 def status_totals(review: DataFrame) -> DataFrame:
     """Codes and net per naming status."""
-    return review.groupBy("status").agg(F.count(F.lit(1)).alias("codes"), F.sum("net").alias("net"))
+    return review.groupBy("status").agg(F.count(F.lit(1)).alias("codes"), sum0("net").alias("net"))

@@ -210,7 +210,7 @@ def id_format_profile(tickets: DataFrame) -> DataFrame:
 
 
 def check_digit_rates(tickets: DataFrame) -> DataFrame:
-    """Pass rates of five check-digit rules on 13-digit and on zero-padded ids."""
+    """Pass rates of five check-digit rules on 13-digit and on zero-padded ids; without such ids, counts are 0."""
     t = strip("tkt_num")
     pop = (F.when(t.rlike(r"\A[0-9]{13}\z"), F.lit("width13"))
            .when(t.rlike(r"\A[0-9]{1,12}\z"), F.lit("padded")))
@@ -223,8 +223,10 @@ def check_digit_rates(tickets: DataFrame) -> DataFrame:
     rules = {"r1": F.pmod(num(1, 12), F.lit(7)) == d13, "r2": F.pmod(num(4, 12), F.lit(7)) == d13,
              "r3": F.pmod(num(4, 13), F.lit(7)) == 0, "r4": F.pmod(num(1, 13), F.lit(7)) == 0,
              "r5": F.pmod(num(1, 12), F.lit(11)) == d13}
-    g = ids.groupBy("population").agg(F.count(F.lit(1)).alias("checked"),
-                                      *[F.count_if(c).alias(r) for r, c in rules.items()])
+    found = ids.groupBy("population").agg(F.count(F.lit(1)).alias("checked"),
+                                          *[F.count_if(c).alias(r) for r, c in rules.items()])
+    both = tickets.sparkSession.createDataFrame([("width13",), ("padded",)], "population string")
+    g = both.join(found, "population", "left").fillna(0, ["checked", *rules])
     long = g.select("population", "checked", F.explode(F.array(*[
         F.struct(F.lit(r).alias("rule"), F.col(r).alias("passed")) for r in rules])).alias("x"))
     long = long.select("population", "x.rule", "checked", "x.passed",
@@ -405,6 +407,7 @@ def route_overlap(tickets: DataFrame) -> DataFrame:
 
 
 def format_match_loss(tickets: DataFrame) -> DataFrame:
+    """Tickets that every two folders share, and those that they never write at the same width."""
     t = strip("tkt_num")
     d = tickets.where(t.rlike(r"\A[0-9]+\z")).select(
         "folder", F.regexp_replace(t, r"\A0+", "").alias("k0"), (F.char_length(t) == 13).alias("is13"))
@@ -419,7 +422,7 @@ def format_match_loss(tickets: DataFrame) -> DataFrame:
         .alias("p")).select("p.*")
     g = pairs.groupBy("folder_a", "folder_b").agg(F.count(F.lit(1)).alias("shared"),
                                                  F.count_if("same").alias("same_class"))
-    all_pairs = _all_folder_pairs(d)
+    all_pairs = _all_folder_pairs(tickets)
     ma = mixed.select(F.col("folder").alias("folder_a"), F.col("mixed").alias("mixed_a"))
     mb = mixed.select(F.col("folder").alias("folder_b"), F.col("mixed").alias("mixed_b"))
     j = all_pairs.join(g, ["folder_a", "folder_b"], "left").join(ma, "folder_a", "left").join(mb, "folder_b", "left")

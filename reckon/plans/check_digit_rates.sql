@@ -5,12 +5,12 @@ WITH ids AS (
   SELECT population, CAST(substr(d, 1, 12) AS BIGINT) AS a112, CAST(substr(d, 4, 9) AS BIGINT) AS a412, CAST(substr(d, 4, 10) AS BIGINT) AS a413,
     CAST(d AS BIGINT) AS a113, CAST(substr(d, 13, 1) AS BIGINT) AS d13 FROM ids WHERE population IS NOT NULL
 ), g AS (
-  SELECT population, count(*) AS checked, count(*) FILTER (WHERE a112 % 7 = d13) AS r1, count(*) FILTER (WHERE a412 % 7 = d13) AS r2,
+  SELECT population, count(d13) AS checked, count(*) FILTER (WHERE a112 % 7 = d13) AS r1, count(*) FILTER (WHERE a412 % 7 = d13) AS r2,
     count(*) FILTER (WHERE a413 % 7 = 0) AS r3, count(*) FILTER (WHERE a113 % 7 = 0) AS r4, count(*) FILTER (WHERE a112 % 11 = d13) AS r5
-  FROM n GROUP BY population
+  FROM (VALUES ('width13'), ('padded')) p(population) LEFT JOIN n USING (population) GROUP BY population
 ), l AS (
   SELECT population, 'r1' AS rule, checked, r1 AS passed FROM g UNION ALL SELECT population, 'r2', checked, r2 FROM g
   UNION ALL SELECT population, 'r3', checked, r3 FROM g UNION ALL SELECT population, 'r4', checked, r4 FROM g UNION ALL SELECT population, 'r5', checked, r5 FROM g
-), best AS (SELECT max(passed / checked) AS b FROM l WHERE population = 'width13')
-SELECT population, rule, checked::BIGINT AS checked, passed::BIGINT AS passed, passed / checked AS rate,
+), best AS (SELECT max(passed / nullif(checked, 0)) AS b FROM l WHERE population = 'width13')
+SELECT population, rule, checked::BIGINT AS checked, passed::BIGINT AS passed, passed / nullif(checked, 0) AS rate,
   CASE WHEN best.b > 0.95 THEN 'holds' WHEN best.b < 0.5 THEN 'fails' ELSE 'unclear' END AS verdict FROM l, best

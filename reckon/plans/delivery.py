@@ -64,7 +64,7 @@ def run_star_schema(detail: DataFrame, channel_map: DataFrame, out_dir: str) ->
                                        fact.withColumn("detail_rows", F.lit(1)))
     reconcile.require(check.where(F.col("measure") != "rows"), "fact totals")
     write_table(fact, f"{out_dir}/fact_sales")
-    write_table(agg.product_dimension(aggregate), f"{out_dir}/dim_product")
+    write_table(agg.product_dimension(aggregate).drop("ambiguous"), f"{out_dir}/dim_product")
     write_table(names.latest_attributes(detail), f"{out_dir}/dim_store")
     write_table(agg.date_dimension(detail), f"{out_dir}/dim_date")
     return report

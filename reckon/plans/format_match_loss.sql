@@ -2,7 +2,7 @@ WITH d AS (
   SELECT folder, CASE WHEN regexp_replace(regexp_replace(tkt_num, '\A[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '', 'g'), '^0+', '') = '' THEN '0' ELSE regexp_replace(regexp_replace(tkt_num, '\A[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '', 'g'), '^0+', '') END AS k, length(regexp_replace(tkt_num, '\A[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '', 'g')) = 13 AS is13
   FROM tickets WHERE regexp_full_match(regexp_replace(tkt_num, '\A[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+\z', '', 'g'), '[0-9]+')
 ), p AS (SELECT folder, k, bool_or(is13) AS c13, bool_or(NOT is13) AS co FROM d GROUP BY ALL),
-pairs AS (SELECT a.folder AS folder_a, b.folder AS folder_b FROM (SELECT DISTINCT folder FROM d) a, (SELECT DISTINCT folder FROM d) b WHERE a.folder < b.folder),
+pairs AS (SELECT a.folder AS folder_a, b.folder AS folder_b FROM (SELECT DISTINCT folder FROM tickets) a, (SELECT DISTINCT folder FROM tickets) b WHERE a.folder < b.folder),
 s AS (
   SELECT a.folder AS folder_a, b.folder AS folder_b, count(*) AS shared, count(*) FILTER (WHERE (a.c13 AND b.c13) OR (a.co AND b.co)) AS same_class
   FROM p a JOIN p b ON a.k = b.k AND a.folder < b.folder GROUP BY ALL
