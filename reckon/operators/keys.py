@@ -228,7 +228,7 @@ def long_tail(detail: DataFrame) -> DataFrame:
     """Keys and net per activity bucket (1, 2-3, 4-6, 7-12, 13+ months), empty buckets included."""
     per = _per_key_activity(detail)
     hist = per.groupBy(_bucket_of(F.col("active")).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("keys"), F.sum("net").alias("net"))
+        F.count(F.lit(1)).alias("keys"), sum0("net").alias("net"))
     allb = _bucket_table(detail.sparkSession).join(hist, "bucket", "left")
     tot = Window.partitionBy()
     keys = F.coalesce("keys", F.lit(0))
@@ -241,7 +241,7 @@ def long_tail(detail: DataFrame) -> DataFrame:
 def retention_curve(detail: DataFrame, cap: int = SHEET_ROW_CAP) -> DataFrame:
     """For each non-empty bucket's smallest activity n: keys and net kept by 'active >= n'."""
     per = _per_key_activity(detail)
-    by_active = per.groupBy("active").agg(F.count(F.lit(1)).alias("keys"), F.sum("net").alias("net"))
+    by_active = per.groupBy("active").agg(F.count(F.lit(1)).alias("keys"), sum0("net").alias("net"))
     tail = Window.orderBy(F.desc("active")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.partitionBy()
     cum = by_active.select(

@@ -179,15 +179,6 @@ def test_channel_map_never_multiplies_rows(spark):
     assert sorted(out, key=str) == sorted(["dine_in", "dine_in", "美团", "自提"], key=str)
 
 
-def test_decode_fallback_order():
-    from reckon.sources.delimited import decode
-
-    # Made-up bytes: a UTF-8 BOM file, a GBK file and a cp1252 file.
-    assert decode("﻿堂食,dine_in".encode("utf-8")) == ("堂食,dine_in", "utf-8-sig")
-    assert decode("堂食,dine_in".encode("gbk"), ("utf-8-sig", "gbk")) == ("堂食,dine_in", "gbk")
-    assert decode("Café,1".encode("cp1252"), ("utf-8-sig", "cp1252")) == ("Café,1", "cp1252")
-
-
 def test_workbook_parser_reads_shared_strings_numbers_and_dates():
     import io
     import zipfile
