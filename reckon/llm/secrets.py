@@ -40,8 +40,13 @@ def _hits(text: Column, number: int, pattern: str, group: int) -> Column:
 
 
 def _live_looking(secret: Column) -> Column:
-    """Random keys use many different characters and do not call themselves examples."""
-    return ((F.size(F.array_distinct(F.split(secret, ""))) >= 8)
+    """Whether a secret neither calls itself an example nor only repeats a few characters.
+
+    Filler such as ``xxxxxxxx`` has at most one different character in four.
+    Long keys may be written in few symbols, so more than four are always enough.
+    """
+    different = F.size(F.array_distinct(F.split(secret, "")))
+    return ((different > F.least(F.length(secret) / 4, F.lit(4)))
             & ~secret.rlike("(?i)example|changeme|placeholder|your[_-]"))
 
 
@@ -52,8 +57,8 @@ def secret_spans(docs: DataFrame, repository: str = "source", owner: str = "sour
     Columns: ``doc_id``, ``text_key`` (hash of the text), ``kind``, ``start``
     and ``end`` in characters, ``secret_sha256``, ``n_repositories`` and
     ``n_owners`` holding that secret anywhere in the corpus, and ``verdict``:
-    ``example`` if at least ``example_owners`` owners have it or it does not
-    look random, else ``live``.  Opaque tokens are kept only when live and
+    ``example`` if at least ``example_owners`` owners have it or it is plain
+    filler or a placeholder, else ``live``.  Opaque tokens are kept only when live and
     clear of other spans.
 
     A NULL text holds nothing; a NULL repository or owner counts as one of its
@@ -79,7 +84,7 @@ def secret_spans(docs: DataFrame, repository: str = "source", owner: str = "sour
               .withColumn("start", F.col("end") - F.col("width"))
               .where((F.length("secret") >= least) & (~opaque | mixed))
               .select(*row, "repository", "owner", "kind", "start", "end",
-                      F.sha2("secret", 256).alias("secret_sha256"), _live_looking(F.col("secret")).alias("random"))
+                      F.sha2("secret", 256).alias("secret_sha256"), _live_looking(F.col("secret")).alias("genuine"))
               .distinct())
 
     holders = (placed.select("secret_sha256", "repository", "owner").distinct()
@@ -87,7 +92,7 @@ def secret_spans(docs: DataFrame, repository: str = "source", owner: str = "sour
                .agg(F.count_distinct("repository").alias("n_repositories"),
                     F.count_distinct("owner").alias("n_owners")))
     judged = (placed.drop("repository", "owner").distinct().join(holders, "secret_sha256")
-              .withColumn("verdict", F.when((F.col("n_owners") >= example_owners) | ~F.col("random"), "example")
+              .withColumn("verdict", F.when((F.col("n_owners") >= example_owners) | ~F.col("genuine"), "example")
                           .otherwise("live"))
               .where(~opaque | (F.col("verdict") == "live")))
 
