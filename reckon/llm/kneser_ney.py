@@ -1,74 +1,120 @@
 """Text quality as perplexity under an interpolated modified Kneser-Ney model.
 
-The model runs over characters, folded to 64 symbols: a small alphabet bounds
-its size for any corpus and meets no unknown words. Counts of all orders are
-Spark tables; joins with the counts of contexts and of shorter n-grams turn
-them into probabilities.
+The model runs over characters as they are written, so it meets no unknown
+words. Counts and probabilities of all orders are Spark tables, which grow
+with the corpus. Documents travel in blocks: each block asks the tables for
+the probability of its different n-grams and gets the answers back, so that
+neither a task nor Spark's driver ever holds the model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from reckon.llm.staging import stage
 
-ORDER, BITS = 4, 6
-SYMBOLS = 1 << BITS
-# Characters counted or scored at once.
-BLOCK = 1 << 22
-
-
-@lru_cache(maxsize=1)
-def _symbols() -> np.ndarray:
-    """Symbol of every code point: 0 white space, 1-26 letters, 27 digits, 28-39 other ASCII, 40-63 the rest."""
-    points = np.arange(0x110000)
-    table = np.where(points < 128, 28 + points % 12, 40 + points % 24)
-    table[[i for i in range(0x110000) if chr(i).isspace()]] = 0
-    for first, last, symbol in (("A", "Z", 1), ("a", "z", 1)):
-        table[ord(first):ord(last) + 1] = symbol + np.arange(26)
-    table[ord("0"):ord("9") + 1] = 27
-    return table.astype(np.uint32)
-
-
-def ngrams(text: str | None) -> Iterator[np.ndarray]:
-    """The n-gram ending at each character, as an integer, in blocks; the text is preceded by white space."""
-    before = np.zeros(ORDER - 1, np.uint32)
-    text = text or ""
-    for i in range(0, len(text), BLOCK):
-        points = np.frombuffer(text[i:i + BLOCK].encode("utf-32-le", "surrogatepass"), "<u4")
-        symbols = np.concatenate([before, _symbols()[points]])
-        n = len(points)
-        yield sum(symbols[k:k + n] << np.uint32(BITS * (ORDER - 1 - k)) for k in range(ORDER))
-        before = symbols[-(ORDER - 1):]
-
-
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``gram`` and its number ``n`` in every ``text`` of ``docs``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted(blocks: list[np.ndarray]) -> pa.RecordBatch:
-            grams, n = np.unique(np.concatenate(blocks), return_counts=True)
-            return pa.record_batch([pa.array(grams.astype(np.int64)), pa.array(n)], ["gram", "n"])
+ORDER = 5
+# Every code point has a probability, seen or not, and takes so many bytes in an n-gram.
+CODE_POINTS, WIDTH = 0x110000, 3
+# Characters in a block of documents; a longer document is a block of its own.
+BLOCK = 1 << 23
+# Unseen trusted documents from which a language has a threshold of its own.
+FEW = 20
+# Odd factors that turn an n-gram into one number, by which a block tells its n-grams apart.
+FACTORS = np.random.default_rng(0).integers(0, 1 << 63, ORDER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-        blocks, size = [], 0
-        for batch in batches:
-            for text in batch.column("text"):
-                for grams in ngrams(text.as_py()):
-                    blocks.append(grams)
-                    size += len(grams)
-                    if size >= BLOCK:
-                        yield counted(blocks)
-                        blocks, size = [], 0
-        if blocks:
-            yield counted(blocks)
 
-    return docs.select("text").mapInArrow(run, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different n-grams of ``texts`` as rows of code points, which of them ends at each character, and text lengths.
+
+    Every text is preceded by spaces.
+    """
+    lengths = np.array([len(t or "") for t in texts], np.int64)
+    if not lengths.sum():
+        return np.empty((0, ORDER), np.uint32), np.empty(0, np.int32), lengths
+    before = " " * (ORDER - 1)
+    points = np.frombuffer("".join(before + t for t in texts if t).encode("utf-32-le", "surrogatepass"), "<u4")
+    n = len(points) - ORDER + 1
+    keys = np.zeros(n, np.uint64)
+    for k, factor in enumerate(FACTORS):
+        keys += points[k:k + n] * factor
+    inside = np.ones(n, bool)
+    following = np.cumsum(lengths[lengths > 0] + ORDER - 1)[:-1]
+    for k in range(1, ORDER):
+        inside[following - k] = False  # these would span two texts
+    found = pa.array(keys[inside]).dictionary_encode()
+    which = found.indices.to_numpy()
+    place = np.empty(len(found.dictionary), np.int64)
+    place[which] = np.flatnonzero(inside)
+    return np.lib.stride_tricks.sliding_window_view(points, ORDER)[place], which, lengths
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables of about ``BLOCK`` characters of text."""
+    held, size = [], 0
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK - size, "right")))
+            held.append(batch.slice(start, stop - start))
+            size += ends[stop - 1] - before
+            if stop < batch.num_rows or size >= BLOCK:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+            start = stop
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def pack(docs: DataFrame) -> DataFrame:
+    """Blocks of ``docs``, which have a ``text`` and the flag ``learn``.
+
+    One row of each ``block`` holds its documents, ``packed``. The others list
+    its different n-grams: number ``at``, ``gram``, and how often it stands in
+    texts to learn from, ``n``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["block", "at", "gram", "n", "packed"]
+        for i, table in enumerate(_blocks(batches)):
+            block = (TaskContext.get().partitionId() << 32) + i
+            sink = pa.BufferOutputStream()
+            kept = table.drop_columns("learn")
+            with pa.ipc.new_stream(sink, kept.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(kept.combine_chunks())
+            yield pa.record_batch([pa.array([block]), pa.array([None], pa.int32()), pa.array([None], pa.binary()),
+                                   pa.array([None], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names)
+            grams, which, lengths = ngrams(table["text"].to_pylist())
+            learn = np.repeat(table["learn"].to_numpy(), lengths)
+            n = np.bincount(which[learn], minlength=len(grams))
+            size = ORDER * WIDTH
+            data = np.ascontiguousarray(grams, "<u4").view(np.uint8).reshape(-1, 4)[:, :WIDTH].tobytes()
+            places = np.arange(0, len(data) + 1, size, dtype=np.int32)
+            yield pa.record_batch([
+                pa.array(np.full(len(grams), block)), pa.array(np.arange(len(grams), dtype=np.int32)),
+                pa.Array.from_buffers(pa.binary(), len(grams), [None, pa.py_buffer(places), pa.py_buffer(data)]),
+                pa.array(n.astype(np.int64)), pa.nulls(len(grams), pa.binary())], names)
+
+    return docs.mapInArrow(run, "block bigint, at int, gram binary, n bigint, packed binary")
+
+
+def _context(order: int) -> Column:
+    """All characters of an n-gram but the last."""
+    return F.substring("gram", 1, WIDTH * (order - 1))
+
+
+def _suffix(order: int) -> Column:
+    """All characters of an n-gram but the first."""
+    return F.substring("gram", WIDTH + 1, WIDTH * (order - 1))
 
 
 def _probabilities(counts: DataFrame, order: int, shorter: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -78,61 +124,75 @@ def _probabilities(counts: DataFrame, order: int, shorter: DataFrame | None) ->
     y = n1 / (n1 + 2 * n2)
     discounts = [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.1) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
     discount = F.element_at(F.array(*map(F.lit, discounts)), F.least("n", F.lit(3)).cast("int"))
-    discounted = counts.withColumn("context", F.shiftright("gram", BITS)).withColumn("off", discount)
-    contexts = discounted.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("rest"))
+    discounted = counts.withColumn("context", _context(order)).withColumn("off", discount)
+    contexts = stage(discounted.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("rest")),
+                     "contexts")
     joined = discounted.join(contexts, "context")
     if shorter is None:
-        below = F.lit(1 / SYMBOLS)
+        below = F.lit(1 / CODE_POINTS)
     else:
-        mask = (1 << BITS * (order - 1)) - 1
-        joined = joined.withColumn("suffix", F.col("gram").bitwiseAND(F.lit(mask))).join(
+        joined = joined.withColumn("suffix", _suffix(order)).join(
             shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("below")), "suffix")
         below = F.col("below")
     seen = joined.select("gram", ((F.col("n") - F.col("off")) / F.col("total") + F.col("rest") * below).alias("p"))
-    return seen, contexts.select("context", "rest")
+    return stage(seen, "probabilities"), contexts.select("context", "rest")
 
 
-def train(docs: DataFrame) -> np.ndarray:
-    """Negative log probability of every possible n-gram's last symbol after the others.
+def train(blocks: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """For each order from 1, the seen n-grams with their ``p`` and the contexts with their ``rest``.
 
     The highest order uses plain counts, each shorter one the number of
-    different symbols seen before its n-grams. Without any text all symbols
-    are equally likely.
+    different characters seen before its n-grams.
     """
-    counts = [stage(count_ngrams(docs), "ngrams")]
-    for order in range(ORDER - 1, 0, -1):
-        shorter = F.col("gram").bitwiseAND(F.lit((1 << BITS * order) - 1)).alias("gram")
-        counts.append(stage(counts[-1].select(shorter).groupBy("gram").agg(F.count("*").alias("n")), "ngrams"))
-    p, shorter = np.full(1, 1 / SYMBOLS), None
+    counts = [stage(blocks.where(F.col("n") > 0).groupBy("gram").agg(F.sum("n").alias("n")), "ngrams")]
+    for order in range(ORDER, 1, -1):
+        counts.append(stage(counts[-1].select(_suffix(order).alias("gram")).groupBy("gram").agg(F.count("*").alias("n")),
+                            "ngrams"))
+    model: list[tuple[DataFrame, DataFrame]] = []
     for order, table in enumerate(reversed(counts), 1):
-        seen, contexts = _probabilities(table, order, shorter)
-        shorter = stage(seen, "probabilities")
-        # At most SYMBOLS ** ORDER rows, whatever the corpus.
-        known, weights = shorter.toArrow(), contexts.toArrow()
-        rest = np.ones(SYMBOLS ** (order - 1))
-        rest[weights["context"].to_numpy()] = weights["rest"].to_numpy()
-        last = np.tile(p, SYMBOLS) if order > 1 else np.repeat(p, SYMBOLS)
-        p = last * np.repeat(rest, SYMBOLS)
-        p[known["gram"].to_numpy()] = known["p"].to_numpy()
-    return -np.log(p).astype(np.float32)
-
-
-def with_perplexity(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """``docs`` with the ``perplexity`` of each ``text`` per character; NULL for an empty or NULL text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # SYMBOLS ** ORDER numbers of four bytes
+        model.append(_probabilities(table, order, model[-1][0] if model else None))
+    return model
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for text in batch.column("text"):
-                total, n = 0.0, 0
-                for grams in ngrams(text.as_py()):
-                    total += float(shared.value[grams].sum(dtype=np.float64))
-                    n += len(grams)
-                found.append(float(np.exp(total / n)) if n else None)
-            yield pa.record_batch([*batch.columns, pa.array(found, pa.float64())], [*batch.schema.names, "perplexity"])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("perplexity", DoubleType())]))
+def look_up(grams: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """``gram`` and the probability ``p`` of its last character after the others, for different n-grams of the top order.
+
+    What was never seen takes the probability of its suffix, by the weight that its context leaves.
+    """
+    order, (seen, contexts) = len(model), model[-1]
+    asked = grams.withColumn("context", _context(order)).withColumn("suffix", _suffix(order))
+    joined = asked.join(seen, "gram", "left").join(contexts, "context", "left")
+    below = F.lit(1 / CODE_POINTS)
+    if order > 1:
+        shorter = look_up(grams.select(_suffix(order).alias("gram")).distinct(), model[:-1])
+        joined = joined.join(shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("below")), "suffix")
+        below = F.col("below")
+    return joined.select("gram", F.coalesce("p", F.coalesce("rest", F.lit(1.0)) * below).alias("p"))
+
+
+def with_perplexity(docs: DataFrame) -> DataFrame:
+    """``docs`` with the ``perplexity`` of each ``text`` per character instead of the text; NULL for an empty or NULL text.
+
+    The model learns from the texts flagged ``learn``. Without any, all characters are equally likely.
+    """
+    blocks = stage(pack(docs), "text-blocks")
+    asked = blocks.where(F.col("gram").isNotNull()).select("block", "at", "gram")
+    costs = look_up(stage(asked.select("gram").distinct(), "ngrams"), train(blocks))
+    answers = asked.join(costs, "gram").select(F.col("block").alias("to"), "at", (-F.log("p")).cast("float").alias("cost"))
+    fields = [f for f in docs.schema.fields if f.name not in ("text", "learn")]
+
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = pa.ipc.open_stream(block["packed"][0].as_buffer()).read_all()
+        cost = np.empty(len(answers))
+        cost[answers["at"].to_numpy()] = answers["cost"].to_numpy()
+        _, which, lengths = ngrams(docs["text"].to_pylist())
+        sums = np.diff(np.concatenate([[0.0], np.cumsum(cost[which])])[np.concatenate([[0], np.cumsum(lengths)])])
+        found = pa.array(np.exp(sums / np.maximum(lengths, 1)), mask=lengths == 0)
+        return docs.select([f.name for f in fields]).append_column("perplexity", found)
+
+    return (blocks.where(F.col("packed").isNotNull()).select("block", "packed").groupBy("block")
+            .cogroup(answers.groupBy("to"))
+            .applyInArrow(run, StructType([*fields, StructField("perplexity", DoubleType())])))
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995) -> DataFrame:
@@ -143,23 +203,27 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995)
     seen, set the thresholds. A language's threshold is the ``quantile`` of
     their perplexity in it, or its median times what that quantile is to the
     median over all languages if that is more, since a few documents say
-    little about a tail. Languages without any take the overall quantile.
+    little about a tail. Where fewer than ``FEW`` of them are in a language, not
+    even their median is sure, and the threshold is the overall quantile at least.
     Texts above the threshold go; empty and NULL texts have no perplexity and
     go too.
     """
     trusted = trusted.select("doc_id").distinct()
     unseen = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     # The trusted documents grow with the corpus, so their list is never broadcast.
-    model = train(docs.join(trusted.where(~unseen).hint("merge"), "doc_id", "left_semi"))
-    scored = stage(with_perplexity(docs.select("doc_id", "lang", "text"), model).drop("text")
+    taught = trusted.where(~unseen).withColumn("taught", F.lit(True)).hint("merge")
+    flagged = docs.select("doc_id", "lang", "text").join(taught, "doc_id", "left")
+    scored = stage(with_perplexity(flagged.select("doc_id", "lang", "text", F.col("taught").isNotNull().alias("learn")))
                    .withColumn("language", F.coalesce("lang", F.lit(""))), "perplexity")
     good = scored.join(trusted.where(unseen), "doc_id", "left_semi")
     at = lambda value, share: F.percentile_approx(value, F.lit(share), F.lit(10_000))
-    own = good.groupBy("language").agg(at("perplexity", quantile).alias("own"), at("perplexity", 0.5).alias("median"))
+    own = good.groupBy("language").agg(at("perplexity", quantile).alias("own"), at("perplexity", 0.5).alias("median"),
+                                         F.count("*").alias("met"))
     own = F.broadcast(own)  # one row per language
     overall = good.join(own, "language").agg(at("perplexity", quantile).alias("overall"),
                                              at(F.col("perplexity") / F.col("median"), quantile).alias("tail"))
     judged = scored.join(own, "language", "left").crossJoin(overall)  # one row
-    threshold = F.coalesce(F.greatest("own", F.col("median") * F.col("tail")), F.col("overall"))
+    few = F.coalesce(F.col("met"), F.lit(0)) < FEW
+    threshold = F.greatest("own", F.col("median") * F.col("tail"), F.when(few, F.col("overall")))
     return judged.select("doc_id", "lang", "perplexity", threshold.alias("threshold"),
                          F.coalesce(F.col("perplexity") <= threshold, F.col("perplexity").isNotNull()).alias("keep"))
