@@ -74,19 +74,21 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fingerprint_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every text and of an edited copy whose second half comes from the next document."""
+    def marked(docs: DataFrame, text: str, name: str) -> DataFrame:
+        return (syncmers.with_anchors(docs, text, "anchors").withColumn(f"{name}print", syncmers.fingerprint("anchors"))
+                .withColumn(f"{name}links", syncmers.links("anchors")).drop("anchors"))
+
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = (syncmers.with_anchors(docs, "text", "anchors").withColumn("print", syncmers.fingerprint("anchors"))
-              .drop("anchors"))
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", 1, n - half), F.substring("next_text", 1, half))
-    both = syncmers.with_anchors(syncmers.with_next(marked, ["text", "print"]).withColumn("edited", edited),
-                                 "edited", "anchors").withColumn("edited_print", syncmers.fingerprint("anchors"))
+    followed = syncmers.with_next(docs, ["text", "links"], lambda d: marked(d, "text", ""))
+    both = marked(followed.withColumn("edited", edited), "edited", "edited_")
     shown = lambda c: F.array_join(F.transform(c, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
     return both.select("doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                        shown("print").alias("fingerprint"), shown("edited_print").alias("edited_fingerprint"),
-                       syncmers.likeness("print", "edited_print").alias("near_edited"),
-                       syncmers.likeness("print", "next_print").alias("near_next"))
+                       syncmers.likeness("links", "edited_links").alias("near_edited"),
+                       syncmers.likeness("links", "next_links").alias("near_next"))
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

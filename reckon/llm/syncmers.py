@@ -8,12 +8,14 @@ the text and copied passages keep theirs, at shifted positions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LONG, SHORT = 5, 2
 INNER = LONG - SHORT + 1
-# Anchors that a fingerprint keeps: those with the least hashes.
+# Anchors that a printed fingerprint keeps: those with the least hashes.
 KEPT = 64
 # Neighbouring documents are found within blocks of ids; so many documents make one, up to so many blocks.
 BLOCK_DOCS, BLOCKS = 2000, 100_000
@@ -40,22 +42,38 @@ def with_anchors(docs: DataFrame, text: str, name: str) -> DataFrame:
 
 
 def fingerprint(anchors: str) -> Column:
-    """The least distinct anchor hashes in order: equal for equal texts, whatever their length."""
+    """The least distinct anchor hashes in order, a short digest to print: equal for equal texts, whatever their length."""
     return F.slice(F.array_sort(F.array_distinct(F.transform(anchors, lambda a: a["anchor"]))), 1, KEPT)
 
 
+def links(anchors: str) -> Column:
+    """One hash for every anchor together with the next one and the distance to it; the last anchor stands alone."""
+    def link(anchor: Column, i: Column) -> Column:
+        after = F.get(anchors, i + 1)
+        return F.xxhash64(anchor["anchor"], after["anchor"], after["at"] - anchor["at"])
+
+    return F.transform(anchors, link)
+
+
 def likeness(a: str, b: str) -> Column:
-    """Estimated share of common anchors, 0 to 1, of the texts behind two fingerprints."""
-    least = F.slice(F.array_sort(F.array_union(a, b)), 1, KEPT)
-    return F.size(F.array_intersect(least, F.array_intersect(a, b))) / F.size(least)
+    """Share of common links, 0 to 1, among all different links of two texts.
+
+    Neighbouring anchors that both texts have at the same distance are common
+    at the same shift, so a copied passage counts wherever it stands, and the
+    same anchors in another order do not.
+    """
+    common = F.size(F.array_intersect(a, b))
+    return common / (F.size(F.array_distinct(a)) + F.size(F.array_distinct(b)) - common)
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], derive: Callable[[DataFrame], DataFrame] = lambda d: d) -> DataFrame:
     """``docs`` with ``next_<column>`` from the document with the next lower ``doc_id``, the last one's from the first.
 
     Ids are cut into blocks, and each block gets a copy of the document that
     follows it, so no step orders the whole corpus in one place. Documents
     without an id have no place in the order and are left out.
+    ``derive`` adds columns once the documents of a block have met, so that
+    those need not be moved.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
     least, most, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
@@ -66,8 +84,8 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     order = Window.orderBy("block")  # at most BLOCKS rows
     above = tops.select("top", F.coalesce(F.lead("block").over(order), F.first("block").over(order)).alias("block"))
     follows = docs.join(F.broadcast(above), docs.doc_id == above.top).drop("top")
-    placed = (docs.withColumn("block", block).withColumn("copy", F.lit(0))
-              .unionByName(follows.withColumn("copy", F.lit(1))))
+    placed = derive(docs.withColumn("block", block).withColumn("copy", F.lit(0))
+                    .unionByName(follows.withColumn("copy", F.lit(1))).repartition("block"))
     down = Window.partitionBy("block").orderBy("copy", F.desc("doc_id"))
     return (placed.withColumns({f"next_{c}": F.lead(c).over(down) for c in columns})
             .where(F.col("copy") == 0).drop("block", "copy"))
