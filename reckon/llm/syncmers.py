@@ -66,6 +66,20 @@ def likeness(a: str, b: str) -> Column:
     return common / (F.size(F.array_distinct(a)) + F.size(F.array_distinct(b)) - common)
 
 
+def block_of(docs: DataFrame) -> Column:
+    """Number of the block that a ``doc_id`` of ``docs`` belongs to; blocks hold about equally many documents."""
+    blocks = min(BLOCKS, docs.count() // BLOCK_DOCS)
+    if blocks < 2:
+        return F.lit(0)
+    shares = [k / blocks for k in range(1, blocks)]
+    cuts = sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 10 * blocks)).first()[0]))
+    listed = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
+    # Binary search for the number of cuts up to the id.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(listed, at + step - 1) <= F.col("doc_id"), at + step)
+                       .otherwise(at))
+
+
 def with_next(docs: DataFrame, columns: list[str], derive: Callable[[DataFrame], DataFrame] = lambda d: d) -> DataFrame:
     """``docs`` with ``next_<column>`` from the document with the next lower ``doc_id``, the last one's from the first.
 
@@ -76,10 +90,7 @@ def with_next(docs: DataFrame, columns: list[str], derive: Callable[[DataFrame],
     those need not be moved.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
-    least, most, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    blocks = max(1, min(BLOCKS, (n or 0) // BLOCK_DOCS))
-    width = max(1, -(-((most or 0) - (least or 0) + 1) // blocks))
-    block = F.floor((F.col("doc_id") - F.lit(least or 0)) / F.lit(width))
+    block = block_of(docs)
     tops = docs.select("doc_id", block.alias("block")).groupBy("block").agg(F.max("doc_id").alias("top"))
     order = Window.orderBy("block")  # at most BLOCKS rows
     above = tops.select("top", F.coalesce(F.lead("block").over(order), F.first("block").over(order)).alias("block"))
