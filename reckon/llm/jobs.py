@@ -73,7 +73,10 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprint_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of every text and of an edited copy whose second half comes from the next document."""
+    """Fingerprint of every text and of an edited copy whose second half comes from the next document.
+
+    A document without an id has no next one: what depends on it is NULL.
+    """
     def marked(docs: DataFrame, text: str, name: str) -> DataFrame:
         return (syncmers.with_anchors(docs, text, "anchors").withColumn(f"{name}print", syncmers.fingerprint("anchors"))
                 .withColumn(f"{name}links", syncmers.links("anchors")).drop("anchors"))
@@ -85,10 +88,11 @@ def fingerprint_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     followed = syncmers.with_next(docs, ["text", "links"], lambda d: marked(d, "text", ""))
     both = marked(followed.withColumn("edited", edited), "edited", "edited_")
     shown = lambda c: F.array_join(F.transform(c, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+    known = lambda c: F.when(F.col("edited").isNotNull(), c)
     return both.select("doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                       shown("print").alias("fingerprint"), shown("edited_print").alias("edited_fingerprint"),
-                       syncmers.likeness("links", "edited_links").alias("near_edited"),
-                       syncmers.likeness("links", "next_links").alias("near_next"))
+                       shown("print").alias("fingerprint"), known(shown("edited_print")).alias("edited_fingerprint"),
+                       known(syncmers.likeness("links", "edited_links")).alias("near_edited"),
+                       known(syncmers.likeness("links", "next_links")).alias("near_next"))
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

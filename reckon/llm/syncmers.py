@@ -85,11 +85,11 @@ def with_next(docs: DataFrame, columns: list[str], derive: Callable[[DataFrame],
 
     Ids are cut into blocks, and each block gets a copy of the document that
     follows it, so no step orders the whole corpus in one place. Documents
-    without an id have no place in the order and are left out.
+    without an id have no place in the order; their ``next_`` columns are NULL.
     ``derive`` adds columns once the documents of a block have met, so that
     those need not be moved.
     """
-    docs = docs.where(F.col("doc_id").isNotNull())
+    without_id, docs = docs.where(F.col("doc_id").isNull()), docs.where(F.col("doc_id").isNotNull())
     block = block_of(docs)
     tops = docs.select("doc_id", block.alias("block")).groupBy("block").agg(F.max("doc_id").alias("top"))
     order = Window.orderBy("block")  # at most BLOCKS rows
@@ -99,4 +99,5 @@ def with_next(docs: DataFrame, columns: list[str], derive: Callable[[DataFrame],
                     .unionByName(follows.withColumn("copy", F.lit(1))).repartition("block"))
     down = Window.partitionBy("block").orderBy("copy", F.desc("doc_id"))
     return (placed.withColumns({f"next_{c}": F.lead(c).over(down) for c in columns})
-            .where(F.col("copy") == 0).drop("block", "copy"))
+            .where(F.col("copy") == 0).drop("block", "copy")
+            .unionByName(derive(without_id), allowMissingColumns=True))
