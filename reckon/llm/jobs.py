@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.llm import kneser_ney, language, packing, phrase_index, secrets, simhash, syncmers, token_store, url_rules, warc
+from reckon.llm import (filter_audit, kneser_ney, language, line_rules, packing, phrase_index, secrets, simhash, syncmers,
+                        token_store, url_rules, vector_codes, warc)
 from reckon.llm.staging import new_folder, stage
 from reckon.sources.tables import read_table
 
@@ -120,3 +121,28 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     trusted = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & (F.col("toxic") == 0))
     return kneser_ney.judge_quality(read_table(spark, data_dir, "documents"), trusted)
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in each of their 120 orders, per language."""
+    counts = filter_audit.count_failures(spark, f"{data_dir.rstrip('/')}/documents.parquet",
+                                         read_table(spark, data_dir, "labels"), new_folder(spark, "filter-audit"))
+    return filter_audit.audit_orders(counts)
+
+
+def clean_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every text, and whether enough of it is left after removing bad lines."""
+    found = line_rules.clean_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *[f"cleaning.{c}" for c in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "kept_share",
+        "n_punctuation", "n_navigation", "n_boilerplate")])
+
+
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of every vector and its error, with the error of all vectors of its label."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.learn_codebooks(vectors)
+    codes = stage(vector_codes.encode(vectors, books), "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
