@@ -2,7 +2,7 @@
 
 A stream reads all files in micro-batches.  Four filters look at one document;
 the fifth drops copies of a text that a smaller id holds, and smaller ids may
-still arrive.  Keyed state therefore remembers who holds each text first, and a
+still arrive.  State keyed by text therefore remembers who holds each first, and a
 smaller id retracts the earlier holder from the counters and counts it again as
 a copy.  What remains is one number per part and set of failed filters, from
 which every order of filters follows without another look at the documents.
@@ -25,6 +25,8 @@ FILTERS = "ABCDE"
 COPY = "E"
 CELL = ["part", "fails", "good", "toxic"]
 COUNTS = "part string, fails string, good boolean, toxic boolean, n long"
+# Texts whose state is kept together. A call for each text alone would cost more than all the rest.
+TEXTS_PER_BUCKET = 4000
 # Rows between the two steps: either a holder of a text, or a count without one.
 KEYED = f"key string, doc_id long, {COUNTS}"
 
@@ -83,26 +85,41 @@ def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _follow(key: tuple, groups: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the counters when documents with the text ``key`` arrive; the state keeps its first holder."""
+    """Changes of the counters when documents of one bucket of texts arrive.
+
+    The state keeps the first holder of each text: its id, and its counts as lists.
+    """
     changes: Counter = Counter()
-    held = None
-    if state.exists:
-        doc_id, cells = state.get
-        held = doc_id, {tuple(c): n for c, n in json.loads(cells)}
-    before = held
+    first = json.loads(state.get[0]) if state.exists else {}
     for group in groups:
-        for doc_id, *cell, n in zip(group["doc_id"], *[group[c] for c in CELL], group["n"], strict=True):
+        for text, doc_id, *cell, n in zip(*[group[c].tolist() for c in ("key", "doc_id", *CELL, "n")], strict=True):
             if pd.isna(doc_id):
-                changes[tuple(cell)] += int(n)
+                changes[tuple(cell)] += n
+            elif text not in first:
+                first[text] = [doc_id, [[*cell, n]]]
             else:
-                held = _meet(held, int(doc_id), {(*cell[:2], bool(cell[2]), bool(cell[3])): int(n)}, changes)
-    if held != before:
-        state.update((held[0], json.dumps(list(held[1].items()))))
+                held_id, cells = first[text]
+                held = _meet((held_id, {tuple(c): m for *c, m in cells}), doc_id, {tuple(cell): n}, changes)
+                first[text] = [held[0], [[*c, m] for c, m in held[1].items()]]
+    if first:
+        state.update((json.dumps(first),))
     rows = [(*cell, n) for cell, n in changes.items() if n]
     if rows:
         yield pd.DataFrame(rows, columns=[*CELL, "n"])
 
 
+def _buckets(docs: DataFrame, folder: str) -> int:
+    """Into how many buckets the texts are dealt; the first run decides, since its state goes on in later ones."""
+    spark = docs.sparkSession
+    schema = "buckets long"
+    spark.createDataFrame([], schema).write.mode("append").parquet(folder)
+    known = spark.read.schema(schema).parquet(folder).agg(F.max("buckets")).first()[0]
+    if known is None:
+        known = 1 + docs.count() // TEXTS_PER_BUCKET
+        spark.createDataFrame([(known,)], schema).write.mode("append").parquet(folder)
+    return known
+
+
 def count_failures(spark: SparkSession, table: str, labels: DataFrame, state_dir: str, batches: int = 8) -> DataFrame:
     """Documents per ``part`` (language), failed filters and label; columns as in ``COUNTS``.
 
@@ -123,14 +140,15 @@ def count_failures(spark: SparkSession, table: str, labels: DataFrame, state_dir
     stream = (spark.readStream.schema(docs.select("doc_id", "text", "lang").schema)
               .option("maxFilesPerTrigger", per_batch).parquet(f"{table[:-1]}[{table[-1]}]"))
     text = F.coalesce("text", F.lit(""))
-    judged = stream.select(F.sha2(text, 256).alias("key"), F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("part"),
+    judged = stream.select(F.substring(F.sha2(text, 256), 1, 32).alias("key"), F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("part"),
                            failed_filters(text).alias("fails"))
     marks = (labels.where((F.col("quality") == 1) | (F.col("toxic") == 1)).groupBy(F.col("doc_id").cast("long"))
              .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")))
     marked = judged.join(marks, "doc_id", "left").select(
         "key", "doc_id", "part", "fails", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")])
-    changes = marked.mapInPandas(_combine, KEYED).groupBy("key").applyInPandasWithState(
-        _follow, COUNTS, "doc_id long, cells string", "append", GroupStateTimeout.NoTimeout)
+    bucket = F.pmod(F.xxhash64("key"), F.lit(_buckets(docs, f"{state_dir}/buckets")))
+    changes = marked.mapInPandas(_combine, KEYED).withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
+        _follow, COUNTS, "first string", "append", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, number: int) -> None:
         # A batch that is repeated after a failure replaces its own changes.
