@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reckon.sources import sheets
+from reckon.sources import folders, sheets
 from reckon.sources.tables import read_table
 
 
@@ -61,3 +61,8 @@ def skipped_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_wide_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed wide table read from the wide workbooks whose layout is recognised."""
     return sheets.ingest_wide(_raw(spark, data_dir))
+
+
+def catalog_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files of the delivery's folders and why some of them must not be read."""
+    return folders.catalog_folders(read_table(spark, data_dir, "delivered_files"))

@@ -1,96 +1,78 @@
 """Reading delimited text extracts whose encoding differs from file to file.
 
-Spark's text reader deals the lines of large files to many tasks, so no file
-has to fit into one.  A file's encoding is the first of a list that decodes
-every line of it.  A line continues the record before it if an odd number of
-quotes stands ahead of it in the file; quotes are counted within each split
-of a file, and the counts of its splits are then added up.
+Spark's own CSV reader takes neither GBK nor Windows code pages and rewrites
+line breaks inside fields.  Here Spark lists the files and deals them to tasks,
+and each task streams its files through Python's ``csv``, so memory does not
+grow with a file.  Only a quote that starts a field encloses it; any other
+quote is text.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import posixpath
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reckon.operators.joins import lookup_join
+from reckon.sources.folders import list_folder, open_file
 
 DEFAULT_ENCODINGS = ("utf-8-sig", "gbk", "cp1252")
+ROWS = "path string, source_file string, encoding string, row_no bigint, fields array<string>, error string"
+BATCH_ROWS = 5_000
+CHUNK = 1 << 20
 
 
-def _decodes(content: bytes, encoding: str) -> bool:
-    try:
-        content.decode(encoding)
-    except UnicodeDecodeError:
-        return False
-    return True
-
-
-def _fits(raw: Column, encodings: tuple[str, ...]) -> Column:
-    """Which of ``encodings`` can decode a line."""
-    def check(lines: pd.Series) -> pd.Series:
-        return lines.map(lambda b: [_decodes(b, e) for e in encodings])
-    return F.pandas_udf(check, "array<boolean>")(raw)
-
-
-def _parse(raw: Column, encoding: Column, delimiter: str) -> Column:
-    """Fields of a record, or what is wrong with it."""
-    def fields(content: bytes, name: str) -> tuple[list[str], str | None]:
+def find_encoding(path: str, encodings: tuple[str, ...]) -> str | None:
+    """The first of ``encodings`` that decodes the whole file."""
+    for encoding in encodings:
         try:
-            return next(csv.reader(io.StringIO(content.decode(name), newline=""), delimiter=delimiter), []), None
-        except csv.Error as e:
-            return [], str(e)
+            with io.TextIOWrapper(open_file(path), encoding) as text:
+                while text.read(CHUNK):
+                    pass
+            return encoding
+        except UnicodeDecodeError:
+            continue
+    return None
+
+
+def _records(path: str, encodings: tuple[str, ...], delimiter: str, blank_lines: bool) -> Iterator[tuple]:
+    name = posixpath.basename(path)
+    encoding = find_encoding(path, encodings)
+    if encoding is None:
+        yield path, name, None, None, [], f"none of {', '.join(encodings)} decodes the file"
+        return
+    with io.TextIOWrapper(open_file(path), encoding, newline="") as text:
+        records = csv.reader(text, delimiter=delimiter)
+        for number, fields in enumerate((r for r in records if r or blank_lines), 1):
+            yield path, name, encoding, number, fields, None
+
+
+def read_delimited(spark: SparkSession, root: str, pattern: str = "*.csv", encodings: tuple[str, ...] = DEFAULT_ENCODINGS,
+                   delimiter: str = ",", blank_lines: bool = True) -> DataFrame:
+    """Rows (path, source_file, encoding, row_no, fields, error) of every matching file under ``root``.
+
+    ``row_no`` counts a file's records from 1; blank lines are records without
+    fields, or left out if ``blank_lines`` is false.  A file that none of the
+    encodings decodes gives one row with an error and no row number.
+    """
+    columns = [c.split()[0] for c in ROWS.split(", ")]
 
-    def run(records: pd.Series, names: pd.Series) -> pd.DataFrame:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         csv.field_size_limit(2**31 - 1)
-        return pd.DataFrame([fields(*x) for x in zip(records, names, strict=True)], columns=["fields", "error"])
-    return F.pandas_udf(run, "fields array<string>, error string")(raw, encoding)
-
-
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Lines with ``row_no``, the number in its file of the record that each belongs to."""
-    here = Window.partitionBy("path", "split").orderBy("line")
-    ahead = F.coalesce(F.sum("quotes").over(here.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    lines = lines.withColumn("odd", ahead % 2)
-    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (lines.groupBy("path", "split").agg(
-        F.sum("quotes").alias("quotes"), F.count_if(F.col("odd") == 0).alias("if_closed"),
-        F.count_if(F.col("odd") == 1).alias("if_open"))
-        .withColumn("open", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
-        .withColumn("records", F.when(F.col("open") == 0, F.col("if_closed")).otherwise(F.col("if_open")))
-        .select("path", "split", "open", F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("before")))
-    starts = (F.col("odd") == F.col("open")).cast("bigint")
-    return lines.join(splits, ["path", "split"]).withColumn("row_no", F.col("before") + F.sum(starts).over(here))
-
-
-def read_delimited(spark: SparkSession, root: str, pattern: str = "*.csv",
-                   encodings: tuple[str, ...] = DEFAULT_ENCODINGS, delimiter: str = ",") -> DataFrame:
-    """Rows (source_file, encoding, row_no, fields, error) of every matching file under ``root``.
-
-    ``encodings`` must write line ends and quotes as in ASCII.  A file that
-    none of them decodes gives one row with an error and no row number.
-    """
-    lines = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").option("lineSep", "\n")
-             .text(root).select(
-                 F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("source_file"),
-                 F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line"), "value",
-                 (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes")))
-    fits = lines.select("path", "source_file", _fits(F.col("value").cast("binary"), encodings).alias("fits"))
-    files = fits.groupBy("path", "source_file").agg(F.coalesce(*[
-        F.when(F.bool_and(F.col("fits")[i]), F.lit(e)) for i, e in enumerate(encodings)]).alias("encoding"))
-
-    parts = F.array_sort(F.collect_list(F.struct("split", "line", "value")))
-    records = _number_records(lines).groupBy("path", "row_no").agg(
-        F.array_join(F.transform(parts, lambda x: x["value"]), "\n").cast("binary").alias("raw"))
-    readable = lookup_join(records, files.where(F.col("encoding").isNotNull()), "path", "inner")
-    parsed = readable.withColumn("record", _parse(F.col("raw"), F.col("encoding"), delimiter))
-    unreadable = files.where(F.col("encoding").isNull()).select(
-        "source_file", "encoding", F.lit(None).cast("bigint").alias("row_no"), F.array().cast("array<string>").alias("fields"),
-        F.lit(f"none of {', '.join(encodings)} decodes the file").alias("error"))
-    return parsed.select("source_file", "encoding", "row_no", "record.fields", "record.error").unionByName(unreadable)
+        for batch in batches:
+            for path in batch["path"]:
+                rows = []
+                for row in _records(path, encodings, delimiter, blank_lines):
+                    rows.append(row)
+                    if len(rows) == BATCH_ROWS:
+                        yield pd.DataFrame(rows, columns=columns).astype({"row_no": "Int64"})
+                        rows = []
+                yield pd.DataFrame(rows, columns=columns).astype({"row_no": "Int64"})
+    return list_folder(spark, root, pattern).select("path").mapInPandas(run, ROWS)
 
 
 def to_table(rows: DataFrame, columns: list[str]) -> DataFrame:

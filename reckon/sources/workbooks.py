@@ -1,12 +1,13 @@
 """Reading spreadsheet workbooks (xlsx) into raw rows.
 
-A workbook cannot be split, so parallelism is per file: ``binaryFile`` lists
-and loads the files, and ``mapInPandas`` parses each one inside a task with
-``zipfile`` and an incremental XML parser, emitting rows in bounded batches.
+A workbook is an archive with one part per worksheet.  A first step lists the
+worksheets of all files; each is then parsed by a task of its own, which reads
+just its part of the archive from the file system and emits rows in bounded
+batches.  Of a whole workbook a task holds only the shared strings.
 Every row keeps its provenance (file, sheet, 1-based row number); empty rows
 are emitted too, since blank-row layout and header search depend on them.
-A file that cannot be parsed yields one row with ``error`` set and the batch
-continues.
+A file that cannot be read to its end yields one row with ``error`` set and
+none of its rows, and the batch continues.
 """
 
 from __future__ import annotations
@@ -15,14 +16,21 @@ import datetime as dt
 import io
 import posixpath
 import re
+import uuid
 import zipfile
 from collections.abc import Iterator
 from xml.etree.ElementTree import iterparse
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-RAW_SCHEMA = "source_file string, sheet string, row_no long, cells array<string>, error string"
+from reckon.operators.headers import readable
+from reckon.session import checkpoint_root
+from reckon.sources.folders import list_folder, open_file
+
+RAW_SCHEMA = "path string, source_file string, sheet string, row_no long, cells array<string>, error string"
+SHEET_SCHEMA = "path string, sheet string, part string, error string"
 NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 NS_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 NS_PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -47,8 +55,11 @@ _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
 def _text(el) -> str:
-    """Text of a string item; control characters stored as _xHHHH_ are restored."""
-    raw = "".join(t.text or "" for t in el.iter(f"{NS_MAIN}t"))
+    """Text of a string item, plain or in formatted runs, without its phonetic guide.
+
+    Control characters stored as _xHHHH_ are restored.
+    """
+    raw = "".join(t.text or "" for path in (f"{NS_MAIN}t", f"{NS_MAIN}r/{NS_MAIN}t") for t in el.findall(path))
     return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), raw) if "_x" in raw else raw
 
 
@@ -122,58 +133,87 @@ def _cell_value(c, shared: list[str], date_styles: set[int]) -> str | None:
     return v.text
 
 
+def _parse_sheet(z: zipfile.ZipFile, part: str, shared: list[str], date_styles: set[int]) -> Iterator[tuple[int, list]]:
+    """(row number, cells) of one worksheet; rows that the file leaves out are empty."""
+    last = 0
+    with z.open(part) as f:
+        for _, el in iterparse(f):
+            if el.tag != f"{NS_MAIN}row":
+                continue
+            r = int(el.get("r", last + 1))
+            for missing in range(last + 1, r):
+                yield missing, []
+            cells: list[str | None] = []
+            for c in el.iter(f"{NS_MAIN}c"):
+                ref = c.get("r")
+                i = _col_index(ref) if ref else len(cells)
+                cells.extend([None] * (i - len(cells)))
+                cells.append(_cell_value(c, shared, date_styles))
+            yield r, cells
+            last = r
+            el.clear()
+
+
 def parse_workbook(name: str, content: bytes, all_sheets: bool = True) -> Iterator[tuple]:
     """Rows (source_file, sheet, row_no, cells, error) of one workbook; cached formula values are used."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared, date_styles = _shared_strings(z), _date_styles(z)
-        sheets = _sheets(z)
-        for sheet, part in (sheets if all_sheets else sheets[:1]):
-            last = 0
-            with z.open(part) as f:
-                for _, el in iterparse(f):
-                    if el.tag != f"{NS_MAIN}row":
-                        continue
-                    r = int(el.get("r", last + 1))
-                    for missing in range(last + 1, r):
-                        yield (name, sheet, missing, [], None)
-                    cells: list[str | None] = []
-                    for c in el.iter(f"{NS_MAIN}c"):
-                        ref = c.get("r")
-                        i = _col_index(ref) if ref else len(cells)
-                        cells.extend([None] * (i - len(cells)))
-                        cells.append(_cell_value(c, shared, date_styles))
-                    yield (name, sheet, r, cells, None)
-                    last = r
-                    el.clear()
-
-
-def _parse_batches(all_sheets: bool):
+        for sheet, part in _sheets(z) if all_sheets else _sheets(z)[:1]:
+            for r, cells in _parse_sheet(z, part, shared, date_styles):
+                yield name, sheet, r, cells, None
+
+
+def _problem(e: Exception) -> str:
+    return f"{type(e).__name__}: {e}"
+
+
+def _list_sheets(all_sheets: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cols = ["source_file", "sheet", "row_no", "cells", "error"]
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                name = posixpath.basename(path)
-                buf = []
+            for path in batch["path"]:
                 try:
-                    for row in parse_workbook(name, bytes(content), all_sheets):
-                        buf.append(row)
-                        if len(buf) >= BATCH_ROWS:
-                            yield pd.DataFrame(buf, columns=cols)
-                            buf = []
-                except Exception as e:  # a broken workbook becomes one error row
-                    buf.append((name, None, None, [], f"{type(e).__name__}: {e}"))
-                if buf:
-                    yield pd.DataFrame(buf, columns=cols)
+                    with open_file(path) as f, zipfile.ZipFile(f) as z:
+                        found = [(path, *s, None) for s in (_sheets(z) if all_sheets else _sheets(z)[:1])]
+                except Exception as e:  # whatever a damaged file leads to, the others are read
+                    found = [(path, None, None, _problem(e))]
+                yield pd.DataFrame(found, columns=["path", "sheet", "part", "error"])
     return run
 
 
-def read_workbooks(spark: SparkSession, root: str, pattern: str = "*.xlsx", all_sheets: bool = True) -> DataFrame:
-    """Raw rows of every workbook under ``root`` matching ``pattern`` (searched recursively).
-
-    Files are parsed where they are scanned: the file source packs small
-    files into one split and gives a large file its own, so no shuffle moves
-    file contents around.
+def _read_sheets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["path", "source_file", "sheet", "row_no", "cells", "error"]
+    for batch in batches:
+        for path, sheet, part, error in batch.itertuples(index=False):
+            name, rows = posixpath.basename(path), []
+            try:
+                if error is not None:
+                    rows.append((path, name, None, None, [], error))
+                else:
+                    with open_file(path) as f, zipfile.ZipFile(f) as z:
+                        for r, cells in _parse_sheet(z, part, _shared_strings(z), _date_styles(z)):
+                            rows.append((path, name, sheet, r, cells, None))
+                            if len(rows) == BATCH_ROWS:
+                                yield pd.DataFrame(rows, columns=columns).astype({"row_no": "Int64"})
+                                rows = []
+            except Exception as e:  # whatever a damaged sheet leads to, the other files are read
+                rows = [(path, name, None, None, [], _problem(e))]
+            yield pd.DataFrame(rows, columns=columns).astype({"row_no": "Int64"})
+
+
+def read_workbooks(spark: SparkSession, root: str, pattern: str = "*.[xX][lL][sS][xX]", all_sheets: bool = True) -> DataFrame:
+    """Raw rows (source_file, sheet, row_no, cells, error) of every workbook under ``root`` that matches ``pattern``.
+
+    Folders are searched to any depth; lock files and earlier outputs of the
+    duplicate detector are passed over.  What was parsed is written below
+    ``spark.checkpoint.dir`` first, since only the end of a file shows whether
+    its rows may be used.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(root).select("path", "content"))
-    return files.mapInPandas(_parse_batches(all_sheets), RAW_SCHEMA)
+    files = list_folder(spark, root, pattern)
+    files = readable(files.withColumn("source_file", F.substring_index("path", "/", -1))).select("path")
+    sheets = files.mapInPandas(_list_sheets(all_sheets), SHEET_SCHEMA)
+    parsed = f"{checkpoint_root(spark)}/workbooks-{uuid.uuid4().hex}"
+    sheets.repartition("path", "sheet").mapInPandas(_read_sheets, RAW_SCHEMA).write.parquet(parsed)
+    rows = spark.read.schema(RAW_SCHEMA).parquet(parsed)
+    errors = rows.where(F.col("error").isNotNull()).groupBy("path", "source_file").agg(F.min("error").alias("error"))
+    whole = rows.join(errors, "path", "left_anti").drop("path")
+    return whole.unionByName(errors.drop("path"), allowMissingColumns=True)
