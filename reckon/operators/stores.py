@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reckon.operators.frames import sum0
+from reckon.operators.pairs import pairs_within
 
 
 def find_resent_workbooks(detail: DataFrame) -> DataFrame:
     """Pairs of workbooks that hold the same rows, and the net that loading both counts twice.
 
-    Equal rows are counted per workbook first; only workbooks, never rows, are paired.
+    Equal rows are counted per workbook first.  Rows that the same workbooks
+    hold equally often are then added up, so that a month sent twice pairs its
+    two workbooks once and not for each of its rows.
     """
     values = [c for c in detail.columns if c != "source_file"]
     filled = detail.where(F.coalesce(*[F.col(c).cast("string") for c in values]).isNotNull())
     counted = filled.groupBy(*values, "source_file").agg(F.count("*").alias("n"))
     sizes = counted.groupBy("source_file").agg(F.sum("n").alias("rows"))
-    holders = (counted.groupBy(*values).agg(F.collect_list(F.struct("source_file", "n")).alias("files"))
-               .where(F.size("files") > 1))
-    pairs = F.flatten(F.transform("files", lambda a: F.transform(
-        F.filter("files", lambda b: b["source_file"] > a["source_file"]),
-        lambda b: F.struct(a["source_file"].alias("file_a"), b["source_file"].alias("file_b"),
-                           F.least(a["n"], b["n"]).alias("n")))))
-    shared = (holders.select(F.coalesce("net", F.lit(0.0)).alias("net"), F.explode(pairs).alias("p"))
-              .groupBy("p.file_a", "p.file_b").agg(F.sum("p.n").alias("shared"), F.sum(F.col("net") * F.col("p.n")).alias("net")))
+    holders = (counted.groupBy(*values).agg(F.array_sort(F.collect_list(F.struct("source_file", "n"))).alias("files"))
+               .where(F.size("files") > 1).groupBy("files").agg(F.count("*").alias("rows"), sum0("net").alias("net")))
+    both = F.least("a.n", "b.n")
+    shared = (pairs_within(holders, "files")
+              .groupBy(F.col("a.source_file").alias("file_a"), F.col("b.source_file").alias("file_b"))
+              .agg(F.sum(F.col("rows") * both).alias("shared"), F.sum(F.col("net") * both).alias("net")))
     a = sizes.select(F.col("source_file").alias("file_a"), F.col("rows").alias("rows_a"))
     b = sizes.select(F.col("source_file").alias("file_b"), F.col("rows").alias("rows_b"))
     return shared.join(a, "file_a").join(b, "file_b").select(

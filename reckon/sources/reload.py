@@ -9,6 +9,8 @@ left unfinished is never read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -19,8 +21,8 @@ OUTPUT_COLUMNS = ["source_file", "sheet", "row_no", "period", "date_raw", "store
                   "channel", "product_code", "category", "product_name", "system_name", "spec", "qty", "gross", "net",
                   "discount"]
 VERSION = "source_file string, version string"
-# Workbooks ingested before they are logged as finished: what a stop can cost.
-FILES_PER_STEP = 64
+# Steps that a run is cut into. Each ends with a note of the workbooks finished in it, so a stop costs one step.
+STEPS = 16
 
 
 def versions(raw: DataFrame) -> DataFrame:
@@ -45,19 +47,28 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 def reload_detail_files(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Bring ``out_dir`` in line with ``raw`` and return the detail rows of all its workbooks.
 
+    ``raw`` is read twice, however many workbooks changed: once to recognise
+    them, and once to deal their rows to the steps of this run.
     ``<out_dir>/report`` then lists each workbook as added, replaced, kept or
-    removed since the last complete run. A version that the input no longer
+    removed since the last complete run.  A version that the input no longer
     has is left in place, unread, in case it returns.
     """
     table, finished, last = (f"{out_dir}/{x}" for x in ("table", "finished", "last"))
-    current = versions(raw)
+    work = f"{out_dir}/work/{uuid.uuid4().hex}"
+
+    def written(df: DataFrame, name: str, *by: str) -> DataFrame:
+        df.write.partitionBy(*by).parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
+
+    current = written(versions(raw), "current")
     todo = current.join(_log(spark, finished), ["source_file", "version"], "left_anti")
-    steps = 1 + todo.count() // FILES_PER_STEP
-    todo = todo.withColumn("step", F.pmod(F.xxhash64("source_file"), F.lit(steps)))
-    names = spark.createDataFrame(todo.collect(), f"{VERSION}, step long")  # a listing of files, fixed for this run
+    steps = min(todo.count(), STEPS)
+    if steps:
+        todo = written(todo.withColumn("step", F.pmod(F.xxhash64("source_file"), F.lit(steps))), "todo")
+        changed = written(raw.join(todo.drop("version"), "source_file"), "changed", "step")
     for step in range(steps):
-        part = names.where(F.col("step") == step).drop("step")
-        fresh = ingest_detail(raw.join(part, "source_file", "left_semi")).join(part, "source_file")
+        part = todo.where(F.col("step") == step).drop("step")
+        fresh = ingest_detail(changed.where(F.col("step") == step).drop("step")).join(part, "source_file")
         (fresh.repartition("source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file", "version").parquet(table))
         part.coalesce(1).write.mode("append").parquet(finished)

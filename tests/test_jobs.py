@@ -294,3 +294,27 @@ def test_export_bounded_parts_sorted_with_bom(spark, sf001, scratch):
         assert body == sorted(body)
         total += len(body)
     assert total == sku.count()
+
+
+def test_reload_costs_two_scans_and_a_stop_costs_one_step(spark, scratch, monkeypatch):
+    header = [h for h, _ in sheets.DETAIL_HEADERS]
+    row = ["2024-01"] + ["x"] * 10 + ["1", "2", "3", "4"]
+    rows = [(f"{sheets.DETAIL_PREFIX}{i:03d}.xlsx", "S", r, c) for i in range(60) for r, c in ((1, header), (2, row))]
+    raw = spark.createDataFrame(rows, "source_file string, sheet string, row_no long, cells array<string>")
+    calls = []
+
+    def stops(changed):
+        calls.append(changed)
+        if len(calls) == 5:
+            raise RuntimeError("stopped")
+        return sheets.ingest_detail(changed)
+    monkeypatch.setattr(reload, "ingest_detail", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        reload.reload_detail_files(spark, raw, scratch)
+    done = spark.read.parquet(f"{scratch}/finished").count()
+    assert 0 < done < 60
+    monkeypatch.undo()
+    got = reload.reload_detail_files(spark, raw, scratch)
+    assert diff_tables(got.toPandas(), sheets.ingest_detail(raw).toPandas()) == []
+    log = spark.read.parquet(f"{scratch}/finished")
+    assert log.count() == log.distinct().count() == 60
