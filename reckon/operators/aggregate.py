@@ -25,6 +25,9 @@ DINE_IN = "堂食"
 DELIVERY = "外卖"
 # Beverage scope of the SKU-month delivery (coffee drinks, non-coffee drinks).
 BEVERAGE_CATEGORIES = ["01咖啡饮品", "02非咖啡饮品"]
+# Merchandise scope: food boxes, cups, clothing, bags, coffee gear, home, other, single stores.
+MERCHANDISE_CATEGORIES = ["11餐盒", "12周边-杯具", "13周边-服饰", "14周边-包袋挂件", "16周边-咖啡器具", "17周边-家居",
+                          "18周边-其他", "19周边-门店限定"]
 # Largest data-row count of one worksheet part of an export.
 PART_ROW_CAP = 1_048_571
 # Rows of one worksheet.
@@ -147,17 +150,9 @@ def pivot_periods(long: DataFrame, periods: list[str], keys: list[str] = KEY) ->
     named = F.coalesce("period", F.lit("NULL"))
     long = long.withColumn("period", F.when(F.coalesce(F.col("period").isin(periods), F.lit(False)), F.col("period"))
                            .otherwise(F.raise_error(F.concat(F.lit("no column for period "), named))))
-    aggs = [F.sum(F.when(F.col("period") == p, F.col(m))).alias(wide_column(m, p))
-            for m in MEASURES for p in periods]
-    present = [F.max(F.when(F.col("period") == p, F.lit(True))).alias(f"_has_{i}")
-               for i, p in enumerate(periods)]
-    g = long.groupBy(*keys).agg(*aggs, *present)
-    out = []
-    for m in MEASURES:
-        for i, p in enumerate(periods):
-            c = wide_column(m, p)
-            out.append(F.when(F.col(f"_has_{i}"), F.coalesce(F.col(c), F.lit(0.0))).alias(c))
-    return g.select(*keys, *out)
+    # Spark adds up each key and month first and then lays the months side by side.
+    laid = long.groupBy(*keys).pivot("period", periods).agg(*[sum0(m).alias(m) for m in MEASURES])
+    return laid.select(*keys, *[F.col(f"`{p}_{m}`").alias(wide_column(m, p)) for m in MEASURES for p in periods])
 
 
 def split_rollup(long: DataFrame, scope: list[str] | None = BEVERAGE_CATEGORIES,

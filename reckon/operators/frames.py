@@ -24,8 +24,16 @@ def net0() -> Column:
 
 
 def sum0(c: str | Column) -> Column:
-    """Exact sum as a double, with NULL as 0 (and 0, not NULL, for an empty group)."""
-    return F.coalesce(F.sum(zero_if_null(c).cast(MONEY)).cast("double"), F.lit(0.0))
+    """Exact sum as a double, with NULL as 0 (and 0, not NULL, for an empty group).
+
+    Rows are added up as two whole numbers, units and millionths: as exact and
+    independent of partitioning as a decimal sum, but at the speed of integers.
+    Only the two sums of a group become a decimal.
+    """
+    x = zero_if_null(c).cast("double")
+    units = F.sum(F.floor(x)).cast("decimal(20,0)")
+    millionths = F.sum(F.round((x - F.floor(x)) * 1_000_000).cast("bigint")).cast("decimal(20,0)")
+    return F.coalesce(((units * 1_000_000 + millionths) / 1_000_000).cast("double"), F.lit(0.0))
 
 
 def stack_columns(df: DataFrame, columns: Iterable[str], keep: Iterable[str],

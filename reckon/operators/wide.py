@@ -140,20 +140,23 @@ def reconcile_wide_long(wide: DataFrame, sku: DataFrame, scope: list[str] = BEVE
                         tol: float = TOLERANCE) -> DataFrame:
     """Per month and measure: wide column sums against SKU-month sums.
 
-    The wide side is summed straight from its month columns, without the
-    unpivot that built the SKU-month rows, so a shifted, lost or doubled
-    month shows up as a difference.
+    The wide side is read straight from its month columns, without the rules
+    for absent months that built the SKU-month rows, so a shifted, lost or
+    doubled month shows up as a difference.
     """
     periods = wide_periods(wide)
-    scoped = wide.where(F.col("category").isin(scope))
-    sums = scoped.agg(*[sum0(wide_column(m, p)).alias(wide_column(m, p)) for m in MEASURES for p in periods])
-    wide_long = sums.select(F.explode(F.array(*[
-        F.struct(F.lit(p).alias("period"), F.lit(m).alias("measure"), F.col(wide_column(m, p)).alias("wide_total"))
-        for p in periods for m in MEASURES])).alias("x")).select("x.*")
-    long_tot = sku.groupBy("period").agg(*[sum0(m).alias(m) for m in MEASURES])
-    long_long = long_tot.select("period", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(m).alias("long_total")) for m in MEASURES])).alias("x")
-    ).select("period", "x.*")
+
+    def months(df: DataFrame, value) -> DataFrame:
+        return df.select(F.inline(F.array(*[F.struct(
+            F.lit(p).alias("period"), *[value(wide_column(m, p)).cast("double").alias(m) for m in MEASURES]) for p in periods])))
+
+    def by_measure(df: DataFrame, total: str) -> DataFrame:
+        return df.groupBy("period").agg(*[sum0(m).alias(m) for m in MEASURES]).select("period", F.inline(F.array(*[
+            F.struct(F.lit(m).alias("measure"), F.col(m).alias(total)) for m in MEASURES])))
+    # A zero for every month keeps those without rows in scope.
+    zeros = months(wide.sparkSession.range(1), lambda _: F.lit(0.0))
+    wide_long = by_measure(months(wide.where(F.col("category").isin(scope)), F.col).unionByName(zeros), "wide_total")
+    long_long = by_measure(sku, "long_total")
     j = wide_long.join(long_long, ["period", "measure"], "left")
     lt = F.coalesce("long_total", F.lit(0.0))
     diff = F.col("wide_total") - lt

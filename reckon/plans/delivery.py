@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckon.functions.text import strip
@@ -19,7 +19,8 @@ from reckon.operators import names, reconcile, verify, wide
 from reckon.operators.frames import attach_totals
 from reckon.operators.mapping import load_mapping, mapping_coverage
 from reckon.session import checkpoint_root
-from reckon.sources.sinks import export_csv, with_parts, write_table
+from reckon.sources import sheets
+from reckon.sources.sinks import export_csv, number_rows, with_parts, write_parts, write_table
 from reckon.sources.tables import read_table
 
 SKU_KEYS = ["period", "store_code", "category", "product_name"]
@@ -70,13 +71,98 @@ def run_star_schema(detail: DataFrame, channel_map: DataFrame, out_dir: str) ->
     return report
 
 
-def run_wide_table(detail: DataFrame, channel_map: DataFrame, out_path: str, months: list[str] | None = None) -> None:
-    """Write the monthly aggregate in its wide layout: one row per product key, a column per measure and month.
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, so that what follows does not compute it again."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    Rows without a month, or with one outside ``months``, stop the job.
+
+def _new_output(spark: SparkSession, job: str) -> str:
+    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def _in_calendar(months: list[str]) -> Column:
+    return F.coalesce(F.col("period").isin(months), F.lit(False))
+
+
+def run_wide_table(detail: DataFrame, channel_map: DataFrame, out_dir: str, months: list[str] | None = None) -> DataFrame:
+    """The monthly aggregate in its wide layout: one row per product key, a column per measure and month.
+
+    ``<out_dir>/wide`` gets the table.  Rows without a month, or with one
+    outside ``months``, have no column to go to; they are written to
+    ``<out_dir>/refused``.
     """
-    aggregate = agg.aggregate_periods(detail, load_mapping(channel_map))
-    write_table(agg.pivot_periods(aggregate, months or agg.month_list()), out_path)
+    months = months or agg.month_list()
+    aggregate = _stored(agg.aggregate_periods(detail, load_mapping(channel_map)), f"{out_dir}/aggregate")
+    write_table(aggregate.where(~_in_calendar(months)), f"{out_dir}/refused")
+    return _stored(agg.pivot_periods(aggregate.where(_in_calendar(months)), months), f"{out_dir}/wide")
+
+
+def build_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide delivery table built from the sales detail; rows without a month go to an output of their own."""
+    return run_wide_table(read_table(spark, data_dir, "pos_detail"), read_table(spark, data_dir, "channel_map"),
+                          _new_output(spark, "wide_table"))
+
+
+def run_merchandise_delivery(wide_table: DataFrame, out_dir: str, scope: list[str] = agg.MERCHANDISE_CATEGORIES,
+                             cap: int = agg.PART_ROW_CAP) -> DataFrame:
+    """Merchandise per month, store, category and name, in sorted files of whole months that fit a worksheet.
+
+    ``<out_dir>/files`` gets one CSV file per part, named by its months.  The
+    job fails if the scope is empty, if a month's sums differ from the wide
+    table, or if the files hold another number of rows than were built.
+    Returns every row with its part and its place there.
+    """
+    sku = agg.split_rollup(agg.unpivot_periods(wide_table.where(F.col("category").isin(scope))), None, None)
+    sku = _stored(sku, f"{out_dir}/rows")
+    if sku.isEmpty():
+        raise reconcile.CheckFailed("the scope leaves no rows")
+    reconcile.require(wide.reconcile_wide_long(wide_table, sku, scope), "wide against delivery per month")
+    numbered = number_rows(with_parts(sku, cap=cap), "part", SKU_KEYS, f"{out_dir}/sorted")
+    write_parts(numbered, f"{out_dir}/files")
+    files = wide_table.sparkSession.read.option("header", True).option("multiLine", True).csv(f"{out_dir}/files/*.csv")
+    if (written := files.count()) != (built := sku.count()):
+        raise reconcile.CheckFailed(f"{written} rows written, {built} built")
+    return numbered.select("part", "label", "row_no", *SKU_KEYS, *agg.MEASURES)
+
+
+def deliver_merchandise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the merchandise delivery from the wide table."""
+    return run_merchandise_delivery(read_table(spark, data_dir, "wide_sheet"), _new_output(spark, "merchandise"))
+
+
+def run_workbook_delivery(raw: DataFrame, channel_map: DataFrame, out_dir: str, scope: list[str] = agg.BEVERAGE_CATEGORIES,
+                          months: list[str] | None = None) -> tuple[DataFrame, JobReport]:
+    """From raw workbook rows to the SKU-month delivery, with totals reconciled at every stage.
+
+    ``out_dir`` gets the typed ``detail``, the monthly ``aggregate``, the ``delivery`` and
+    the ``refused`` rows, which are in scope but have no month of the calendar.
+    """
+    report = JobReport()
+    report.add("skipped_sheets", sheets.skipped_sheets(raw))
+    report.add("headers", sheets.unmapped_headers(raw))
+    detail = _stored(sheets.ingest_detail(raw), f"{out_dir}/detail")
+    mapping = load_mapping(channel_map)
+    report.add("unmapped_channels", mapping_coverage(detail, mapping).where(F.col("level") == "value"))
+    report.add("name_sources", names.resolve_names(detail).groupBy("source").count())
+    aggregate = _stored(agg.aggregate_periods(detail, mapping), f"{out_dir}/aggregate")
+    reconcile.require(reconcile.reconcile_totals(detail, aggregate), "detail against monthly aggregate")
+    in_scope = aggregate.where(F.col("category").isin(scope))
+    inside = _in_calendar(months or agg.month_list())
+    refused = _stored(in_scope.where(~inside), f"{out_dir}/refused")
+    delivery = _stored(agg.split_rollup(in_scope.where(inside), None, ("dine_in", "delivery")), f"{out_dir}/delivery")
+    if delivery.isEmpty():
+        raise reconcile.CheckFailed("the scope leaves no rows")
+    out = delivery.select(*agg.MEASURES).unionByName(refused.select(*agg.MEASURES)).withColumn("detail_rows", F.lit(1))
+    check = reconcile.reconcile_totals(detail.where(F.col("category").isin(scope)), out)
+    reconcile.require(check.where(F.col("measure") != "rows"), "detail in scope against delivered and refused rows")
+    return delivery, report
+
+
+def deliver_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The beverage delivery made from the raw detail workbooks in one run."""
+    return run_workbook_delivery(read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "channel_map"),
+                                 _new_output(spark, "workbook_delivery"))[0]
 
 
 def write_sku_delivery(sku: DataFrame, out_dir: str) -> None:
@@ -153,8 +239,6 @@ def check_order_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ingest_detail(raw: DataFrame, out_dir: str) -> JobReport:
     """Typed detail written as one replaceable output per source file, with the ingest reports."""
-    from reckon.sources import sheets
-
     report = JobReport()
     report.add("headers", sheets.detect_headers(raw))
     report.add("skipped_sheets", sheets.skipped_sheets(raw))

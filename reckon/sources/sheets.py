@@ -278,50 +278,39 @@ def source_catalog(sheet_rows: DataFrame, ticket_headers: DataFrame) -> DataFram
     return u.select("origin", "source_file", "lines", reason.isNotNull().alias("excluded"), reason.alias("reason"))
 
 
+def _wide_columns(layout: DataFrame) -> DataFrame:
+    """``layout`` with each column's ``name``: measure and month, and ``#2``, ``#3`` … where a sheet repeats one."""
+    base = F.concat("measure", F.lit("_"), F.replace(F.coalesce("period", F.lit("")), F.lit("-"), F.lit("_")))
+    nth = F.row_number().over(Window.partitionBy("source_file", "sheet", "base").orderBy("position"))
+    return (layout.withColumn("base", base).withColumn("nth", nth)
+            .withColumn("name", F.when(F.col("nth") == 1, F.col("base")).otherwise(F.concat_ws("#", "base", "nth"))))
+
+
 def ingest_wide(raw: DataFrame) -> DataFrame:
     """Typed wide table from wide workbooks: 5 text keys, then one double per (measure, month).
 
     A sheet whose layout is not recognised stops the job with an error that
-    names it.  The layout is
-    schema-sized (one row per column per sheet), so it is collected to build
-    one ``select`` per distinct layout; sheets sharing a layout are read by
-    the same select.  Rows with all five keys blank are dropped, short rows
-    give NULL, and a (measure, month) repeated within a sheet is suffixed
-    ``#2``, ``#3`` ….
+    names it.  Only the list of distinct columns comes to the driver, since it
+    is the schema of the result; where each sheet has them is joined to its
+    rows.  Rows with all five keys blank are dropped, short rows give NULL, and
+    a (measure, month) repeated within a sheet is suffixed ``#2``, ``#3`` ….
     """
-    rows = infer_wide_layout(raw).orderBy("source_file", "sheet", "position").collect()
-    unknown = sorted({f"{r.source_file} / {r.sheet}" for r in rows if not r.ok})
-    if unknown:
-        raise ValueError(f"{len(unknown)} wide sheets with an unrecognised layout: {', '.join(unknown)}")
-    per_sheet: dict[tuple[str, str], list] = {}
-    for r in rows:
-        per_sheet.setdefault((r.source_file, r.sheet), []).append(r)
-    signatures: dict[tuple, list[tuple[str, str, int]]] = {}
-    names_in_order: list[str] = []
-    for (f, sh), cols in per_sheet.items():
-        seen: dict[str, int] = {}
-        sig = []
-        for r in cols:
-            base = f"{r.measure}_{(r.period or '').replace('-', '_')}"
-            seen[base] = seen.get(base, 0) + 1
-            name = base if seen[base] == 1 else f"{base}#{seen[base]}"
-            sig.append((name, r.position))
-            if name not in names_in_order:
-                names_in_order.append(name)
-        signatures.setdefault(tuple(sig), []).append((f, sh, cols[0].header_row))
-    books = workbooks_named(raw, WIDE_PREFIX)
-    keys = [(i, c) for i, c in enumerate(["store_code", "channel", "category", "product_code", "product_name"])]
-    out = None
-    for sig, sheets in signatures.items():
-        which = raw.sparkSession.createDataFrame(sheets, "source_file string, sheet string, header_row long")
-        data = books.join(which, ["source_file", "sheet"]).where(F.col("row_no") > F.col("header_row"))
-        by_name = dict(sig)
-        sel = data.select("source_file", "sheet", "row_no",
-                          *[clean(F.try_element_at("cells", F.lit(i + 1))).alias(c) for i, c in keys],
-                          *[(amount(F.try_element_at("cells", F.lit(by_name[n] + 1))) if n in by_name
-                             else F.lit(None).cast("double")).alias(n) for n in names_in_order])
-        out = sel if out is None else out.unionByName(sel)
-    if out is None:
-        return raw.sparkSession.createDataFrame([], "source_file string, sheet string, row_no long")
-    any_key = F.coalesce(*[F.col(c) for _, c in keys]).isNotNull()
-    return out.where(any_key)
+    layout = _wide_columns(infer_wide_layout(raw))
+    unknown = layout.where(~F.col("ok")).select(F.concat_ws(" / ", "source_file", "sheet").alias("s")).distinct()
+    columns = layout.groupBy("name").agg(F.min(F.struct("source_file", "sheet", "position")).alias("first"),
+                                         F.bool_and("ok").alias("ok")).orderBy("first").collect()
+    if not all(c.ok for c in columns):
+        shown = ", ".join(r.s for r in unknown.orderBy("s").take(20))
+        raise ValueError(f"{unknown.count()} wide sheets with an unrecognised layout: {shown}")
+    names = [c.name for c in columns]
+    held = F.map_from_entries(F.collect_list(F.struct("name", "position")))
+    places = (layout.groupBy("source_file", "sheet", "header_row").agg(held.alias("held"))
+              .select("source_file", "sheet", "header_row",
+                      F.transform(F.lit(names).cast("array<string>"), lambda n: F.col("held")[n]).alias("places")))
+    data = (workbooks_named(raw, WIDE_PREFIX).join(places, ["source_file", "sheet"])
+            .where(F.col("row_no") > F.col("header_row")))
+    keys = ["store_code", "channel", "category", "product_code", "product_name"]
+    cell = lambda place: F.try_element_at("cells", place + 1)
+    typed = data.select("source_file", "sheet", "row_no", *[clean(cell(F.lit(i))).alias(c) for i, c in enumerate(keys)],
+                        *[amount(cell(F.col("places")[i])).alias(n) for i, n in enumerate(names)])
+    return typed.where(F.coalesce(*keys).isNotNull())
