@@ -32,6 +32,28 @@ def find_resent_workbooks(detail: DataFrame) -> DataFrame:
         "file_a", "file_b", "rows_a", "rows_b", "shared", (F.col("shared") / F.least("rows_a", "rows_b")).alias("share"), "net")
 
 
+def store_history(detail: DataFrame) -> DataFrame:
+    """Periods in which a store kept its name, city and company, so that past sales stay with the owner of their time.
+
+    Each month has the largest of its texts, or else that of the store's month
+    before.  Months without rows neither begin nor end a version.
+    """
+    attributes = ["store_name", "city", "company"]
+    used = detail.where(F.col("store_code").isNotNull() & F.col("period").isNotNull())
+    months = (used.groupBy("store_code", "period", *attributes).agg(sum0("net").alias("net"))
+              .groupBy("store_code", "period").agg(*[F.max(a).alias(a) for a in attributes], sum0("net").alias("net")))
+    in_time = Window.partitionBy("store_code").orderBy("period")
+    known = months.withColumns({a: F.last(a, ignorenulls=True).over(in_time) for a in attributes})
+    same = F.lag(F.struct(*attributes)).over(in_time).eqNullSafe(F.struct(*attributes))
+    numbered = known.withColumn("new", (~same).cast("int")).withColumn("version", F.sum("new").over(in_time).cast("int"))
+    versions = numbered.groupBy("store_code", "version", *attributes).agg(
+        F.min("period").alias("first_period"), F.max("period").alias("last_period"), F.count("*").alias("months"),
+        sum0("net").alias("net"))
+    last = F.max("version").over(Window.partitionBy("store_code"))
+    return versions.select("store_code", "version", *attributes, "first_period", "last_period",
+                           (F.col("version") == last).alias("is_current"), "months", "net")
+
+
 def same_store_growth(detail: DataFrame) -> DataFrame:
     """Net sales against the same month a year earlier, per city, over stores that sold in both."""
     per_month = (detail.where(F.col("store_code").isNotNull() & F.col("period").isNotNull())

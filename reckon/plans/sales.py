@@ -340,3 +340,8 @@ def name_variant_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_split_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing rows and totals of the channel columns of the SKU-month delivery."""
     return stores.channel_split_totals(build_sku_monthly(spark, data_dir))
+
+
+def store_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per store and period in which its name, city and company stayed the same."""
+    return stores.store_history(_detail(spark, data_dir))

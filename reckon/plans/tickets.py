@@ -216,3 +216,13 @@ def classify_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def exempt_transit_tax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tax collected on same-day transits per file and currency."""
     return departures.exempt_transit_tax(_t(spark, data_dir), _h(spark, data_dir), _a(spark, data_dir))
+
+
+def reconcile_folder_taxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the source systems agree on the tax of the departures they share."""
+    return departures.reconcile_folder_taxes(departures.compare_folder_taxes(_t(spark, data_dir)))
+
+
+def explain_tax_excess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the tax collected above what was due the detector's duplicates explain."""
+    return departures.explain_tax_excess(_t(spark, data_dir), read_table(spark, data_dir, "dup_details"))

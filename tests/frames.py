@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["pos_detail", "wide_sheet", "sku_delivery", "sheet_rows", "channel_map", "product_master", "tickets", "ticket_headers",
-          "header_aliases", "dup_details", "dup_summary", "dup_issues", "rate_ranges"]
+          "header_aliases", "dup_details", "dup_summary", "dup_issues", "rate_ranges", "delivered_files"]
 
 
 def data_root() -> Path:
