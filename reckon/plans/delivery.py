@@ -85,7 +85,16 @@ def _in_calendar(months: list[str]) -> Column:
     return F.coalesce(F.col("period").isin(months), F.lit(False))
 
 
-def run_wide_table(detail: DataFrame, channel_map: DataFrame, out_dir: str, months: list[str] | None = None) -> DataFrame:
+def run_wide_table(detail: DataFrame, channel_map: DataFrame, out_path: str, months: list[str] | None = None) -> None:
+    """Write the monthly aggregate in its wide layout: one row per product key, a column per measure and month.
+
+    Rows without a month, or with one outside ``months``, stop the job; ``run_wide_delivery`` sets them aside.
+    """
+    aggregate = agg.aggregate_periods(detail, load_mapping(channel_map))
+    write_table(agg.pivot_periods(aggregate, months or agg.month_list()), out_path)
+
+
+def run_wide_delivery(detail: DataFrame, channel_map: DataFrame, out_dir: str, months: list[str] | None = None) -> DataFrame:
     """The monthly aggregate in its wide layout: one row per product key, a column per measure and month.
 
     ``<out_dir>/wide`` gets the table.  Rows without a month, or with one
@@ -100,8 +109,8 @@ def run_wide_table(detail: DataFrame, channel_map: DataFrame, out_dir: str, mont
 
 def build_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide delivery table built from the sales detail; rows without a month go to an output of their own."""
-    return run_wide_table(read_table(spark, data_dir, "pos_detail"), read_table(spark, data_dir, "channel_map"),
-                          _new_output(spark, "wide_table"))
+    return run_wide_delivery(read_table(spark, data_dir, "pos_detail"), read_table(spark, data_dir, "channel_map"),
+                             _new_output(spark, "wide_table"))
 
 
 def run_merchandise_delivery(wide_table: DataFrame, out_dir: str, scope: list[str] = agg.MERCHANDISE_CATEGORIES,

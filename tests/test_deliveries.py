@@ -88,7 +88,7 @@ def test_workbooks_become_a_delivery_without_losing_an_amount(spark, data_root,
 def test_wide_table_and_refused_rows_make_up_the_aggregate(spark, data_root, scratch):
     folder = str(data_root / "sf0.01")
     detail, channels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("pos_detail", "channel_map"))
-    wide = delivery.run_wide_table(detail, channels, scratch)
+    wide = delivery.run_wide_delivery(detail, channels, scratch)
     assert wide.columns == [*agg.KEY, *[agg.wide_column(m, p) for m in MEASURES for p in agg.month_list()]]
     aggregate = spark.read.parquet(f"{scratch}/aggregate")
     refused = spark.read.parquet(f"{scratch}/refused")
