@@ -46,7 +46,8 @@ def store_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Sequence and place there of every piece of every document, for sequences of 2048 tokens."""
     docs = read_table(spark, data_dir, "documents")
-    return packing.pack(packing.cut_pieces(docs, tokenizer_file or byte_tokenizer(), capacity=2048), capacity=2048)
+    packed = packing.pack(packing.cut_pieces(docs, tokenizer_file or byte_tokenizer(), capacity=2048), capacity=2048)
+    return packed.withColumn("piece", F.col("piece").cast("int"))
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
