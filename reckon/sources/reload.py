@@ -21,8 +21,10 @@ OUTPUT_COLUMNS = ["source_file", "sheet", "row_no", "period", "date_raw", "store
                   "channel", "product_code", "category", "product_name", "system_name", "spec", "qty", "gross", "net",
                   "discount"]
 VERSION = "source_file string, version string"
-# Steps that a run is cut into. Each ends with a note of the workbooks finished in it, so a stop costs one step.
+# Most steps that a run is cut into, and workbooks that are worth a step of their own. Each step
+# ends with a note of the workbooks finished in it, so a stop costs one step.
 STEPS = 16
+FILES_PER_STEP = 64
 
 
 def versions(raw: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def reload_detail_files(spark: SparkSession, raw: DataFrame, out_dir: str) -> Da
 
     current = written(versions(raw), "current")
     todo = current.join(_log(spark, finished), ["source_file", "version"], "left_anti")
-    steps = min(todo.count(), STEPS)
+    steps = min(-(-todo.count() // FILES_PER_STEP), STEPS)
     if steps:
         todo = written(todo.withColumn("step", F.pmod(F.xxhash64("source_file"), F.lit(steps))), "todo")
         changed = written(raw.join(todo.drop("version"), "source_file"), "changed", "step")

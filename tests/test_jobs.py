@@ -309,6 +309,7 @@ def test_reload_costs_two_scans_and_a_stop_costs_one_step(spark, scratch, monkey
             raise RuntimeError("stopped")
         return sheets.ingest_detail(changed)
     monkeypatch.setattr(reload, "ingest_detail", stops)
+    monkeypatch.setattr(reload, "FILES_PER_STEP", 6)
     with pytest.raises(RuntimeError, match="stopped"):
         reload.reload_detail_files(spark, raw, scratch)
     done = spark.read.parquet(f"{scratch}/finished").count()
