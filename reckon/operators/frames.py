@@ -32,7 +32,7 @@ def sum0(c: str | Column) -> Column:
     """
     x = zero_if_null(c).cast("double")
     units = F.sum(F.floor(x)).cast("decimal(20,0)")
-    millionths = F.sum(F.round((x - F.floor(x)) * 1_000_000).cast("bigint")).cast("decimal(20,0)")
+    millionths = F.sum(F.rint((x - F.floor(x)) * 1_000_000).cast("bigint")).cast("decimal(20,0)")
     return F.coalesce(((units * 1_000_000 + millionths) / 1_000_000).cast("double"), F.lit(0.0))
 
 
