@@ -182,7 +182,7 @@ def with_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     The model learns from the texts whose ``doc_id`` is in ``trusted``, which
     repeats none. Without any, all characters are equally likely.
     """
-    stored = stage(docs, "texts")
+    stored = stage(docs, "texts", compression="zstd")
     place = stored.select("doc_id", F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("row"))
     taught = trusted.select("doc_id", F.lit(True).alias("taught"))
     files = (place.join(taught, "doc_id", "left").groupBy("path")

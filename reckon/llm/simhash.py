@@ -63,13 +63,16 @@ def segment_masks(max_bits: int) -> list[int]:
 
 
 def within_ring(differing: np.ndarray, masks: list[int], max_bits: int) -> np.ndarray:
-    """Whether some chain of segments stays within its budgets, for XORed fingerprints."""
+    """Whether some chain of all segments but one stays within its budgets, for XORed fingerprints.
+
+    A chain of all segments would count every bit, as the full check does.
+    """
     m = len(masks)
     per_segment = [np.bitwise_count(differing & np.uint64(k)).astype(np.int16) for k in masks]
     passed = np.zeros(differing.shape, bool)
     for first in range(m):
         alive, total = np.ones(differing.shape, bool), np.zeros(differing.shape, np.int16)
-        for length in range(1, m + 1):
+        for length in range(1, m):
             total = total + per_segment[(first + length - 1) % m]
             alive &= total * m <= length * max_bits
         passed |= alive

@@ -27,8 +27,9 @@ from reckon.llm.tokens import text_encoder
 MAGIC = b"TOKENS01"
 # Bytes an id takes, documents without an id, least document id, sizes of the two sequences, magic.
 FOOTER = "<BQqQQ8s"
-# Bytes of ids read at once.
+# Ids of tokens, and boundaries of documents, read at once.
 READ = 1 << 22
+DOCUMENTS = 1 << 14
 
 
 class TokenFile:
@@ -51,8 +52,11 @@ class TokenFile:
     def doc_id(self, i: int) -> int | None:
         return None if i < self._unnamed else self._named[i - self._unnamed] + self._least
 
-    def doc_ids(self) -> list[int | None]:
-        return [None] * self._unnamed + (self._named.values().astype(np.int64) + self._least).tolist()
+    def doc_ids(self, first: int, last: int) -> list[int | None]:
+        """Ids of documents ``first`` up to ``last`` of the file."""
+        unnamed = max(0, min(last, self._unnamed) - first)
+        named = self._named.between(first + unnamed - self._unnamed, last - self._unnamed)
+        return [None] * unnamed + (named.astype(np.int64) + self._least).tolist()
 
     def read(self, first: int, last: int) -> np.ndarray:
         """Ids from position ``first`` up to ``last`` of the file."""
@@ -113,17 +117,21 @@ def read_documents(files: DataFrame) -> DataFrame:
         for batch in batches:
             for path, first in zip(batch.column("path").to_pylist(), batch.column("first_id").to_pylist(), strict=True):
                 file = TokenFile(path)
-                ends = file.ends.values().astype(np.int64)
-                starts = np.concatenate([[0], ends[:-1]])
-                yield pa.record_batch([pa.array(file.doc_ids(), pa.int64()), pa.array(starts + first), pa.array(ends - starts),
-                                       pa.array(list(_checksums(file, starts, ends)), pa.int64())],
-                                      ["doc_id", "start", "n_tokens", "ids_crc32"])
+                end = 0
+                for i in range(0, len(file), DOCUMENTS):
+                    stop = min(i + DOCUMENTS, len(file))
+                    ends = file.ends.between(i, stop).astype(np.int64)
+                    starts = np.concatenate([[end], ends[:-1]])
+                    end = ends[-1]
+                    yield pa.record_batch([pa.array(file.doc_ids(i, stop), pa.int64()), pa.array(starts + first),
+                                           pa.array(ends - starts), pa.array(list(_checksums(file, starts, ends)), pa.int64())],
+                                          ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return files.select("path", "first_id").mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def _checksums(file: TokenFile, starts: np.ndarray, ends: np.ndarray) -> Iterator[int]:
-    """CRC-32 of each document's ids, reading the file once from front to back."""
+    """CRC-32 of each document's ids, reading their part of the file once from front to back."""
     loaded, at = np.zeros(0, "<u4"), 0
     for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
         crc = 0

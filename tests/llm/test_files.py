@@ -34,7 +34,9 @@ def test_encoder_equals_tokenizer(monkeypatch):
 def test_elias_fano_round_trip():
     for values in ([], [0], [9, 9, 9], [0, 1, 10**12], list(range(0, 9000, 7)), [3] * 700 + [10**6]):
         coded = EliasFano.from_bytes(EliasFano.of(np.array(values, np.int64)).to_bytes())
-        assert coded.values().tolist() == values == [coded[i] for i in range(len(values))]
+        assert coded.between(0, len(values)).tolist() == values == [coded[i] for i in range(len(values))]
+        for first in range(0, len(values), 97):
+            assert coded.between(first, min(first + 300, len(values))).tolist() == values[first:first + 300]
 
 
 def test_token_files_round_trip(spark, scratch):
