@@ -11,7 +11,8 @@ and the full Hamming distance decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from functools import reduce
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,8 @@ from pyspark.sql import functions as F
 from reckon.llm.components import connected_components
 from reckon.llm.staging import stage
 
-# Fingerprints sharing a join key that are compared pair by pair; larger
-# groups are linked through their one-bit variants, at a cost that grows only
-# with the number of fingerprints.
-PAIRWISE = 64
+# Fingerprints sharing a join key that are compared pair by pair; larger groups are split first.
+GROUP = 512
 # Shingles whose bits are counted at once.
 BLOCK = 1 << 15
 
@@ -56,10 +55,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fp bigint")
 
 
-def segment_masks(max_bits: int) -> list[int]:
-    """Bit masks of the ring's segments, from the highest bits down."""
-    cuts = [64 * i // (max_bits + 2) for i in range(max_bits + 3)]
-    return [((1 << (b - a)) - 1) << (64 - b) for a, b in zip(cuts, cuts[1:], strict=False)]
+def ring(shared: int, max_bits: int) -> list[int]:
+    """Bit masks of the segments that cut all bits outside ``shared``, from the highest down."""
+    free = [1 << b for b in range(63, -1, -1) if not shared >> b & 1]
+    cuts = [len(free) * i // (max_bits + 2) for i in range(max_bits + 3)]
+    return [sum(free[a:b]) for a, b in pairwise(cuts)]
 
 
 def within_ring(differing: np.ndarray, masks: list[int], max_bits: int) -> np.ndarray:
@@ -79,49 +79,71 @@ def within_ring(differing: np.ndarray, masks: list[int], max_bits: int) -> np.nd
     return passed
 
 
+def least_reached(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``n`` members the first one that the links ``i``, ``j`` lead to."""
+    least = np.arange(n)
+    while True:
+        before = least.copy()
+        np.minimum.at(least, i, before[j])
+        np.minimum.at(least, j, before[i])
+        least = least[least]
+        if (least == before).all():
+            return least
+
+
 def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
 def links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Links ``a``, ``b`` that connect all distinct ``fp`` within ``max_bits`` of each other.
+    """Links ``a``, ``b`` that connect all distinct ``fp`` within ``max_bits`` (at most 3) of each other.
 
     Fingerprints are joined to the same component exactly if a chain of such
-    neighbours joins them. Within a large group the link may run through the
-    least fingerprint around a shared one-bit variant, which needs
-    ``max_bits`` of 2; other budgets compare every group pair by pair.
+    neighbours joins them. Those that agree on two segments of the ring meet
+    in a group. In a group of more than ``GROUP`` the remaining bits form a
+    ring of their own, whose segments split it further, so no group grows with
+    the corpus. Each group gives at most one link per member.
     """
-    masks = segment_masks(max_bits)
-    tables = [a | b for a, b in combinations(masks, 2)]
-    met = distinct.select("fp", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(_signed(t))) for t in tables]))
-                          .alias("pair", "key"))
-    size = met.groupBy("pair", "key").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    # Written before grouping, so that the join may split a key that most fingerprints share.
-    met = stage(met.join(size, ["pair", "key"]), "met")
+    if not 0 <= max_bits <= 3:
+        raise ValueError(f"max_bits is {max_bits}, but must lie between 0 and 3")
+    spark, whole = distinct.sparkSession, ring(0, max_bits)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = [], []
             for group in batch.column("fps"):
-                fps = np.array(group.as_py(), np.int64)
+                fps = np.sort(np.array(group.as_py(), np.int64))
                 i, j = np.triu_indices(len(fps), 1)
                 differing = (fps[i] ^ fps[j]).view(np.uint64)
-                kept = np.flatnonzero(within_ring(differing, masks, max_bits))
+                kept = np.flatnonzero(within_ring(differing, whole, max_bits))
                 kept = kept[np.bitwise_count(differing[kept]) <= max_bits]
-                a.append(fps[i[kept]])
-                b.append(fps[j[kept]])
+                least = least_reached(len(fps), i[kept], j[kept])
+                linked = np.flatnonzero(least != np.arange(len(fps)))
+                a.append(fps[least[linked]])
+                b.append(fps[linked])
             if a:
                 yield pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
-    large = F.col("n") > PAIRWISE if max_bits == 2 else F.lit(False)
-    pairs = (met.where(~large).groupBy("pair", "key").agg(F.collect_list("fp").alias("fps"))
-             .select("fps").mapInArrow(compare, "a bigint, b bigint"))
-    # Two fingerprints are within two bits exactly if they share a variant that is within one bit of both.
-    variants = F.array(F.col("fp"), *[F.col("fp").bitwiseXOR(F.lit(_signed(1 << i))) for i in range(64)])
-    around = (met.where(large).select("fp").distinct().select("fp", F.explode(variants).alias("variant"))
-              .groupBy("variant").agg(F.collect_list("fp").alias("fps")).where(F.size("fps") > 1)
-              .select(F.array_min("fps").alias("a"), F.explode("fps").alias("b")))
-    return pairs.unionByName(around.where(F.col("a") != F.col("b")))
+    found = []
+    level, masks = distinct.select("fp", F.lit(0).cast("long").alias("shared")), {0}
+    while masks:
+        # One row per two segments of each ring: at most 216 for two bits, 10,000 for three.
+        finer = {(m, m | a | b) for m in masks for a, b in combinations(ring(m, max_bits), 2)}
+        rings = spark.createDataFrame([(_signed(m), _signed(t)) for m, t in finer], "shared long, then long")
+        met = (level.join(F.broadcast(rings), "shared").select("fp", F.col("then").alias("shared")).distinct()
+               .withColumn("key", F.col("fp").bitwiseAND(F.col("shared"))))
+        size = met.groupBy("shared", "key").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+        # Written before grouping, so that the join may split a key that most fingerprints share.
+        met = stage(met.join(size, ["shared", "key"]), "met")
+        # With eight bits or fewer left, a group has at most 256 members.
+        masks = {t for _, t in finer if t.bit_count() < 56}
+        large = (F.col("n") > GROUP) & F.col("shared").isin([_signed(t) for t in masks])
+        found.append(met.where(~large).groupBy("shared", "key").agg(F.collect_list("fp").alias("fps"))
+                     .select("fps").mapInArrow(compare, "a bigint, b bigint"))
+        level = met.where(large).select("fp", "shared")
+        if level.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, found)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
