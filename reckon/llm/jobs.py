@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +39,9 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Place, length and checksum of every document in token files written from all of them."""
-    files = token_store.write_tokens(read_table(spark, data_dir, "documents"), new_folder(spark, "tokens"),
-                                     tokenizer_file or byte_tokenizer())
-    return token_store.read_documents(files)
+    written = token_store.write_tokens(read_table(spark, data_dir, "documents"), new_folder(spark, "tokens"),
+                                       tokenizer_file or byte_tokenizer())
+    return token_store.read_documents(written)
 
 
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -60,18 +61,18 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         number("refers_to").alias("refers_to"), "intact")
 
 
-# What the page filter decides by site, and single words that mark a spam page elsewhere.
+# What the page filter decides by site; elsewhere the patterns of a file decide.
 SITES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
          ("block", "net/fr/")]
-SPAM_WORDS = ["casino", "pills", "spam", "viagra", "poker", "warez"]
+PAGE_RULES = "page_rules.txt"
 
 
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Host, path and verdict of every page's URL: by site, else by the words in it."""
-    judged = url_rules.judge_urls(read_table(spark, data_dir, "pages"),
-                                  [url_rules.site_rules(SITES), url_rules.word_rules("block", SPAM_WORDS)])
+    """Host, path and verdict of every page's URL: by site, else by the patterns for pages without useful text."""
+    patterns = url_rules.read_rules(files(__package__).joinpath(PAGE_RULES).read_text("utf-8"))
+    judged = url_rules.judge_urls(read_table(spark, data_dir, "pages"), [url_rules.site_rules(SITES), patterns])
     return judged.select("page_id", "host", "path", F.when(F.col("tier") == 0, F.col("rule")).alias("rule"), "verdict",
-                         F.when(F.col("tier") == 1, F.col("rule")).alias("spam_word"))
+                         F.when(F.col("tier") == 1, F.col("rule")).alias("pattern"))
 
 
 def fingerprint_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,13 @@ def site_rules(listed: list[tuple[str, str]]) -> list[Rule]:
     return [Rule(verdict, "||" + site, site) for verdict, site in listed]
 
 
+def read_rules(listed: str) -> list[Rule]:
+    """Rules from a text with a pattern per line: those after ``@@`` allow, others block, ``#`` starts a comment."""
+    lines = [line.strip() for line in listed.splitlines()]
+    return [Rule("allow" if line.startswith("@@") else "block", line.removeprefix("@@"), line)
+            for line in lines if line and not line.startswith("#")]
+
+
 def word_rules(verdict: str, words: list[str]) -> list[Rule]:
     """Rules for single words anywhere in the host or path."""
     return [Rule(verdict, f"^{w}^", w) for w in words]

@@ -5,6 +5,8 @@ import os
 import zlib
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -80,6 +82,26 @@ def test_plan_beats_best_fit_and_keeps_all_items():
         assert (used == counts).all() and sum(n for _, n in plan) == fewest
 
 
+def fewest_sequences(items, capacity):
+    """The fewest sequences and least fill of the last one, over all subsets of ``items``."""
+    best = [(1, 0)]
+    for chosen in range(1, 1 << len(items)):
+        ways = []
+        for i, x in enumerate(items):
+            if chosen >> i & 1:
+                n, fill = best[chosen ^ 1 << i]
+                ways.append((n, fill + x) if fill + x <= capacity else (n + 1, x))
+        best.append(min(ways))
+    return best[-1][0]
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 30), min_size=1, max_size=9))
+def test_small_plans_are_optimal(items):
+    plan = packing.plan_sequences(np.bincount(items, minlength=31).astype(np.int64), 30)
+    assert sum(n for _, n in plan) == fewest_sequences(items, 30)
+
+
 def test_archives_round_trip_in_chunks(spark, scratch):
     big = "é" * 5000 + "\r\n\r\nWARC/1.1\r\n"
     pages = [(1, "http://a.b/x y", big), (2, None, big), (3, "u", "small"), (4, "u", "small"), (5, "u", None), (None, "u", big),
@@ -113,3 +135,34 @@ def test_url_rules(spark):
     found = url_rules.judge_urls(pages, rules).orderBy("page_id").collect()
     assert [(r.rule, r.verdict) for r in found] == list(urls.values())
     assert url_rules.judge_urls(pages.where("false"), rules).count() == 0
+
+
+def plain_match(pattern, url):
+    """Whether ``pattern`` fits ``url`` at any place, character by character."""
+    def fits(p, u, i):
+        if not p:
+            return True
+        if p[0] == "*":
+            return any(fits(p[1:], u, j) for j in range(i, len(u) + 1))
+        if p[0] == "^":
+            edge = i in (0, len(u)) and fits(p[1:], u, i)
+            return edge or (i < len(u) and not (u[i].isascii() and u[i].isalnum()) and fits(p[1:], u, i + 1))
+        return i < len(u) and u[i] == p[0] and fits(p[1:], u, i + 1)
+
+    if pattern.startswith("||"):
+        host = url.partition("/")[0]
+        return any(fits(pattern[2:], url, i) for i in range(len(host) + 1) if i == 0 or url[i - 1] == ".")
+    return any(fits(pattern, url, i) for i in range(len(url) + 1))
+
+
+def test_indexed_rules_equal_trying_every_rule(spark):
+    listed = "# comment\n\n^ab^\n/ab\n@@/ab/b^\n||b.a/\n||a^\n@@b*a^b\nab*\n*a.b*\n^b^*^a^\n  /a-b/  \n@@^"
+    rules = url_rules.read_rules(listed)
+    assert [r.verdict for r in rules].count("allow") == 3 and len(rules) == 11
+    rng = np.random.default_rng(5)
+    urls = ["".join(rng.choice(list("ab./-"), rng.integers(0, 9))) for _ in range(400)]
+    found = url_rules.judge_urls(spark.createDataFrame([(i, f"x://{u}") for i, u in enumerate(urls)], "page_id long, url string"), [rules])
+    order = sorted(rules, key=lambda r: -len(r.pattern))
+    for r in found.collect():
+        expected = next((rule for rule in order if plain_match(rule.pattern, urls[r.page_id])), None)
+        assert (r.rule, r.verdict) == ((expected.name, expected.verdict) if expected else (None, "allow")), urls[r.page_id]
