@@ -313,15 +313,14 @@ def attribute_drift(detail: DataFrame, attrs: tuple[str, ...] = ("product_name",
 def check_dependency(detail: DataFrame, attrs: tuple[str, ...] = ("product_name", "category")) -> DataFrame:
     """(attribute, code) pairs where a code has more than one non-NULL value.
 
-    Values are de-duplicated and counted before any list is built, so only
-    codes that actually break the dependency collect their distinct values.
+    Repeated values are removed before any list is built, so a code that most
+    rows carry brings only its distinct values together.
     """
     vals = (detail.where(F.col("product_code").isNotNull())
             .select("product_code", F.explode(F.array(*[
                 F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attrs])).alias("x"))
             .select("x.attribute", "product_code", "x.value")
             .where(F.col("value").isNotNull()).distinct())
-    counted = vals.withColumn("n_values", F.count(F.lit(1)).over(Window.partitionBy("attribute", "product_code")))
-    return (counted.where(F.col("n_values") > 1)
-            .groupBy("attribute", "product_code", "n_values")
-            .agg(F.array_join(F.array_sort(F.collect_list("value")), "|").alias("values")))
+    return (vals.groupBy("attribute", "product_code")
+            .agg(F.count(F.lit(1)).alias("n_values"), F.collect_list("value").alias("values")).where(F.col("n_values") > 1)
+            .withColumn("values", F.array_join(F.array_sort("values"), "|")))

@@ -5,6 +5,7 @@ import pytest
 from reckon.operators import detector, keys, names, tickets
 from reckon.operators.reconcile import CheckFailed
 from reckon.plans import delivery
+from reckon.streaming.control_totals import running_totals
 
 TICKET = ["folder", "source_file", "tkt_num", "tkt_set_num", "flight_no", "flight_date", "flight_yearmonth",
           "flight_dep_station", "flight_arr_station"]
@@ -140,3 +141,18 @@ def test_star_schema_is_refused_while_a_code_is_ambiguous(spark, scratch):
     with pytest.raises(CheckFailed):
         delivery.run_star_schema(table(spark, SALE, [*sold, sale("P1", "2023-02", 1.0, category="other")], AMOUNTS), channels,
                                  f"{scratch}/refused")
+
+
+def test_running_totals_are_exact(spark):
+    rows = [("2023-01", "2023-01-05", 0.1, 1e9, None, -0.3)] * 10 + [(None, "soon", 0.2, None, None, 0.1)]
+    df = spark.createDataFrame(rows, "period string, date_raw string, qty double, gross double, net double, discount double")
+    got = {tuple(r) for r in running_totals(df).collect()}
+    assert got == {("2023-01", 10, 1.0, 1e10, 0.0, -3.0), ("unparsed", 1, 0.2, 0.0, 0.0, 0.1), ("total", 11, 1.2, 1e10, 0.0, -2.9)}
+
+
+def test_codes_with_several_values_break_the_dependency(spark):
+    rows = [("1", "b", "x"), ("1", "a", "x"), ("1", "b", None), ("2", None, "x"), ("2", "a", "x"), (None, "a", "x"), (None, "b", "y"),
+            ("3", "", "x"), ("3", "c", "y")]
+    df = spark.createDataFrame(rows, "product_code string, product_name string, category string")
+    got = {(r.attribute, r.product_code, r.n_values, r["values"]) for r in keys.check_dependency(df).collect()}
+    assert got == {("product_name", "1", 2, "a|b"), ("product_name", "3", 2, "|c"), ("category", "3", 2, "x|y")}
