@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reckon.functions.text import is_blank
-from reckon.operators.frames import sum0
+from reckon.operators.frames import gather_equal, sum0
 from reckon.operators.mapping import with_mapping
 from reckon.operators.names import resolve_names
 
@@ -49,7 +49,8 @@ def month_list(first: str = "2022-01", last: str = "2025-06") -> list[str]:
 
 def dedup_exact(detail: DataFrame, ignore: tuple[str, ...] = ("source_file",)) -> DataFrame:
     """Distinct detail rows over all columns but ``ignore``; NULL equals NULL."""
-    return detail.drop(*ignore).distinct()
+    kept = detail.drop(*ignore)
+    return gather_equal(kept, kept.columns).distinct()
 
 
 def dedup_removed(detail: DataFrame, ignore: tuple[str, ...] = ("source_file",)) -> DataFrame:

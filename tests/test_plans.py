@@ -42,6 +42,14 @@ def test_distinct_counts_do_not_repeat_rows(spark, sf001, job):
     assert "Expand" not in plan and "Generate" not in plan
 
 
+@pytest.mark.parametrize("job", ["dedup_exact_rows"])
+def test_rows_are_brought_together_before_they_are_grouped(spark, sf001, job):
+    # A shuffle that a grouping asks for itself comes after groups of whole input splits were held in memory.
+    shuffles = [line for line in plan_of(getattr(sales, job)(spark, sf001)).splitlines()
+                if "Exchange hashpartitioning" in line and "product_code#" in line]
+    assert shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)
+
+
 def test_compared_groupings_are_counted_step_by_step(spark, sf001):
     assert "Expand" not in plan_of(sales.compare_groupings(spark, sf001))
 
