@@ -56,7 +56,7 @@ def dedup_exact(detail: DataFrame, ignore: tuple[str, ...] = ("source_file",)) -
 def dedup_removed(detail: DataFrame, ignore: tuple[str, ...] = ("source_file",)) -> DataFrame:
     """What dedup_exact takes away: rows and qty, gross, net of the excess copies."""
     cols = [c for c in detail.columns if c not in ignore]
-    groups = detail.groupBy(*cols).agg(F.count(F.lit(1)).alias("c"))
+    groups = gather_equal(detail, cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("c"))
     extra = F.col("c") - 1
     return groups.agg(
         F.coalesce(F.sum(extra), F.lit(0)).alias("rows_removed"),
