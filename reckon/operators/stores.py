@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reckon.operators.frames import sum0
+from reckon.operators.frames import gather_equal, sum0
 from reckon.operators.pairs import pairs_within
 
 
 def find_resent_workbooks(detail: DataFrame) -> DataFrame:
     """Pairs of workbooks that hold the same rows, and the net that loading both counts twice.
 
-    Equal rows are counted per workbook first.  Rows that the same workbooks
-    hold equally often are then added up, so that a month sent twice pairs its
-    two workbooks once and not for each of its rows.
+    Equal rows are brought together once and counted per workbook.  Rows that
+    the same workbooks hold equally often are then added up, so that a month
+    sent twice pairs its two workbooks once and not for each of its rows.
     """
     values = [c for c in detail.columns if c != "source_file"]
     filled = detail.where(F.coalesce(*[F.col(c).cast("string") for c in values]).isNotNull())
-    counted = filled.groupBy(*values, "source_file").agg(F.count("*").alias("n"))
-    sizes = counted.groupBy("source_file").agg(F.sum("n").alias("rows"))
+    counted = gather_equal(filled, values).groupBy(*values, "source_file").agg(F.count("*").alias("n"))
+    sizes = filled.groupBy("source_file").agg(F.count("*").alias("rows"))
     holders = (counted.groupBy(*values).agg(F.array_sort(F.collect_list(F.struct("source_file", "n"))).alias("files"))
                .where(F.size("files") > 1).groupBy("files").agg(F.count("*").alias("rows"), sum0("net").alias("net")))
     both = F.least("a.n", "b.n")
