@@ -151,8 +151,9 @@ def pivot_periods(long: DataFrame, periods: list[str], keys: list[str] = KEY) ->
     named = F.coalesce("period", F.lit("NULL"))
     long = long.withColumn("period", F.when(F.coalesce(F.col("period").isin(periods), F.lit(False)), F.col("period"))
                            .otherwise(F.raise_error(F.concat(F.lit("no column for period "), named))))
-    # Spark adds up each key and month first and then lays the months side by side.
-    laid = long.groupBy(*keys).pivot("period", periods).agg(*[sum0(m).alias(m) for m in MEASURES])
+    # Spark adds up each key and month first and then lays the months side by side.  With a key's rows in one
+    # task, a row as wide as the result exists once per key and not once per key and month.
+    laid = gather_equal(long, keys).groupBy(*keys).pivot("period", periods).agg(*[sum0(m).alias(m) for m in MEASURES])
     return laid.select(*keys, *[F.col(f"`{p}_{m}`").alias(wide_column(m, p)) for m in MEASURES for p in periods])
 
 
