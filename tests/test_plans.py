@@ -50,6 +50,10 @@ def test_rows_are_brought_together_before_they_are_grouped(spark, sf001, job):
     assert shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)
 
 
+def test_months_are_laid_out_after_one_shuffle(spark, sf001):
+    assert plan_of(sales.rebuild_wide_table(spark, sf001)).count("Exchange ") == 1
+
+
 def test_compared_groupings_are_counted_step_by_step(spark, sf001):
     assert "Expand" not in plan_of(sales.compare_groupings(spark, sf001))
 
