@@ -1,9 +1,9 @@
 """Duplicate, grain and key analysis of the sales detail.
 
-Most measures here are distinct counts over the product key.  They start by
-reducing the detail to one row per (key, month[, file]) with a single grouped
-aggregate, which combines rows map-side before the shuffle; every later step
-reads that much smaller table.
+Most measures here are distinct counts over the product key.  Keys hardly
+repeat within a month, so rows are first brought together by store and product
+code, which are part of every key; all finer groupings then need no further
+shuffle, and no task holds the keys of more rows than its own partition has.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from reckon.functions.text import is_blank
 from reckon.operators.aggregate import KEY, MEASURES, SHEET_ROW_CAP
-from reckon.operators.frames import attach_totals, count_values, distinct_counts, net0, share, sum0
+from reckon.operators.frames import attach_totals, count_values, distinct_counts, gather_equal, net0, share, sum0
 from reckon.operators.mapping import map_key, usable_map
 from reckon.operators.joins import lookup_join
 
 TEXT_COLUMNS = ["period", "date_raw", "store_name", "store_code", "city", "company", "channel",
                 "product_code", "category", "product_name", "system_name", "spec"]
+# Part of every grouping of product keys; rows equal on these are brought together once.
+PRODUCT_IN_STORE = ["store_code", "product_code"]
 # Activity buckets of a product key, by number of active months.
 ACTIVITY_BUCKETS = [("1", 1, 1), ("2-3", 2, 3), ("4-6", 4, 6), ("7-12", 7, 12), ("13+", 13, None)]
 
@@ -72,8 +74,8 @@ def approx_key_cardinality(detail: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def duplicate_groups(detail: DataFrame, cols: list[str]) -> DataFrame:
-    """Groups of rows equal on ``cols`` (NULL equals NULL) with their count c."""
-    return detail.groupBy(*cols).agg(F.count(F.lit(1)).alias("c"))
+    """Groups of rows equal on ``cols``, which include the product key (NULL equals NULL), with their count c."""
+    return gather_equal(detail, PRODUCT_IN_STORE).groupBy(*cols).agg(F.count(F.lit(1)).alias("c"))
 
 
 def duplicate_presets(detail: DataFrame) -> dict[str, list[str]]:
