@@ -32,7 +32,7 @@ def key_struct(cols: list[str] = KEY) -> Column:
 
 def key_months(detail: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Rows per (KEY, period[, extra]) — the reduced table most analyses start from."""
-    return detail.groupBy(*KEY, "period", *(extra or [])).agg(F.count(F.lit(1)).alias("c"))
+    return gather_equal(detail, PRODUCT_IN_STORE).groupBy(*KEY, "period", *(extra or [])).agg(F.count(F.lit(1)).alias("c"))
 
 
 def key_cardinality(detail: DataFrame) -> DataFrame:
@@ -45,11 +45,9 @@ def key_cardinality(detail: DataFrame) -> DataFrame:
         return per_key.groupBy(scope.alias("scope")).agg(
             F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("keys"), F.sum("months").alias("key_months"))
 
-    fine = key_months(detail, ["source_file"])
-    months = F.count(F.lit(1)).alias("months")
-    in_files = fine.groupBy(*KEY, "source_file").agg(F.sum("c").alias("rows"), months)
-    overall = (fine.groupBy(*KEY, "period").agg(F.sum("c").alias("c"))
-               .groupBy(*KEY).agg(F.sum("c").alias("rows"), months))
+    counted = [F.sum("c").alias("rows"), F.count(F.lit(1)).alias("months")]
+    in_files = key_months(detail, ["source_file"]).groupBy(*KEY, "source_file").agg(*counted)
+    overall = key_months(detail).groupBy(*KEY).agg(*counted)
     keys = totals(in_files, F.col("source_file")).unionByName(totals(overall, F.lit("overall")))
 
     names = {"store_code": "stores", "channel": "channels", "category": "categories", "product_code": "codes",
