@@ -159,13 +159,15 @@ def grain_by_period(detail: DataFrame, factor: float = 1.8) -> DataFrame:
 
 
 def grain_diagnosis(detail: DataFrame, grain: DataFrame | None = None) -> DataFrame:
-    """For flagged months: distinct full text tuples ÷ rows and the diagnosis."""
+    """For flagged months: distinct full text tuples ÷ rows and the diagnosis.
+
+    ``grain`` has one row per month, so its flagged months are broadcast and only their rows are shuffled.
+    """
     grain = grain if grain is not None else grain_by_period(detail)
     flagged = grain.where("flagged").select("period")
-    rows = detail.join(flagged, "period", "left_semi")
-    per = rows.groupBy("period").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*[F.col(c) for c in TEXT_COLUMNS])).alias("tuples"))
+    rows = detail.join(F.broadcast(flagged), "period", "left_semi")
+    tuples = gather_equal(rows, TEXT_COLUMNS).groupBy(*TEXT_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
+    per = tuples.groupBy("period").agg(F.sum("c").alias("rows"), F.count(F.lit(1)).alias("tuples"))
     ratio = F.col("tuples") / F.col("rows")
     return per.select("period", "rows", "tuples", ratio.alias("ratio"),
                       F.when(ratio >= 0.95, "split_by_other_dims").when(ratio <= 0.5, "transaction_level")

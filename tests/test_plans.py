@@ -42,7 +42,7 @@ def test_distinct_counts_do_not_repeat_rows(spark, sf001, job):
     assert "Expand" not in plan and "Generate" not in plan
 
 
-@pytest.mark.parametrize("job", ["dedup_exact_rows", "dedup_removed", "find_resent_workbooks", "rebuild_wide_table", "duplicates_by_period", "key_cardinality"])
+@pytest.mark.parametrize("job", ["dedup_exact_rows", "dedup_removed", "find_resent_workbooks", "rebuild_wide_table", "duplicates_by_period", "key_cardinality", "grain_diagnosis"])
 def test_rows_are_brought_together_before_they_are_grouped(spark, sf001, job):
     # A shuffle that a grouping asks for itself comes after groups of whole input splits were held in memory.
     shuffles = [line for line in plan_of(getattr(sales, job)(spark, sf001)).splitlines()
