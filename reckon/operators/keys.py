@@ -100,17 +100,19 @@ def duplicate_summary(detail: DataFrame) -> DataFrame:
 
 
 def duplicates_by_period(detail: DataFrame, k: int = 12) -> DataFrame:
-    """Months ranked by exactly repeated rows, with the month's share and net at stake."""
+    """Months ranked by exactly repeated rows, with the month's share and net at stake.
+
+    Rows without a month are dropped after ranking, where they come last, so
+    that a report shuffles the detail once for this and for ``duplicate_summary``.
+    """
     cols = duplicate_presets(detail)["all_but_file"]
-    g = duplicate_groups(detail, cols).where(F.col("period").isNotNull())
-    per = g.groupBy("period").agg(
+    per = duplicate_groups(detail, cols).groupBy("period").agg(
         F.sum("c").alias("month_rows"),
         F.sum(F.col("c") - 1).alias("excess_rows"),
         sum0((F.col("c") - 1) * net0()).alias("excess_net"))
-    ranked = (per.where(F.col("excess_rows") > 0)
-              .withColumn("rank", F.row_number().over(
-                  Window.orderBy(F.desc("excess_rows"), F.asc("period"))))
-              .where(F.col("rank") <= k))
+    ranked = (per.withColumn("rank", F.row_number().over(
+                  Window.orderBy(F.col("period").isNull(), F.desc("excess_rows"), F.asc("period"))))
+              .where((F.col("rank") <= k) & (F.col("excess_rows") > 0) & F.col("period").isNotNull()))
     return ranked.select("period", F.col("rank").cast("int"), "excess_rows", "month_rows",
                          share("excess_rows", "month_rows").alias("share"), "excess_net")
 
@@ -150,8 +152,9 @@ def grain_by_period(detail: DataFrame, factor: float = 1.8) -> DataFrame:
     dated = detail.where(F.col("period").isNotNull())
     names = {"date_raw": "dates", "spec": "specs", "system_name": "system_names", "store_name": "store_names"}
     values = count_values(dated, "period", names).groupBy("period").agg(*distinct_counts(names))
-    per = (key_months(dated).groupBy("period").agg(F.sum("c").alias("rows"), F.count(F.lit(1)).alias("keys"))
-           .join(values, "period").withColumn("rows_per_key", F.col("rows") / F.col("keys")))
+    # Only ``values`` leaves out rows without a month: the key-months stay those that other measures use.
+    months = key_months(detail).groupBy("period").agg(F.sum("c").alias("rows"), F.count(F.lit(1)).alias("keys"))
+    per = (months.join(values.withColumnRenamed("period", "of"), F.col("period").eqNullSafe(F.col("of"))).withColumn("rows_per_key", F.col("rows") / F.col("keys")))
     m = upper_median(per, "rows_per_key")
     return attach_totals(per, m).select(
         "period", "rows", "keys", "rows_per_key", "dates", "specs", "system_names", "store_names",
@@ -209,7 +212,7 @@ def compare_groupings(detail: DataFrame, mapping: DataFrame, cap: int = SHEET_RO
 
 
 def _per_key_activity(detail: DataFrame) -> DataFrame:
-    per = detail.groupBy(*KEY).agg(F.count_distinct("period").alias("active"), sum0("net").alias("net"))
+    per = gather_equal(detail, PRODUCT_IN_STORE).groupBy(*KEY).agg(F.count_distinct("period").alias("active"), sum0("net").alias("net"))
     return per.where(F.col("active") > 0)
 
 

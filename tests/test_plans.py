@@ -42,7 +42,8 @@ def test_distinct_counts_do_not_repeat_rows(spark, sf001, job):
     assert "Expand" not in plan and "Generate" not in plan
 
 
-@pytest.mark.parametrize("job", ["dedup_exact_rows", "dedup_removed", "find_resent_workbooks", "rebuild_wide_table", "duplicates_by_period", "key_cardinality", "grain_diagnosis"])
+@pytest.mark.parametrize("job", ["dedup_exact_rows", "dedup_removed", "find_resent_workbooks", "rebuild_wide_table",
+                                 "duplicates_by_period", "key_cardinality", "grain_diagnosis"])
 def test_rows_are_brought_together_before_they_are_grouped(spark, sf001, job):
     # A shuffle that a grouping asks for itself comes after groups of whole input splits were held in memory.
     shuffles = [line for line in plan_of(getattr(sales, job)(spark, sf001)).splitlines()
@@ -54,6 +55,10 @@ def test_months_are_laid_out_after_one_shuffle(spark, sf001):
     assert plan_of(sales.rebuild_wide_table(spark, sf001)).count("Exchange ") == 1
 
 
+def test_duplicate_measures_can_share_a_shuffle(spark, sf001):
+    assert "IsNotNull(period)" not in plan_of(sales.duplicates_by_period(spark, sf001))
+
+
 def test_compared_groupings_are_counted_step_by_step(spark, sf001):
     assert "Expand" not in plan_of(sales.compare_groupings(spark, sf001))
 
