@@ -140,20 +140,23 @@ def unpivot_periods(wide: DataFrame, periods: list[str] | None = None,
     return wide.select(*keys, F.inline(arr)).where(some)
 
 
-def pivot_periods(long: DataFrame, periods: list[str], keys: list[str] = KEY) -> DataFrame:
+def pivot_periods(long: DataFrame, periods: list[str], keys: list[str] = KEY, rows: int | None = None) -> DataFrame:
     """Wide form with columns ordered measure first, then month.
 
     Months are given explicitly, so the pivot needs no extra pass to find its
     values; an absent month stays NULL (never filled), a month that netted
     out stays 0.  A row with a NULL period or one outside ``periods`` has no
     column to go to and stops the job with an error that names the period.
+    ``rows``, the most rows that ``long`` can have, keeps the memory of a task
+    small for a large table.
     """
     named = F.coalesce("period", F.lit("NULL"))
     long = long.withColumn("period", F.when(F.coalesce(F.col("period").isin(periods), F.lit(False)), F.col("period"))
                            .otherwise(F.raise_error(F.concat(F.lit("no column for period "), named))))
     # Spark adds up each key and month first and then lays the months side by side.  With a key's rows in one
     # task, a row as wide as the result exists once per key and not once per key and month.
-    laid = gather_equal(long, keys).groupBy(*keys).pivot("period", periods).agg(*[sum0(m).alias(m) for m in MEASURES])
+    laid = (gather_equal(long, keys, rows).groupBy(*keys).pivot("period", periods)
+            .agg(*[sum0(m).alias(m) for m in MEASURES]))
     return laid.select(*keys, *[F.col(f"`{p}_{m}`").alias(wide_column(m, p)) for m in MEASURES for p in periods])
 
 

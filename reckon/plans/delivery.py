@@ -91,7 +91,7 @@ def run_wide_table(detail: DataFrame, channel_map: DataFrame, out_path: str, mon
     Rows without a month, or with one outside ``months``, stop the job; ``run_wide_delivery`` sets them aside.
     """
     aggregate = agg.aggregate_periods(detail, load_mapping(channel_map))
-    write_table(agg.pivot_periods(aggregate, months or agg.month_list()), out_path)
+    write_table(agg.pivot_periods(aggregate, months or agg.month_list(), rows=detail.count()), out_path)
 
 
 def run_wide_delivery(detail: DataFrame, channel_map: DataFrame, out_dir: str, months: list[str] | None = None) -> DataFrame:
@@ -104,7 +104,8 @@ def run_wide_delivery(detail: DataFrame, channel_map: DataFrame, out_dir: str, m
     months = months or agg.month_list()
     aggregate = _stored(agg.aggregate_periods(detail, load_mapping(channel_map)), f"{out_dir}/aggregate")
     write_table(aggregate.where(~_in_calendar(months)), f"{out_dir}/refused")
-    return _stored(agg.pivot_periods(aggregate.where(_in_calendar(months)), months), f"{out_dir}/wide")
+    inside = aggregate.where(_in_calendar(months))
+    return _stored(agg.pivot_periods(inside, months, rows=aggregate.count()), f"{out_dir}/wide")
 
 
 def build_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:

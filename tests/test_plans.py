@@ -5,7 +5,9 @@ import importlib
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
+from reckon.operators import aggregate as agg
 from reckon.plans import sales
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -55,6 +57,27 @@ def test_months_are_laid_out_after_one_shuffle(spark, sf001):
     assert plan_of(sales.rebuild_wide_table(spark, sf001)).count("Exchange ") == 1
 
 
+def test_a_large_wide_table_is_laid_out_by_more_tasks(spark, scratch):
+    # 120,000 made-up products over 42 months; the session gives a shuffle 8 partitions.
+    months = [F.lit(1.0 if p == "2022-01" else None).cast("double").alias(agg.wide_column(m, p))
+              for m in agg.MEASURES for p in agg.month_list()]
+    keys = [F.col("id").cast("string").alias(k) for k in agg.KEY]
+    spark.range(120_000).select(*keys, *months).write.parquet(f"{scratch}/wide_sheet.parquet")
+    tasks = sales.rebuild_wide_table(spark, scratch).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 11 and sum(t["count"] for t in tasks) == 120_000
+
+
+def test_months_are_not_collected_in_memory_before_the_shuffle(spark, sf001):
+    given = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 300)
+    try:
+        plan = plan_of(sales.rebuild_wide_table(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", given)
+    # With more than 200 partitions, a task keeps the rows of all its months until they are sorted by partition.
+    assert ", 200), REPARTITION_BY_NUM" in plan
+
+
 def test_duplicate_measures_can_share_a_shuffle(spark, sf001):
     assert "IsNotNull(period)" not in plan_of(sales.duplicates_by_period(spark, sf001))
 
